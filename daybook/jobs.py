@@ -10,6 +10,7 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from daybook.config import DEFAULT_AS_OF, DEFAULT_END, DEFAULT_START
 from daybook.functions.columns import conform
@@ -172,3 +173,88 @@ def product_category(spark: SparkSession, root: str) -> DataFrame:
 def order_line_remaining(spark: SparkSession, root: str) -> DataFrame:
     """Open quantity of every order line."""
     return orders.order_line_remaining(_t(spark, root).transfer_orders)
+
+
+# ---------------------------------------------------------------- ingestion
+
+
+def ingest_movements(spark: SparkSession, root: str) -> DataFrame:
+    """Curated ledger rows (valid, exact repeats once); rejected rows go to a quarantine table."""
+    from daybook.session import new_run_dir
+    from daybook.sources.ingest import ingest_movements as _ingest
+
+    return _ingest(spark, _t(spark, root).movements, new_run_dir(spark, "ingest_movements"))
+
+
+def ingest_pos_receipts(spark: SparkSession, root: str) -> DataFrame:
+    """Typed till receipts (readable day, once per receipt); unreadable days are quarantined."""
+    from daybook.session import new_run_dir
+    from daybook.sources.ingest import ingest_pos_receipts as _ingest
+
+    return _ingest(spark, _t(spark, root).pos_receipts, new_run_dir(spark, "ingest_pos_receipts"))
+
+
+# ---------------------------------------------------------------- receipt and assortment analytics
+
+
+def late_receipt_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Receipts per store and day, how many arrived late at head office and the worst delay."""
+    from daybook.plans.receipts import late_receipt_counts as _late
+
+    return _late(_t(spark, root).receipts)
+
+
+def basket_value_quantiles(spark: SparkSession, root: str) -> DataFrame:
+    """Approximate median, p90 and p99 basket value per store over all valid receipts."""
+    from daybook.plans.receipts import basket_value_quantiles as _q
+
+    return _q(_t(spark, root).receipts)
+
+
+def store_net_sales_pivot(spark: SparkSession, root: str, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
+    """Thirty-day net sales of each product, one column per store."""
+    from daybook.plans.assortment import store_net_sales_pivot as _pivot
+
+    return _pivot(_t(spark, root).ledger, as_of)
+
+
+def approx_top_sellers(spark: SparkSession, root: str) -> DataFrame:
+    """Twenty best-selling products by net quantity over the whole ledger."""
+    from daybook.plans.assortment import approx_top_sellers as _top
+
+    return _top(_t(spark, root).ledger)
+
+
+def approx_distinct_products_sold(spark: SparkSession, root: str) -> DataFrame:
+    """Estimated distinct products sold per store and month."""
+    from daybook.plans.assortment import approx_distinct_products_sold as _distinct
+
+    return _distinct(_t(spark, root).ledger)
+
+
+# ---------------------------------------------------------------- display helpers
+
+
+def preview_rows(spark: SparkSession, root: str, n: int = 50) -> DataFrame:
+    """The newest-posted n current ledger lines with their position and the ledger's row count."""
+    from daybook.functions.display import preview
+
+    ledger = _t(spark, root).ledger.select("line_id", "updated_at")
+    return preview(ledger, [F.col("updated_at").desc(), F.col("line_id").asc()], n)
+
+
+def clean_numeric_text(spark: SparkSession, root: str) -> DataFrame:
+    """Receipt number and day text of every raw receipt read as Turkish-formatted numbers."""
+    from daybook.functions.display import clean_numeric_text as _clean
+
+    raw = _t(spark, root).pos_receipts
+    return raw.select(
+        "receipt_id", _clean("receipt_no").alias("receipt_no_value"), _clean("day").alias("day_value")
+    )
+
+
+def display_format(spark: SparkSession, root: str, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
+    """The inventory valuation section as display text (Turkish numbers, dash for missing)."""
+    from daybook.functions.display import display_table
+
+    return display_table(inventory_valuation(spark, root, as_of))

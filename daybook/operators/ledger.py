@@ -173,22 +173,6 @@ def orphan_ledger_lines(ledger: DataFrame, products: DataFrame) -> DataFrame:
     return per_sku.join(products.select("sku"), "sku", "left_anti")
 
 
-def ingest_movements(movements: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Split the raw extract into accepted rows (exact repeats once) and rejected rows.
-
-    Returns (accepted, rejected); rejected rows carry a `reason`. Older versions of a
-    line are kept; merging versions is `current_ledger`'s job.
-    """
-    tagged = movements.withColumn("reason", rejection_reason())
-    accepted = (
-        tagged.filter(F.col("reason").isNull())
-        .select(*LEDGER_COLUMNS)
-        .dropDuplicates(["line_id", "updated_at"])
-    )
-    rejected = tagged.filter(F.col("reason").isNotNull())
-    return accepted, rejected
-
-
 def ledger_quality_report(movements: DataFrame, products: DataFrame, locations: DataFrame) -> DataFrame:
     """Rows breaking each ledger data rule; always all six rules, over all rows.
 
