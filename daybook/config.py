@@ -126,6 +126,8 @@ class ReportSpec:
 MANIFEST = (
     ReportSpec(
         "sales_vs_target", "Mağaza Ciro (Dün)", 1,
+        kpis=(KpiSpec("101 Ciro", "revenue", 0), KpiSpec("101 Müşteri", "customers", 0),
+              KpiSpec("105 Sepet", "avg_basket", 4)),
         summary=SummarySpec(("revenue", "target"), "revenue", "target", "Hedef Gerçekleşme"),
     ),
     ReportSpec("inventory_valuation", "Depo Envanter TL", 2,

@@ -13,7 +13,7 @@ from __future__ import annotations
 import re
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType, StringType
 
@@ -106,34 +106,42 @@ def _total_flag(df: DataFrame) -> Column:
     return F.coalesce(F.col("is_total"), F.lit(False)) if "is_total" in df.columns else total_row_flag(df)
 
 
-def _order_key(order: Sequence[Column]) -> Column:
-    return F.struct(*order) if order else F.lit(0)
-
-
-def total_expressions(df: DataFrame, columns: Sequence[str], order: Sequence[Column] = ()) -> dict[str, Column]:
-    """Aggregate expression per column: the last total row's value, else the detail sum.
+def totals_frame(df: DataFrame, columns: Sequence[str], order: Sequence[Column] = (),
+                 by: Sequence[str] = ()) -> DataFrame:
+    """One row per `by` group with, per column, the last total row's value, else the detail sum.
 
     The last total row in `order` wins; when its value is NULL, or there is no total
-    row, the sum of non-NULL detail values is used; NULL when there are none.
+    row, the sum of non-NULL detail values is used; NULL when there are none. Detail
+    rows are summed in one partial aggregate. Total rows are few (one per group), so
+    numbering them with a window keyed by the groups stays small.
     """
     is_total = _total_flag(df)
-    key = _order_key(order)
-    out = {}
-    for c in columns:
-        from_total = F.max_by(F.col(c), F.when(is_total, key))
-        detail_sum = F.sum(F.when(~is_total, F.col(c)))
-        out[c] = F.coalesce(from_total, detail_sum)
-    return out
+    flagged = df.withColumn("_is_total", is_total)
+    details = flagged.filter(~F.col("_is_total")).groupBy(*by).agg(
+        *[F.sum(c).alias(c) for c in columns]
+    ).withColumn("_kind", F.lit(1))
+    w = Window.partitionBy(*by).orderBy(*order) if by else Window.orderBy(*order) if order else None
+    totals = flagged.filter(F.col("_is_total"))
+    pos = F.row_number().over(w) if w is not None else F.lit(0)
+    totals = totals.withColumn("_pos", pos).groupBy(*by).agg(
+        *[F.max_by(F.col(c), F.col("_pos")).alias(c) for c in columns]
+    ).withColumn("_kind", F.lit(0))
+    both = totals.unionByName(details.select(*totals.columns))
+    return both.groupBy(*by).agg(*[
+        F.coalesce(F.max(F.when(F.col("_kind") == 0, F.col(c))), F.max(F.when(F.col("_kind") == 1, F.col(c))))
+        .alias(c) for c in columns
+    ])
 
 
 def column_totals(df: DataFrame, columns: Sequence[str] | None = None, order: Sequence[Column] = (),
                   by: Sequence[str] = ()) -> DataFrame:
-    """(by..., column_name, total DOUBLE) for every numeric column, from one aggregate pass."""
+    """(by..., column_name, total DOUBLE) for every numeric column."""
     if columns is None:
-        columns = [f.name for f in df.schema.fields if isinstance(f.dataType, NumericType) and f.name not in by]
-    exprs = total_expressions(df, columns, order)
-    wide = df.groupBy(*by).agg(*[e.cast("double").alias(c) for c, e in exprs.items()])
-    return wide.unpivot(list(by), list(columns), "column_name", "total") if columns else wide
+        columns = [f.name for f in df.schema.fields
+                   if isinstance(f.dataType, NumericType) and f.name not in by and f.name != "is_total"]
+    wide = totals_frame(df, columns, order, by)
+    wide = wide.select(*by, *[F.col(c).cast("double").alias(c) for c in columns])
+    return wide.unpivot(list(by), list(columns), "column_name", "total")
 
 
 def configured_metrics(df: DataFrame, section: str, spec: SummarySpec, order: Sequence[Column] = (),
@@ -148,11 +156,10 @@ def configured_metrics(df: DataFrame, section: str, spec: SummarySpec, order: Se
     if spec.ratio_num and spec.ratio_den:
         wanted += [spec.ratio_num, spec.ratio_den]
     resolved = {c: find_column(df, c) for c in dict.fromkeys(wanted)}
-    exprs = total_expressions(df, [r for r in resolved.values() if r], order)
-    aggs = [e.alias(f"_t_{c}") for c, e in exprs.items()]
-    if not aggs:
-        aggs = [F.count(F.lit(1)).alias("_rows")]
-    wide = df.groupBy(*by).agg(*aggs)
+    found = list(dict.fromkeys(r for r in resolved.values() if r))
+    if not found:
+        return df.sparkSession.createDataFrame([], _metric_schema(by, df))
+    wide = totals_frame(df, found, order, by).select(*by, *[F.col(c).alias(f"_t_{c}") for c in found])
     items = []
     for c in spec.totals:
         r = resolved.get(c)

@@ -258,3 +258,209 @@ def display_format(spark: SparkSession, root: str, as_of: dt.date = DEFAULT_AS_O
     from daybook.functions.display import display_table
 
     return display_table(inventory_valuation(spark, root, as_of))
+
+
+# ---------------------------------------------------------------- section insights
+
+
+def _section(spark: SparkSession, root: str, name: str, as_of: dt.date = DEFAULT_AS_OF):
+    from daybook.config import MANIFEST
+    from daybook.insights.summaries import Section
+    from daybook.reports import build_section, key_columns, section_order, spec_of
+
+    spec = spec_of(name, MANIFEST)
+    return Section(spec, 1, build_section(_t(spark, root), name, as_of), tuple(section_order(name)),
+                   key_columns(name))
+
+
+def configured_metrics(spark: SparkSession, root: str, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
+    """Sales-against-target metrics from its summary spec: revenue and target totals and attainment."""
+    from daybook.insights.metrics import configured_metrics as _metrics
+
+    s = _section(spark, root, "sales_vs_target", as_of)
+    return _metrics(s.df, s.spec.title, s.spec.summary, list(s.order))
+
+
+def split_total_rows(spark: SparkSession, root: str, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
+    """Order fulfilment rows with total rows detected from their text cells."""
+    from daybook.insights.metrics import split_total_rows as _split
+
+    return _split(order_fulfilment(spark, root, as_of)).select("store", "is_total", "is_total_detected")
+
+
+def column_totals(spark: SparkSession, root: str, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
+    """Total of each numeric column of the inventory valuation: total row, else detail sum."""
+    from daybook.insights.metrics import column_totals as _totals
+
+    s = _section(spark, root, "inventory_valuation", as_of)
+    return _totals(s.df, ["item_count", "quantity", "stock_value"], list(s.order))
+
+
+# Headline cells picked by (label, column, row) for the KPI query.
+KPI_EXAMPLE = (("Toplam Ciro", "revenue", 0), ("Müşteri", "customers", 0), ("Sepet", "avg_basket", 4),
+               ("Yok", "revenue", 9))
+
+
+def kpi_values(spark: SparkSession, root: str, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
+    """Configured single cells of the sales-against-target section, by column and row."""
+    from daybook.config import KpiSpec
+    from daybook.insights.metrics import kpi_values as _kpis
+
+    s = _section(spark, root, "sales_vs_target", as_of)
+    return _kpis(s.df, [KpiSpec(*k) for k in KPI_EXAMPLE], list(s.order))
+
+
+def auto_metrics(spark: SparkSession, root: str, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
+    """Metrics of the best sellers by revenue, which has no summary spec."""
+    from daybook.insights.summaries import section_metrics
+
+    return section_metrics(_section(spark, root, "top_products_by_revenue", as_of))
+
+
+def top_contributor(spark: SparkSession, root: str, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
+    """The department with the greatest central warehouse stock value."""
+    from daybook.insights.metrics import top_contributor as _top
+
+    s = _section(spark, root, "inventory_valuation", as_of)
+    return _top(s.df, "stock_value", [F.col("department").asc_nulls_first()])
+
+
+def additive_columns(spark: SparkSession, root: str, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
+    """Which columns of the days-of-cover section may be summed."""
+    from daybook.insights.metrics import additive_column_table
+
+    return additive_column_table(days_of_cover(spark, root, as_of))
+
+
+def _sections(spark: SparkSession, root: str, as_of: dt.date):
+    from daybook.briefing import load_sections, run_reports
+    from daybook.session import new_run_dir
+
+    run = run_reports(spark, _t(spark, root), as_of, new_run_dir(spark, "sections"))
+    return load_sections(spark, run)
+
+
+def kpi_cards(spark: SparkSession, root: str, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
+    """Headline cards of the morning briefing, first twelve in manifest order."""
+    from daybook.insights.summaries import kpi_cards as _cards
+
+    return _cards(spark, _sections(spark, root, as_of))
+
+
+def section_summary(spark: SparkSession, root: str, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
+    """One sentence per report section, with changes against the stored previous values."""
+    from daybook.insights import history as H
+    from daybook.insights.summaries import section_summaries
+
+    sections = _sections(spark, root, as_of)
+    previous = _bootstrapped_previous(spark, root, as_of)
+    return section_summaries(spark, sections, previous)
+
+
+def _bootstrapped_previous(spark: SparkSession, root: str, as_of: dt.date) -> DataFrame:
+    """Previous metric values from a history backfilled over the week before the reported day."""
+    from daybook.briefing import metric_history_range
+    from daybook.config import ANOMALY_DAYS_BACK
+    from daybook.insights import history as H
+
+    day = as_of - dt.timedelta(days=1)
+    hist = metric_history_range(_t(spark, root), day - dt.timedelta(days=ANOMALY_DAYS_BACK),
+                                day - dt.timedelta(days=1))
+    return H.previous_values(hist, day)
+
+
+def daily_digest(spark: SparkSession, root: str, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
+    """The day's digest: the section sentences in manifest order, one a line."""
+    from daybook.insights.summaries import daily_digest as _digest
+
+    return _digest(section_summary(spark, root, as_of))
+
+
+# ---------------------------------------------------------------- multi-report jobs
+
+
+def run_reports(spark: SparkSession, root: str, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
+    """Run all enabled reports, write each section, return one status row per report."""
+    from daybook.briefing import run_reports as _run
+    from daybook.session import new_run_dir
+
+    return _run(spark, _t(spark, root), as_of, new_run_dir(spark, "run_reports")).statuses
+
+
+def section_export(spark: SparkSession, root: str, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
+    """Write every report section as delimited text and count the rows read back."""
+    from daybook.briefing import run_reports as _run
+    from daybook.briefing import section_export as _export
+    from daybook.session import new_run_dir
+
+    out = new_run_dir(spark, "section_export")
+    run = _run(spark, _t(spark, root), as_of, out + "/sections")
+    sections = {name: spark.read.parquet(path) for name, path in run.paths.items()}
+    return _export(spark, sections, out + "/export")
+
+
+def metric_history_backfill(spark: SparkSession, root: str, start: dt.date = DEFAULT_START,
+                            end: dt.date = DEFAULT_END) -> DataFrame:
+    """Store the spec'd report metrics of every day of a range as the profile's history."""
+    from daybook.briefing import metric_history_backfill as _backfill
+    from daybook.session import new_run_dir
+
+    return _backfill(spark, _t(spark, root), start, end, new_run_dir(spark, "metric_history") + "/history")
+
+
+def daily_briefing(spark: SparkSession, root: str, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
+    """The morning job on a new installation: seed the history from the week before, then brief."""
+    from daybook.briefing import BriefingPaths, daily_briefing as _brief, metric_history_backfill as _backfill
+    from daybook.config import ANOMALY_DAYS_BACK
+    from daybook.session import new_run_dir
+
+    paths = BriefingPaths(new_run_dir(spark, "daily_briefing"))
+    t = _t(spark, root)
+    day = as_of - dt.timedelta(days=1)
+    _backfill(spark, t, day - dt.timedelta(days=ANOMALY_DAYS_BACK), day - dt.timedelta(days=1), paths.history)
+    return _brief(spark, t, as_of, paths)
+
+
+def run_log_append(spark: SparkSession, root: str, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
+    """Run the reports of as_of, append the outcome to a run log and read back its newest entries."""
+    from daybook.briefing import BriefingPaths, append_run_log, read_run_log, run_record
+    from daybook.briefing import run_reports as _run
+    from daybook.session import new_run_dir
+
+    paths = BriefingPaths(new_run_dir(spark, "run_log"))
+    run = _run(spark, _t(spark, root), as_of, paths.run_dir("sections"))
+    append_run_log(spark, paths.run_log, [run_record("reports", "genel", as_of, run, len(run.paths) + run.failed)])
+    return read_run_log(spark, paths.run_log)
+
+
+def run_log_stats(spark: SparkSession, root: str, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
+    """Run totals of a run log after one run of the reports, entries newest first."""
+    from daybook.briefing import run_log_stats as _stats
+
+    return _stats(run_log_append(spark, root, as_of))
+
+
+def sql_report(spark: SparkSession, root: str, as_of: dt.date = DEFAULT_AS_OF,
+               name: str = "cancelled_receipts") -> DataFrame:
+    """A saved SQL report run with the run date as its parameter."""
+    from pathlib import Path
+
+    from daybook.briefing import sql_report as _sql
+
+    text = (Path(__file__).with_name("saved_reports") / f"{name}.sql").read_text(encoding="utf-8")
+    return _sql(spark, _t(spark, root), text, as_of)
+
+
+def store_revenue_anomalies(spark: SparkSession, root: str, day: dt.date = DEFAULT_END) -> DataFrame:
+    """Stores whose till revenue on `day` deviates 20 % or more from their trailing seven-day mean."""
+    from daybook.config import MANIFEST
+    from daybook.insights.anomalies import detect_anomalies
+    from daybook.reports import spec_of
+
+    title = spec_of("sales_vs_target", MANIFEST).title
+    hist = sales.sales_vs_target_range(_t(spark, root), DEFAULT_START, day).select(
+        "day", F.lit(title).alias("section"), F.col("store").cast("string").alias("label"),
+        F.round("revenue", 2).cast("double").alias("value"),
+    ).persist()
+    current = hist.filter(F.col("day") == F.lit(day)).drop("day")
+    return detect_anomalies(current, hist, day).select("label", "current", "mean", "pct", "direction")
