@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from daybook.config import ANOMALY_DAYS_BACK, HISTORY_DAYS_BACK
+from daybook.session import path_exists
 
 HISTORY_COLUMNS = "profile string, day date, section string, label string, value double"
 RUNS_COLUMNS = "profile string, day date, run_id string, written_at bigint"
@@ -58,13 +59,6 @@ def write_history(spark: SparkSession, path: str, metrics: DataFrame, profile: s
     return run_id
 
 
-def _table_exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    jpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.exists(jpath)
-
-
 def read_history(spark: SparkSession, path: str, profile: str | None = None) -> DataFrame:
     """Every stored metric of the newest run of each (profile, day).
 
@@ -72,7 +66,7 @@ def read_history(spark: SparkSession, path: str, profile: str | None = None) ->
     broadcast-sized aggregate; the metrics scan is pruned to the profile's partitions.
     """
     metrics_path, runs_path = _paths(path)
-    if not _table_exists(spark, runs_path):
+    if not path_exists(spark, runs_path):
         return spark.createDataFrame([], HISTORY_COLUMNS)
     runs = spark.read.parquet(runs_path)
     metrics = spark.read.parquet(metrics_path)

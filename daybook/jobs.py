@@ -464,3 +464,53 @@ def store_revenue_anomalies(spark: SparkSession, root: str, day: dt.date = DEFAU
     ).persist()
     current = hist.filter(F.col("day") == F.lit(day)).drop("day")
     return detect_anomalies(current, hist, day).select("label", "current", "mean", "pct", "direction")
+
+
+# ---------------------------------------------------------------- incremental and streaming
+
+
+def incremental_ledger_merge(spark: SparkSession, root: str, batch_days: int = 90) -> DataFrame:
+    """Upsert the ledger into a current-state table batch by batch; stops after two batches
+    and resumes from the recorded progress, as a scheduled job with a time budget would."""
+    from daybook.operators.merge import incremental_merge
+    from daybook.session import new_run_dir
+
+    target = new_run_dir(spark, "incremental_ledger_merge")
+    movements = _t(spark, root).movements
+    incremental_merge(spark, movements, target, batch_days, max_batches=2)
+    return incremental_merge(spark, movements, target, batch_days).read()
+
+
+def stream_ledger_upserts(spark: SparkSession, root: str) -> DataFrame:
+    """Keep a current-state ledger table up to date from the ledger read as a stream."""
+    from daybook.operators.merge import CurrentStateTable
+    from daybook.session import new_run_dir
+    from daybook.streaming.streams import read_table_stream, start_ledger_upserts
+
+    out = new_run_dir(spark, "stream_ledger_upserts")
+    table = CurrentStateTable(spark, f"{out}/table")
+    q = start_ledger_upserts(read_table_stream(spark, root, "movements"), table, f"{out}/checkpoint")
+    q.awaitTermination()
+    return table.read()
+
+
+def stream_pos_receipts(spark: SparkSession, root: str) -> DataFrame:
+    """Ingest till receipts as a stream into typed receipts and a quarantine."""
+    from daybook.session import new_run_dir
+    from daybook.streaming.streams import read_table_stream, start_receipt_ingest
+
+    out = new_run_dir(spark, "stream_pos_receipts")
+    for q in start_receipt_ingest(read_table_stream(spark, root, "pos_receipts"), out, f"{out}/checkpoint"):
+        q.awaitTermination()
+    return spark.read.parquet(f"{out}/curated")
+
+
+def live_store_revenue(spark: SparkSession, root: str) -> DataFrame:
+    """Running revenue and customers per store and day from the till receipt stream."""
+    from daybook.session import new_run_dir
+    from daybook.streaming.streams import read_live_store_revenue, read_table_stream, start_live_store_revenue
+
+    out = new_run_dir(spark, "live_store_revenue")
+    q = start_live_store_revenue(read_table_stream(spark, root, "pos_receipts"), out, f"{out}/checkpoint")
+    q.awaitTermination()
+    return read_live_store_revenue(spark, out)
