@@ -91,20 +91,21 @@ def inventory_valuation_range(t: Tables, start: dt.date, end: dt.date,
     )
     daily = fill_forward_days(state, ["dept_name"], "rday", end).withColumnRenamed("rday", "day")
     daily = daily.filter(F.col("day") <= F.lit(end)).filter(F.col("item_count") > 0)
-    detail = daily.select(
-        "day", F.col("dept_name").alias("department"), F.lit(False).alias("is_total"),
+    # One rollup pass gives the department rows (unique per day already) and each day's
+    # total, so the per-department plan is computed once; a NULL department name stays
+    # its own group, told apart from the total by grouping_id.
+    rolled = daily.rollup("day", "dept_name").agg(
+        F.grouping_id().alias("_g"),
+        F.sum("item_count").alias("item_count"), F.sum("quantity").alias("quantity"),
+        F.sum("stock_value").alias("stock_value"),
+    ).filter(F.col("day").isNotNull() & (F.col("_g") < 3))
+    is_total = F.col("_g") == 1
+    out = rolled.select(
+        "day", F.when(is_total, F.lit(GRAND_TOTAL)).otherwise(F.col("dept_name")).alias("department"),
+        is_total.alias("is_total"),
         "item_count", money("quantity").alias("quantity"), money("stock_value").alias("stock_value"),
     )
-    total = (
-        daily.groupBy("day")
-        .agg(F.sum("item_count").alias("item_count"), F.sum("quantity").alias("quantity"),
-             F.sum("stock_value").alias("stock_value"))
-        .select(
-            "day", F.lit(GRAND_TOTAL).alias("department"), F.lit(True).alias("is_total"),
-            "item_count", money("quantity").alias("quantity"), money("stock_value").alias("stock_value"),
-        )
-    )
-    return conform(detail.unionByName(total), "day date, " + INVENTORY_COLUMNS)
+    return conform(out, "day date, " + INVENTORY_COLUMNS)
 
 
 def inventory_valuation(t: Tables, as_of: dt.date, location: int = CENTRAL_WAREHOUSE) -> DataFrame:
@@ -172,10 +173,13 @@ def days_of_cover_range(t: Tables, start: dt.date, end: dt.date) -> DataFrame:
     state = state.select("category", "rday", *[F.sum(m).over(w).alias(m) for m in measures])
     daily = fill_forward_days(state, ["category"], "rday", end).withColumnRenamed("rday", "day")
     daily = daily.filter(F.col("day") <= F.lit(end))
-    total = daily.groupBy("day").agg(*[F.sum(m).alias(m) for m in measures]).withColumn(
-        "category", F.lit(GRAND_TOTAL))
-    shown = daily.filter(F.col("category").isin(*COVER_CATEGORY_ORDER)).unionByName(
-        total.select(*daily.columns))
+    # One rollup pass gives the category rows and each day's total (hidden categories
+    # included), so the per-category plan is computed once.
+    rolled = daily.rollup("day", "category").agg(
+        F.grouping_id().alias("_g"), *[F.sum(m).alias(m) for m in measures]
+    ).filter(F.col("day").isNotNull() & (F.col("_g") < 3))
+    shown = rolled.filter((F.col("_g") == 1) | F.col("category").isin(*COVER_CATEGORY_ORDER)).withColumn(
+        "category", F.when(F.col("_g") == 1, F.lit(GRAND_TOTAL)).otherwise(F.col("category")))
     s = F.col("s")
 
     def cover(value: Column) -> Column:
