@@ -23,6 +23,8 @@ from pyspark.sql import functions as F
 from daybook.operators.ledger import LEDGER_COLUMNS, is_valid_version
 from daybook.session import path_exists, remove_own_folder
 
+# Hash buckets of the current-state table; size them so one bucket stays well below an
+# executor's memory (for example a few hundred MB of Parquet per bucket).
 DEFAULT_BUCKETS = 64
 
 
@@ -72,7 +74,9 @@ class CurrentStateTable:
         if self.exists():
             old = self.state().filter(F.col("bucket").isin(touched)).select(*incoming.columns)
             merged = newest_per_line(old.unionByName(incoming))
-        merged.write.mode("overwrite").partitionBy("bucket").parquet(f"{staging}/merged")
+        # One task and one file per touched bucket.
+        merged.repartition(len(touched), "bucket").write.mode("overwrite").partitionBy("bucket").parquet(
+            f"{staging}/merged")
         (
             self.spark.read.parquet(f"{staging}/merged")
             .select(*incoming.columns)
