@@ -8,18 +8,28 @@ them in a fresh folder under the session's shared checkpoint folder.
 from __future__ import annotations
 
 import datetime as dt
+from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from daybook.config import DEFAULT_AS_OF, DEFAULT_END, DEFAULT_START
+from daybook import briefing, reports
+from daybook.config import (
+    ANOMALY_DAYS_BACK, DEFAULT_AS_OF, DEFAULT_END, DEFAULT_PROFILE, DEFAULT_START, MANIFEST, KpiSpec,
+)
+from daybook.functions import display
 from daybook.functions.columns import conform
+from daybook.insights import anomalies, history, metrics, summaries
 from daybook.operators import ledger as L
-from daybook.operators import pricing
+from daybook.operators import merge, pricing
 from daybook.operators.catalog import product_category as _product_category
-from daybook.plans import orders, products, sales, stock
+from daybook.plans import assortment, orders, products, sales, stock
+from daybook.plans import receipts as receipt_plans
+from daybook.session import new_run_dir
+from daybook.sources import ingest
 from daybook.sources import tables as src
 from daybook.sources.tables import Tables
+from daybook.streaming import streams
 
 
 def _t(spark: SparkSession, root: str) -> Tables:
@@ -180,18 +190,12 @@ def order_line_remaining(spark: SparkSession, root: str) -> DataFrame:
 
 def ingest_movements(spark: SparkSession, root: str) -> DataFrame:
     """Curated ledger rows (valid, exact repeats once); rejected rows go to a quarantine table."""
-    from daybook.session import new_run_dir
-    from daybook.sources.ingest import ingest_movements as _ingest
-
-    return _ingest(spark, _t(spark, root).movements, new_run_dir(spark, "ingest_movements"))
+    return ingest.ingest_movements(spark, _t(spark, root).movements, new_run_dir(spark, "ingest_movements"))
 
 
 def ingest_pos_receipts(spark: SparkSession, root: str) -> DataFrame:
     """Typed till receipts (readable day, once per receipt); unreadable days are quarantined."""
-    from daybook.session import new_run_dir
-    from daybook.sources.ingest import ingest_pos_receipts as _ingest
-
-    return _ingest(spark, _t(spark, root).pos_receipts, new_run_dir(spark, "ingest_pos_receipts"))
+    return ingest.ingest_pos_receipts(spark, _t(spark, root).pos_receipts, new_run_dir(spark, "ingest_pos_receipts"))
 
 
 # ---------------------------------------------------------------- receipt and assortment analytics
@@ -199,37 +203,27 @@ def ingest_pos_receipts(spark: SparkSession, root: str) -> DataFrame:
 
 def late_receipt_counts(spark: SparkSession, root: str) -> DataFrame:
     """Receipts per store and day, how many arrived late at head office and the worst delay."""
-    from daybook.plans.receipts import late_receipt_counts as _late
-
-    return _late(_t(spark, root).receipts)
+    return receipt_plans.late_receipt_counts(_t(spark, root).receipts)
 
 
 def basket_value_quantiles(spark: SparkSession, root: str) -> DataFrame:
     """Approximate median, p90 and p99 basket value per store over all valid receipts."""
-    from daybook.plans.receipts import basket_value_quantiles as _q
-
-    return _q(_t(spark, root).receipts)
+    return receipt_plans.basket_value_quantiles(_t(spark, root).receipts)
 
 
 def store_net_sales_pivot(spark: SparkSession, root: str, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
     """Thirty-day net sales of each product, one column per store."""
-    from daybook.plans.assortment import store_net_sales_pivot as _pivot
-
-    return _pivot(_t(spark, root).ledger, as_of)
+    return assortment.store_net_sales_pivot(_t(spark, root).ledger, as_of)
 
 
 def approx_top_sellers(spark: SparkSession, root: str) -> DataFrame:
     """Twenty best-selling products by net quantity over the whole ledger."""
-    from daybook.plans.assortment import approx_top_sellers as _top
-
-    return _top(_t(spark, root).ledger)
+    return assortment.approx_top_sellers(_t(spark, root).ledger)
 
 
 def approx_distinct_products_sold(spark: SparkSession, root: str) -> DataFrame:
     """Estimated distinct products sold per store and month."""
-    from daybook.plans.assortment import approx_distinct_products_sold as _distinct
-
-    return _distinct(_t(spark, root).ledger)
+    return assortment.approx_distinct_products_sold(_t(spark, root).ledger)
 
 
 # ---------------------------------------------------------------- display helpers
@@ -237,63 +231,49 @@ def approx_distinct_products_sold(spark: SparkSession, root: str) -> DataFrame:
 
 def preview_rows(spark: SparkSession, root: str, n: int = 50) -> DataFrame:
     """The newest-posted n current ledger lines with their position and the ledger's row count."""
-    from daybook.functions.display import preview
-
     ledger = _t(spark, root).ledger.select("line_id", "updated_at")
-    return preview(ledger, [F.col("updated_at").desc(), F.col("line_id").asc()], n)
+    return display.preview(ledger, [F.col("updated_at").desc(), F.col("line_id").asc()], n)
 
 
 def clean_numeric_text(spark: SparkSession, root: str) -> DataFrame:
     """Receipt number and day text of every raw receipt read as Turkish-formatted numbers."""
-    from daybook.functions.display import clean_numeric_text as _clean
-
     raw = _t(spark, root).pos_receipts
     return raw.select(
-        "receipt_id", _clean("receipt_no").alias("receipt_no_value"), _clean("day").alias("day_value")
+        "receipt_id", display.clean_numeric_text("receipt_no").alias("receipt_no_value"),
+        display.clean_numeric_text("day").alias("day_value"),
     )
 
 
 def display_format(spark: SparkSession, root: str, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
     """The inventory valuation section as display text (Turkish numbers, dash for missing)."""
-    from daybook.functions.display import display_table
-
-    return display_table(inventory_valuation(spark, root, as_of))
+    return display.display_table(inventory_valuation(spark, root, as_of))
 
 
 # ---------------------------------------------------------------- section insights
 
 
-def _section(spark: SparkSession, root: str, name: str, as_of: dt.date = DEFAULT_AS_OF):
-    from daybook.config import MANIFEST
-    from daybook.insights.summaries import Section
-    from daybook.reports import build_section, key_columns, section_order, spec_of
-
-    spec = spec_of(name, MANIFEST)
-    return Section(spec, 1, build_section(_t(spark, root), name, as_of), tuple(section_order(name)),
-                   key_columns(name))
+def _section(spark: SparkSession, root: str, name: str, as_of: dt.date = DEFAULT_AS_OF) -> summaries.Section:
+    spec = reports.spec_of(name, MANIFEST)
+    return summaries.Section(spec, 1, reports.build_section(_t(spark, root), name, as_of),
+                             tuple(reports.section_order(name)), reports.key_columns(name))
 
 
 def configured_metrics(spark: SparkSession, root: str, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
     """Sales-against-target metrics from its summary spec: revenue and target totals and attainment."""
-    from daybook.insights.metrics import configured_metrics as _metrics
-
     s = _section(spark, root, "sales_vs_target", as_of)
-    return _metrics(s.df, s.spec.title, s.spec.summary, list(s.order))
+    return metrics.configured_metrics(s.df, s.spec.title, s.spec.summary, list(s.order))
 
 
 def split_total_rows(spark: SparkSession, root: str, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
     """Order fulfilment rows with total rows detected from their text cells."""
-    from daybook.insights.metrics import split_total_rows as _split
-
-    return _split(order_fulfilment(spark, root, as_of)).select("store", "is_total", "is_total_detected")
+    return metrics.split_total_rows(order_fulfilment(spark, root, as_of)).select(
+        "store", "is_total", "is_total_detected")
 
 
 def column_totals(spark: SparkSession, root: str, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
     """Total of each numeric column of the inventory valuation: total row, else detail sum."""
-    from daybook.insights.metrics import column_totals as _totals
-
     s = _section(spark, root, "inventory_valuation", as_of)
-    return _totals(s.df, ["item_count", "quantity", "stock_value"], list(s.order))
+    return metrics.column_totals(s.df, ["item_count", "quantity", "stock_value"], list(s.order))
 
 
 # Headline cells picked by (label, column, row) for the KPI query.
@@ -303,77 +283,53 @@ KPI_EXAMPLE = (("Toplam Ciro", "revenue", 0), ("Müşteri", "customers", 0), ("S
 
 def kpi_values(spark: SparkSession, root: str, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
     """Configured single cells of the sales-against-target section, by column and row."""
-    from daybook.config import KpiSpec
-    from daybook.insights.metrics import kpi_values as _kpis
-
     s = _section(spark, root, "sales_vs_target", as_of)
-    return _kpis(s.df, [KpiSpec(*k) for k in KPI_EXAMPLE], list(s.order))
+    return metrics.kpi_values(s.df, [KpiSpec(*k) for k in KPI_EXAMPLE], list(s.order))
 
 
 def auto_metrics(spark: SparkSession, root: str, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
     """Metrics of the best sellers by revenue, which has no summary spec."""
-    from daybook.insights.summaries import section_metrics
-
-    return section_metrics(_section(spark, root, "top_products_by_revenue", as_of))
+    return summaries.section_metrics(_section(spark, root, "top_products_by_revenue", as_of))
 
 
 def top_contributor(spark: SparkSession, root: str, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
     """The department with the greatest central warehouse stock value."""
-    from daybook.insights.metrics import top_contributor as _top
-
     s = _section(spark, root, "inventory_valuation", as_of)
-    return _top(s.df, "stock_value", [F.col("department").asc_nulls_first()])
+    return metrics.top_contributor(s.df, "stock_value", [F.col("department").asc_nulls_first()])
 
 
 def additive_columns(spark: SparkSession, root: str, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
     """Which columns of the days-of-cover section may be summed."""
-    from daybook.insights.metrics import additive_column_table
-
-    return additive_column_table(days_of_cover(spark, root, as_of))
+    return metrics.additive_column_table(days_of_cover(spark, root, as_of))
 
 
-def _sections(spark: SparkSession, root: str, as_of: dt.date):
-    from daybook.briefing import load_sections, run_reports
-    from daybook.session import new_run_dir
-
-    run = run_reports(spark, _t(spark, root), as_of, new_run_dir(spark, "sections"))
-    return load_sections(spark, run)
+def _sections(spark: SparkSession, root: str, as_of: dt.date) -> list[summaries.Section]:
+    run = briefing.run_reports(spark, _t(spark, root), as_of, new_run_dir(spark, "sections"))
+    return briefing.load_sections(spark, run)
 
 
 def kpi_cards(spark: SparkSession, root: str, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
     """Headline cards of the morning briefing, first twelve in manifest order."""
-    from daybook.insights.summaries import kpi_cards as _cards
+    return summaries.kpi_cards(spark, _sections(spark, root, as_of))
+
 
-    return _cards(spark, _sections(spark, root, as_of))
+def _bootstrapped_previous(spark: SparkSession, root: str, as_of: dt.date) -> DataFrame:
+    """Previous metric values from a history backfilled over the week before the reported day."""
+    day = as_of - dt.timedelta(days=1)
+    hist = briefing.metric_history_range(_t(spark, root), day - dt.timedelta(days=ANOMALY_DAYS_BACK),
+                                         day - dt.timedelta(days=1))
+    return history.previous_values(hist, day)
 
 
 def section_summary(spark: SparkSession, root: str, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
     """One sentence per report section, with changes against the stored previous values."""
-    from daybook.insights import history as H
-    from daybook.insights.summaries import section_summaries
-
     sections = _sections(spark, root, as_of)
-    previous = _bootstrapped_previous(spark, root, as_of)
-    return section_summaries(spark, sections, previous)
-
-
-def _bootstrapped_previous(spark: SparkSession, root: str, as_of: dt.date) -> DataFrame:
-    """Previous metric values from a history backfilled over the week before the reported day."""
-    from daybook.briefing import metric_history_range
-    from daybook.config import ANOMALY_DAYS_BACK
-    from daybook.insights import history as H
-
-    day = as_of - dt.timedelta(days=1)
-    hist = metric_history_range(_t(spark, root), day - dt.timedelta(days=ANOMALY_DAYS_BACK),
-                                day - dt.timedelta(days=1))
-    return H.previous_values(hist, day)
+    return summaries.section_summaries(spark, sections, _bootstrapped_previous(spark, root, as_of))
 
 
 def daily_digest(spark: SparkSession, root: str, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
     """The day's digest: the section sentences in manifest order, one a line."""
-    from daybook.insights.summaries import daily_digest as _digest
-
-    return _digest(section_summary(spark, root, as_of))
+    return summaries.daily_digest(section_summary(spark, root, as_of))
 
 
 # ---------------------------------------------------------------- multi-report jobs
@@ -381,89 +337,70 @@ def daily_digest(spark: SparkSession, root: str, as_of: dt.date = DEFAULT_AS_OF)
 
 def run_reports(spark: SparkSession, root: str, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
     """Run all enabled reports, write each section, return one status row per report."""
-    from daybook.briefing import run_reports as _run
-    from daybook.session import new_run_dir
-
-    return _run(spark, _t(spark, root), as_of, new_run_dir(spark, "run_reports")).statuses
+    return briefing.run_reports(spark, _t(spark, root), as_of, new_run_dir(spark, "run_reports")).statuses
 
 
 def section_export(spark: SparkSession, root: str, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
     """Write every report section as delimited text and count the rows read back."""
-    from daybook.briefing import run_reports as _run
-    from daybook.briefing import section_export as _export
-    from daybook.session import new_run_dir
-
     out = new_run_dir(spark, "section_export")
-    run = _run(spark, _t(spark, root), as_of, out + "/sections")
+    run = briefing.run_reports(spark, _t(spark, root), as_of, out + "/sections")
     sections = {name: spark.read.parquet(path) for name, path in run.paths.items()}
-    return _export(spark, sections, out + "/export")
+    return briefing.section_export(spark, sections, out + "/export")
 
 
 def metric_history_backfill(spark: SparkSession, root: str, start: dt.date = DEFAULT_START,
                             end: dt.date = DEFAULT_END) -> DataFrame:
     """Store the spec'd report metrics of every day of a range as the profile's history."""
-    from daybook.briefing import metric_history_backfill as _backfill
-    from daybook.session import new_run_dir
-
-    return _backfill(spark, _t(spark, root), start, end, new_run_dir(spark, "metric_history") + "/history")
+    path = new_run_dir(spark, "metric_history") + "/history"
+    return briefing.metric_history_backfill(spark, _t(spark, root), start, end, path)
 
 
 def daily_briefing(spark: SparkSession, root: str, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
     """The morning job on a new installation: seed the history from the week before, then brief."""
-    from daybook.briefing import BriefingPaths, daily_briefing as _brief, metric_history_backfill as _backfill
-    from daybook.config import ANOMALY_DAYS_BACK
-    from daybook.session import new_run_dir
-
-    paths = BriefingPaths(new_run_dir(spark, "daily_briefing"))
+    paths = briefing.BriefingPaths(new_run_dir(spark, "daily_briefing"))
     t = _t(spark, root)
     day = as_of - dt.timedelta(days=1)
-    _backfill(spark, t, day - dt.timedelta(days=ANOMALY_DAYS_BACK), day - dt.timedelta(days=1), paths.history)
-    return _brief(spark, t, as_of, paths)
+    briefing.metric_history_backfill(spark, t, day - dt.timedelta(days=ANOMALY_DAYS_BACK),
+                                     day - dt.timedelta(days=1), paths.history)
+    return briefing.daily_briefing(spark, t, as_of, paths)
 
 
 def run_log_append(spark: SparkSession, root: str, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
     """Run the reports of as_of, append the outcome to a run log and read back its newest entries."""
-    from daybook.briefing import BriefingPaths, append_run_log, read_run_log, run_record
-    from daybook.briefing import run_reports as _run
-    from daybook.session import new_run_dir
-
-    paths = BriefingPaths(new_run_dir(spark, "run_log"))
-    run = _run(spark, _t(spark, root), as_of, paths.run_dir("sections"))
-    append_run_log(spark, paths.run_log, [run_record("reports", "genel", as_of, run, len(run.paths) + run.failed)])
-    return read_run_log(spark, paths.run_log)
+    paths = briefing.BriefingPaths(new_run_dir(spark, "run_log"))
+    run = briefing.run_reports(spark, _t(spark, root), as_of, paths.run_dir("sections"))
+    record = briefing.run_record("reports", DEFAULT_PROFILE, as_of, run, len(run.paths) + run.failed)
+    briefing.append_run_log(spark, paths.run_log, [record])
+    return briefing.read_run_log(spark, paths.run_log)
 
 
 def run_log_stats(spark: SparkSession, root: str, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
     """Run totals of a run log after one run of the reports, entries newest first."""
-    from daybook.briefing import run_log_stats as _stats
+    return briefing.run_log_stats(run_log_append(spark, root, as_of))
+
 
-    return _stats(run_log_append(spark, root, as_of))
+SAVED_REPORTS = Path(__file__).with_name("saved_reports")
 
 
 def sql_report(spark: SparkSession, root: str, as_of: dt.date = DEFAULT_AS_OF,
                name: str = "cancelled_receipts") -> DataFrame:
     """A saved SQL report run with the run date as its parameter."""
-    from pathlib import Path
-
-    from daybook.briefing import sql_report as _sql
-
-    text = (Path(__file__).with_name("saved_reports") / f"{name}.sql").read_text(encoding="utf-8")
-    return _sql(spark, _t(spark, root), text, as_of)
+    text = (SAVED_REPORTS / f"{name}.sql").read_text(encoding="utf-8")
+    return briefing.sql_report(spark, _t(spark, root), text, as_of)
 
 
 def store_revenue_anomalies(spark: SparkSession, root: str, day: dt.date = DEFAULT_END) -> DataFrame:
-    """Stores whose till revenue on `day` deviates 20 % or more from their trailing seven-day mean."""
-    from daybook.config import MANIFEST
-    from daybook.insights.anomalies import detect_anomalies
-    from daybook.reports import spec_of
+    """Stores whose till revenue on `day` deviates 20 % or more from their trailing seven-day mean.
 
-    title = spec_of("sales_vs_target", MANIFEST).title
+    The history is the sales-against-target backfill up to `day`, one series per store.
+    """
+    title = reports.spec_of("sales_vs_target", MANIFEST).title
     hist = sales.sales_vs_target_range(_t(spark, root), DEFAULT_START, day).select(
         "day", F.lit(title).alias("section"), F.col("store").cast("string").alias("label"),
         F.round("revenue", 2).cast("double").alias("value"),
-    ).persist()
+    )
     current = hist.filter(F.col("day") == F.lit(day)).drop("day")
-    return detect_anomalies(current, hist, day).select("label", "current", "mean", "pct", "direction")
+    return anomalies.detect_anomalies(current, hist, day).select("label", "current", "mean", "pct", "direction")
 
 
 # ---------------------------------------------------------------- incremental and streaming
@@ -472,45 +409,34 @@ def store_revenue_anomalies(spark: SparkSession, root: str, day: dt.date = DEFAU
 def incremental_ledger_merge(spark: SparkSession, root: str, batch_days: int = 90) -> DataFrame:
     """Upsert the ledger into a current-state table batch by batch; stops after two batches
     and resumes from the recorded progress, as a scheduled job with a time budget would."""
-    from daybook.operators.merge import incremental_merge
-    from daybook.session import new_run_dir
-
     target = new_run_dir(spark, "incremental_ledger_merge")
     movements = _t(spark, root).movements
-    incremental_merge(spark, movements, target, batch_days, max_batches=2)
-    return incremental_merge(spark, movements, target, batch_days).read()
+    merge.incremental_merge(spark, movements, target, batch_days, max_batches=2)
+    return merge.incremental_merge(spark, movements, target, batch_days).read()
 
 
 def stream_ledger_upserts(spark: SparkSession, root: str) -> DataFrame:
     """Keep a current-state ledger table up to date from the ledger read as a stream."""
-    from daybook.operators.merge import CurrentStateTable
-    from daybook.session import new_run_dir
-    from daybook.streaming.streams import read_table_stream, start_ledger_upserts
-
     out = new_run_dir(spark, "stream_ledger_upserts")
-    table = CurrentStateTable(spark, f"{out}/table")
-    q = start_ledger_upserts(read_table_stream(spark, root, "movements"), table, f"{out}/checkpoint")
+    table = merge.CurrentStateTable(spark, f"{out}/table")
+    q = streams.start_ledger_upserts(streams.read_table_stream(spark, root, "movements"), table,
+                                     f"{out}/checkpoint")
     q.awaitTermination()
     return table.read()
 
 
 def stream_pos_receipts(spark: SparkSession, root: str) -> DataFrame:
     """Ingest till receipts as a stream into typed receipts and a quarantine."""
-    from daybook.session import new_run_dir
-    from daybook.streaming.streams import read_table_stream, start_receipt_ingest
-
     out = new_run_dir(spark, "stream_pos_receipts")
-    for q in start_receipt_ingest(read_table_stream(spark, root, "pos_receipts"), out, f"{out}/checkpoint"):
+    raw = streams.read_table_stream(spark, root, "pos_receipts")
+    for q in streams.start_receipt_ingest(raw, out, f"{out}/checkpoint"):
         q.awaitTermination()
     return spark.read.parquet(f"{out}/curated")
 
 
 def live_store_revenue(spark: SparkSession, root: str) -> DataFrame:
     """Running revenue and customers per store and day from the till receipt stream."""
-    from daybook.session import new_run_dir
-    from daybook.streaming.streams import read_live_store_revenue, read_table_stream, start_live_store_revenue
-
     out = new_run_dir(spark, "live_store_revenue")
-    q = start_live_store_revenue(read_table_stream(spark, root, "pos_receipts"), out, f"{out}/checkpoint")
-    q.awaitTermination()
-    return read_live_store_revenue(spark, out)
+    raw = streams.read_table_stream(spark, root, "pos_receipts")
+    streams.start_live_store_revenue(raw, out, f"{out}/checkpoint").awaitTermination()
+    return streams.read_live_store_revenue(spark, out)
