@@ -27,7 +27,7 @@ from daybook.insights.metrics import configured_metrics
 from daybook.insights.summaries import Section, all_metrics, daily_digest, kpi_cards, section_summaries
 from daybook.plans import orders, sales, stock
 from daybook.reports import REPORTS, build_section, key_columns, section_order, selected_reports, spec_of
-from daybook.session import shared_root
+from daybook.session import new_run_dir
 from daybook.sources.tables import Tables
 
 STATUS_COLUMNS = "position int, report string, success boolean, row_count bigint, error string"
@@ -135,10 +135,11 @@ def metric_history_range(t: Tables, start: dt.date, end: dt.date,
     Each report is computed once for the whole range (the day-range plans), and its
     metrics come from one aggregate grouped by day, so the cost grows with the data,
     not with the number of days times the data. Each range section (days x groups
-    rows) is checkpointed to the shared checkpoint folder, because its total rows and
-    detail rows are read by two branches of the metric plan.
+    rows) is written once to a fresh folder under the shared root and read back,
+    because its total rows and detail rows are read by two branches of the metric plan;
+    the written table also cuts the lineage.
     """
-    shared_root(t.spark)
+    staging = new_run_dir(t.spark, "metric_sections")
     ranges = {
         "sales_vs_target": lambda: sales.sales_vs_target_range(t, start, end),
         "inventory_valuation": lambda: stock.inventory_valuation_range(t, start, end),
@@ -150,7 +151,8 @@ def metric_history_range(t: Tables, start: dt.date, end: dt.date,
         spec = spec_of(name, manifest)
         if spec.summary.is_empty():
             continue
-        section = build().checkpoint(eager=True)
+        build().write.mode("overwrite").parquet(f"{staging}/{name}")
+        section = t.spark.read.parquet(f"{staging}/{name}")
         m = configured_metrics(section, name, spec.summary, section_order(name), by=("day",))
         out = m if out is None else out.unionByName(m)
     return out

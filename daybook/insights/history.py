@@ -23,6 +23,8 @@ from daybook.session import path_exists
 
 HISTORY_COLUMNS = "profile string, day date, section string, label string, value double"
 RUNS_COLUMNS = "profile string, day date, run_id string, written_at bigint"
+# Upper bound on the tasks writing one history batch.
+WRITE_TASKS = 200
 
 
 def _paths(path: str) -> tuple[str, str]:
@@ -51,7 +53,10 @@ def write_history(spark: SparkSession, path: str, metrics: DataFrame, profile: s
             "section", "label", F.round(F.col("value").cast("double"), 2).alias("value"),
             F.lit(run_id).alias("run_id"),
         )
-        .repartition("profile", "day")
+        # One task per group of days, so each day partition gets one file and the files
+        # are written in parallel; an explicit count also keeps adaptive execution from
+        # folding a small history into a single writing task.
+        .repartition(max(1, min(len(days), WRITE_TASKS)), "profile", "day")
         .write.mode("append").partitionBy("profile", "day").parquet(metrics_path)
     )
     runs = spark.createDataFrame([(profile, d, run_id, written_at) for d in days], RUNS_COLUMNS)
