@@ -137,9 +137,11 @@ def metric_history_range(t: Tables, start: dt.date, end: dt.date,
     not with the number of days times the data. Each range section (days x groups
     rows) is written once to a fresh folder under the shared root and read back,
     because its total rows and detail rows are read by two branches of the metric plan;
-    the written table also cuts the lineage.
+    the written table also cuts the lineage. The current ledger, which two of the
+    reports start from, is written once for all of them.
     """
     staging = new_run_dir(t.spark, "metric_sections")
+    share_current_ledger(t.spark, t, f"{staging}/_current_ledger")
     ranges = {
         "sales_vs_target": lambda: sales.sales_vs_target_range(t, start, end),
         "inventory_valuation": lambda: stock.inventory_valuation_range(t, start, end),
