@@ -21,7 +21,7 @@ from daybook.config import (
 from daybook.functions.columns import business_rank, conform, money
 from daybook.operators.calendar import fill_forward_days
 from daybook.operators.catalog import product_category
-from daybook.operators.ledger import sales_and_returns, stock_movements
+from daybook.operators.ledger import stock_movements, with_class
 from daybook.operators.pricing import latest_purchase_price, latest_selling_price
 from daybook.sources.tables import Tables
 
@@ -53,6 +53,11 @@ def _balance_changes(t: Tables, locations: Column, start: dt.date, end: dt.date)
     return sm.withColumn("rday", _report_day(F.date_sub("day", 1), start))
 
 
+def sales_and_returns_flagged(ledger: DataFrame) -> DataFrame:
+    """Ledger lines with `sign` and a flag for sale and return lines (other lines kept)."""
+    return with_class(ledger).withColumn("_sale_or_return", F.col("movement_class").isin("sale", "return"))
+
+
 # ---------------------------------------------------------------- inventory valuation
 
 
@@ -124,6 +129,46 @@ _ROLE_OF = (
 )
 
 
+def _cover_flows(t: Tables, start: dt.date, end: dt.date) -> DataFrame:
+    """Per ledger line, its stock and sales-window events (sku, rday, q_<role>..., s).
+
+    One pass over the current ledger: each line yields up to four events, the stock it
+    adds at its inbound location, the stock it removes at its outbound location, and,
+    for store sales and returns, the signed amount entering the 30-day windows on
+    day-1 and leaving them on day+30. A single scan and a single version-merge shuffle
+    feed all of them.
+    """
+    all_locs = [loc for _, locs in _ROLE_OF for loc in locs]
+    zero = F.lit(0).cast("decimal(18,2)")
+    d = F.col("direction")
+    enter_day = _report_day(F.date_sub("day", 1), start)
+
+    def stock_event(location: Column, qty: Column) -> Column:
+        roles = [F.when(location.isin(*locs), qty).otherwise(zero).alias(f"q_{role}") for role, locs in _ROLE_OF]
+        keep = location.isNotNull() & location.isin(*all_locs)
+        return F.when(keep, F.struct(enter_day.alias("rday"), *roles, zero.alias("s")))
+
+    def sales_event(rday: Column, amount: Column, keep: Column) -> Column:
+        roles = [zero.alias(f"q_{role}") for role, _ in _ROLE_OF]
+        return F.when(keep, F.struct(rday.alias("rday"), *roles, amount.alias("s")))
+
+    lines = sales_and_returns_flagged(t.ledger.filter(F.col("day") <= F.lit(end + dt.timedelta(days=1))))
+    is_store_sale = F.col("_sale_or_return") & F.col("out_location").isin(*STORES)
+    signed = (F.col("sign") * F.col("amount")).cast("decimal(18,2)")
+    leave_day = F.date_add("day", SALES_WINDOW_DAYS)
+    events = F.array(
+        stock_event(F.when(d.isin(0, 2), F.col("in_location")), F.col("quantity")),
+        stock_event(F.when(d.isin(1, 2), F.col("out_location")), -F.col("quantity")),
+        sales_event(enter_day, signed, is_store_sale),
+        sales_event(_report_day(leave_day, start), -signed, is_store_sale & (leave_day <= F.lit(end))),
+    )
+    return (
+        lines.select("sku", F.explode(events).alias("e"))
+        .filter(F.col("e").isNotNull())
+        .select("sku", "e.*")
+    )
+
+
 def days_of_cover_range(t: Tables, start: dt.date, end: dt.date) -> DataFrame:
     """Stock, 30-day sales and cover by category for every reporting day, with a total.
 
@@ -131,26 +176,8 @@ def days_of_cover_range(t: Tables, start: dt.date, end: dt.date) -> DataFrame:
     of per-product changes: a sale on day m enters the windows of reports m-1 .. m+29,
     so it is added on m-1 and taken out again on m+30.
     """
-    all_locs = [loc for _, locs in _ROLE_OF for loc in locs]
-    stock = _balance_changes(t, F.col("location").isin(*all_locs), start, end)
-    stock = stock.select(
-        "sku", "rday",
-        *[F.when(F.col("location").isin(*locs), F.col("qty")).otherwise(F.lit(0)).alias(f"q_{role}")
-          for role, locs in _ROLE_OF],
-        F.lit(0).cast("decimal(18,2)").alias("s"),
-    )
-    last_sales_day = end + dt.timedelta(days=1)
-    sales = sales_and_returns(t.ledger).filter(
-        F.col("out_location").isin(*STORES) & (F.col("day") <= F.lit(last_sales_day))
-    )
-    signed = F.col("sign") * F.col("amount")
-    enter = sales.select("sku", _report_day(F.date_sub("day", 1), start).alias("rday"), signed.alias("s"))
-    leave = sales.filter(F.date_add("day", SALES_WINDOW_DAYS) <= F.lit(end)).select(
-        "sku", _report_day(F.date_add("day", SALES_WINDOW_DAYS), start).alias("rday"), (-signed).alias("s"))
+    flows = _cover_flows(t, start, end)
     zero = F.lit(0).cast("decimal(18,2)")
-    flows = stock.unionByName(
-        enter.unionByName(leave).select("sku", "rday", *[zero.alias(f"q_{r}") for r, _ in _ROLE_OF], "s")
-    )
     per_sku = flows.groupBy("sku", "rday").agg(
         *[F.sum(f"q_{r}").alias(f"q_{r}") for r, _ in _ROLE_OF], F.sum("s").alias("s"),
     )
