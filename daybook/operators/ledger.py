@@ -13,6 +13,8 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from daybook.session import new_run_dir
+
 LEDGER_COLUMNS = (
     "line_id", "day", "sku", "direction", "kind", "return_flag", "doc_type", "quantity",
     "amount", "discount", "in_location", "out_location", "doc_series", "doc_number",
@@ -176,29 +178,52 @@ def orphan_ledger_lines(ledger: DataFrame, products: DataFrame) -> DataFrame:
 def ledger_quality_report(movements: DataFrame, products: DataFrame, locations: DataFrame) -> DataFrame:
     """Rows breaking each ledger data rule; always all six rules, over all rows.
 
-    Each rule is counted from an aggregate that is taken before any join, so a product
-    code carrying a large share of the rows never lands in one join task: the product
-    check joins one row per code, the location check one row per location pair.
+    One scan of the extract feeds one grouping-sets aggregate keyed three ways: by
+    version (line_id, updated_at), by product code and by location pair. Each rule is
+    then counted from that aggregate, so a product code carrying a large share of the
+    rows never lands in one join task: the product check joins one row per code, the
+    location check one row per location pair.
     """
-    per_version = movements.groupBy("line_id", "updated_at").agg(F.count(F.lit(1)).alias("copies"))
-    per_line = per_version.groupBy("line_id").agg(
-        F.sum(F.col("copies") - 1).alias("repeats"),
+    keyed = movements.select(
+        "line_id", "updated_at", "sku", "in_location", "out_location",
+        F.col("day").isNull().alias("_null_day"),
+        F.coalesce(F.col("day") > F.to_date("updated_at"), F.lit(False)).alias("_late_day"),
+    )
+    keys = ["line_id", "updated_at", "sku", "in_location", "out_location"]
+    g = keyed.groupingSets(
+        [["line_id", "updated_at"], ["sku"], ["in_location", "out_location"]], *keys
+    ).agg(
+        F.grouping_id().alias("_set"),
+        F.count(F.lit(1)).alias("n"),
+        F.count_if("_null_day").alias("null_day"),
+        F.count_if("_late_day").alias("day_after_posting"),
+    )
+    # The aggregate feeds six counts; it is written once to a fresh folder under the
+    # shared root and read back, so the extract is scanned once, not once per count.
+    spark = movements.sparkSession
+    path = new_run_dir(spark, "ledger_quality")
+    g.write.mode("overwrite").parquet(path)
+    g = spark.read.parquet(path)
+    # grouping_id bits follow `keys`, most significant first; a set bit means "not grouped".
+    by_version, by_sku, by_pair = g.filter(F.col("_set") == 7), g.filter(F.col("_set") == 27), g.filter(
+        F.col("_set") == 28)
+    per_line = by_version.groupBy("line_id").agg(
+        F.sum(F.col("n") - 1).alias("repeats"),
         (F.count(F.lit(1)) - 1).alias("older"),
+        F.sum("null_day").alias("null_day"),
+        F.sum("day_after_posting").alias("day_after_posting"),
     )
     versions = per_line.groupBy().agg(
-        F.sum("repeats").alias("exact_repeat"), F.sum("older").alias("superseded")
-    )
-    days = movements.groupBy().agg(
-        F.count_if(F.col("day").isNull()).alias("null_day"),
-        F.count_if(F.col("day") > F.to_date("updated_at")).alias("day_after_posting"),
+        F.sum("repeats").alias("exact_repeat"), F.sum("older").alias("superseded"),
+        F.sum("null_day").alias("null_day"), F.sum("day_after_posting").alias("day_after_posting"),
     )
     skus = (
-        movements.groupBy("sku").agg(F.count(F.lit(1)).alias("n"))
+        by_sku.select("sku", "n")
         .join(products.select("sku"), "sku", "left_anti")
         .groupBy().agg(F.sum("n").alias("unknown_sku"))
     )
     known = F.broadcast(locations.select("location").distinct())
-    pairs = movements.groupBy("in_location", "out_location").agg(F.count(F.lit(1)).alias("n"))
+    pairs = by_pair.select("in_location", "out_location", "n")
     pairs = pairs.join(known.select(F.col("location").alias("in_location"), F.lit(True).alias("_in")),
                        "in_location", "left")
     pairs = pairs.join(known.select(F.col("location").alias("out_location"), F.lit(True).alias("_out")),
@@ -212,8 +237,8 @@ def ledger_quality_report(movements: DataFrame, products: DataFrame, locations:
             "unknown_location")
     )
     counts = {
-        "exact_repeat": versions, "superseded": versions, "null_day": days,
-        "day_after_posting": days, "unknown_sku": skus, "unknown_location": locs,
+        "exact_repeat": versions, "superseded": versions, "null_day": versions,
+        "day_after_posting": versions, "unknown_sku": skus, "unknown_location": locs,
     }
     out = None
     for rule, frame in counts.items():
