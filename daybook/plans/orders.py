@@ -91,19 +91,29 @@ def order_fulfilment_range(t: Tables, start: dt.date, end: dt.date) -> DataFrame
     daily = fill_forward_days(state, ["store"], "rday", end).withColumnRenamed("rday", "day")
     daily = daily.filter((F.col("day") <= F.lit(end)) & (F.col("n") > 0))
 
-    def delivered(d: str, nd: str) -> Column:
-        return F.when(F.col(nd) > 0, F.col(d))
-
-    detail = daily.select(
-        "day", "store", F.lit(False).alias("is_total"),
-        *_measures(F.col("o"), delivered("d", "nd"), F.col("r")),
+    # One rollup pass gives the store rows and each day's total. Every reporting day gets
+    # a spine row with NULL measures, so a day without lines still has a total row (with
+    # NULL measures) while the sums of days with lines are unchanged; a spine row that
+    # lands in a store group adds nothing either, and a group of spine rows alone has no
+    # line count and is dropped.
+    measures = ("o", "d", "r", "n", "nd")
+    spine = day_spine(t.spark, start, end).select(
+        "day", F.lit(None).cast("string").alias("store"),
+        *[F.lit(None).cast(daily.schema[c].dataType).alias(c) for c in measures],
+    )
+    rolled = (
+        daily.select("day", "store", *measures).unionByName(spine)
+        .rollup("day", "store")
+        .agg(F.grouping_id().alias("_g"), *[F.sum(c).alias(c) for c in measures])
+        .filter(F.col("day").isNotNull() & (F.col("_g") < 3))
     )
-    sums = daily.groupBy("day").agg(*[F.sum(c).alias(c) for c in ("o", "d", "r", "nd")])
-    total = day_spine(t.spark, start, end).join(sums, "day", "left").select(
-        "day", F.lit(GRAND_TOTAL).alias("store"), F.lit(True).alias("is_total"),
+    is_total = F.col("_g") == 1
+    out = rolled.filter(is_total | (F.col("n") > 0)).select(
+        "day", F.when(is_total, F.lit(GRAND_TOTAL)).otherwise(F.col("store")).alias("store"),
+        is_total.alias("is_total"),
         *_measures(F.col("o"), F.when(F.coalesce(F.col("nd"), F.lit(0)) > 0, F.col("d")), F.col("r")),
     )
-    return conform(detail.unionByName(total), "day date, " + FULFILMENT_COLUMNS)
+    return conform(out, "day date, " + FULFILMENT_COLUMNS)
 
 
 def order_fulfilment(t: Tables, as_of: dt.date) -> DataFrame:
