@@ -9,7 +9,8 @@ import uuid
 from pyspark.sql import SparkSession
 
 # Settings every session of this library should carry: adaptive execution (partition
-# coalescing and skew-join splitting), UTC session time and a disabled web UI.
+# coalescing and skew-join splitting), UTC session time, a disabled web UI and a
+# disk-backed streaming state store.
 RECOMMENDED_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
@@ -18,6 +19,10 @@ RECOMMENDED_CONF = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
     "spark.sql.sources.partitionOverwriteMode": "dynamic",
+    # Streaming state (receipt ids seen, running store totals) lives in RocksDB on local
+    # disk rather than on the JVM heap, so deduplication state can grow past memory.
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
 }
 
 

@@ -4,8 +4,9 @@ Each job reads a source table as a stream of files, keeps its progress in a chec
 folder and can be stopped and restarted at any time: the checkpoint records which files
 were read and the state of deduplication and aggregation, so a restart resumes without
 loss or double counting. Late receipts are never dropped, so no watermark bounds the
-deduplication state; the state store holds one key per receipt id (use the RocksDB
-state store provider at scale).
+deduplication state; the state store holds one key per receipt id, which is why the
+recommended session settings use the RocksDB state store (state on local disk, not on
+the heap).
 """
 
 from __future__ import annotations
