@@ -99,8 +99,13 @@ def _parts_without_spec(s: Section, metrics: DataFrame) -> DataFrame:
     first = total_label(additive[0]) if additive else None
     is_sum = F.col("label").endswith(" (Toplam)")
     kept = metrics.filter(~is_sum | (F.col("label") == F.lit(first)))
+    # Parts follow the KPI order, else the section's column order.
+    known = [k.label for k in s.spec.kpis] + s.df.columns
+    part = F.lit(len(known))
+    for i, label in reversed(list(enumerate(known))):
+        part = F.when(F.col("label") == F.lit(label), F.lit(i)).otherwise(part)
     parts = kept.select(
-        F.lit(0).alias("part"),
+        part.alias("part"),
         F.concat(F.col("label"), F.lit(": "), turkish_number("value", 2)).alias("text"),
     )
     if first is None:
@@ -110,7 +115,7 @@ def _parts_without_spec(s: Section, metrics: DataFrame) -> DataFrame:
     lead = (
         top.filter(F.col("name").isNotNull()).select(F.lit(1).alias("_k"), "name")
         .join(has_sum, "_k", "left_semi")
-        .select(F.lit(1).alias("part"), F.concat(F.lit("en yüksek: "), F.col("name")).alias("text"))
+        .select(F.lit(len(known) + 1).alias("part"), F.concat(F.lit("en yüksek: "), F.col("name")).alias("text"))
     )
     return parts.unionByName(lead)
 
