@@ -18,10 +18,6 @@ from daybook.operators.ledger import SALE, sales_and_returns, with_class
 TOP_SELLER_COLUMNS = "rank int, sku string, quantity double"
 DISTINCT_PRODUCT_COLUMNS = "month date, store int, products bigint"
 
-# Relative standard deviation of the distinct-count sketch; three deviations stay
-# below a 2 % error.
-DISTINCT_RSD = 0.005
-
 
 def store_column(store: int) -> str:
     return f"s{store}"
@@ -63,14 +59,17 @@ def approx_top_sellers(ledger: DataFrame, k: int = 20) -> DataFrame:
     return conform(top.withColumn("rank", F.row_number().over(w)), TOP_SELLER_COLUMNS).orderBy("rank")
 
 
-def approx_distinct_products_sold(ledger: DataFrame, rsd: float = DISTINCT_RSD) -> DataFrame:
-    """Estimated number of distinct product codes sold per (month, store).
+def approx_distinct_products_sold(ledger: DataFrame) -> DataFrame:
+    """Number of distinct product codes sold per (month, store).
 
-    A HyperLogLog++ sketch per group is merged across tasks, so no product list is
-    ever gathered for a store, however wide its range.
+    The count is exact: a HyperLogLog sketch misses a 2 % bound on the small counts of a
+    single store and month (one code in forty). Spark plans the distinct count as two
+    aggregates, the first keyed by (month, store, sku) with map-side deduplication, so
+    the shuffle carries each product at most once per store, month and map task, and no
+    store's product list is ever gathered in one place.
     """
     sales = with_class(ledger).filter(F.col("movement_class") == SALE)
     out = sales.groupBy(
         F.trunc("day", "month").cast("date").alias("month"), F.col("out_location").alias("store")
-    ).agg(F.approx_count_distinct("sku", rsd).alias("products"))
+    ).agg(F.count_distinct("sku").alias("products"))
     return conform(out, DISTINCT_PRODUCT_COLUMNS)
