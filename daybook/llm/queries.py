@@ -5,7 +5,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from daybook.llm import byte_pairs, chat, decision_list, ngram_join, packing, rule_ensemble, toxicity
+from daybook.llm import (
+    byte_pairs, chat, decision_list, license_scan, ngram_join, packing, personal_data as private,
+    rule_ensemble, toxicity, vector_search,
+)
 from daybook.llm.samples import labelled_sample
 
 
@@ -62,6 +65,13 @@ def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
         (F.col("toxicity") >= TOXICITY_THRESHOLD).cast("int").alias("predicted"), "toxic_sentences")
 
 
+def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The twenty nearest other vectors of every twentieth vector."""
+    rows = read(spark, folder, "embeddings").select("vec_id", "embedding")
+    found = vector_search.nearest(rows, rows.where(F.col("vec_id") % 20 == 0), k=20)
+    return found.select("query_id", "rank", "vec_id", "score")
+
+
 def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """Group documents whose three-word n-grams are alike by 90 percent or more."""
     return ngram_join.near_duplicate_groups(read(spark, folder, "documents"), size=3, percent=90)
@@ -77,6 +87,33 @@ def token_digests(spark: SparkSession, folder: str) -> DataFrame:
         F.sha2("token_ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))
 
 
+def personal_data(spark: SparkSession, folder: str) -> DataFrame:
+    """Find the personal data in every document: counts and places by kind."""
+    docs = read(spark, folder, "documents").select("doc_id", "text")
+    found = private.find_personal_data(docs)
+    base = F.filter("spans", lambda s: s["base"])
+    count = lambda kind: F.size(F.filter(base, lambda s: s["kind"] == kind)).cast("bigint")
+    place = lambda s: F.concat_ws(":", s["kind"], s["start"].cast("string"), s["end"].cast("string"))
+    listed = lambda spans: F.array_join(F.transform(spans, place), ",")
+    return found.select(
+        "doc_id", *[count(kind).alias(f"n_{kind}") for kind in private.KINDS],
+        F.sha2(listed(base), 256).alias("base_sha256"), listed("spans").alias("spans"))
+
+
+def license_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """Find license phrases and notices in every document."""
+    found = license_scan.scan_licenses(read(spark, folder, "documents").select("doc_id", "text"))
+    base, notices = F.transform("phrase_places", lambda p: p["label"]), F.transform("notices", lambda n: n["label"])
+    joined = lambda labels: F.array_join(F.array_sort(F.array_distinct(labels)), ",")
+    starts = F.transform("phrase_places", lambda p: p["word"])
+    best = F.coalesce(F.array_max(F.transform("notices", lambda n: n["containment"])), F.lit(0.0))
+    return found.select(
+        "doc_id", "n_words", F.size(base).cast("bigint").alias("n_base"),
+        F.array_min(starts).alias("first_word"), F.array_max(starts).alias("last_word"),
+        joined(base).alias("base_labels"), joined(F.concat(base, notices)).alias("labels"),
+        F.when(F.size(base) > 0, 1.0).otherwise(best).alias("score"))
+
+
 def packed_documents(spark: SparkSession, folder: str, docs: DataFrame | None = None) -> DataFrame:
     """Pack every document into training sequences; one row for each piece of a document."""
     docs = read(spark, folder, "documents") if docs is None else docs
