@@ -22,13 +22,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, StructField, StructType
 
-from daybook.llm.frames import add_from_text
+from daybook.llm.frames import add_from_text, text_slices
 
 # Split pattern of the vocabulary: each match is encoded by itself.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 # Entries that a worker's memo tables hold before they start afresh.
-MEMO_ENTRIES = 400_000
+MEMO_ENTRIES = 120_000
 
 
 def read_ranks(path: str) -> bytes:
@@ -117,8 +117,6 @@ class BytePairEncoder:
         """Ids of a text as little-endian unsigned 32-bit integers."""
         return b"".join(map(self._packed.__getitem__, self.split(text)))
 
-    def decode(self, packed: bytes) -> bytes:
-        return b"".join(map(self.tokens.__getitem__, np.frombuffer(packed, "<u4").tolist()))
 
 
 class _Packed(dict):
@@ -136,11 +134,21 @@ class _Packed(dict):
         return packed
 
 
-@lru_cache(maxsize=2)
+def parse_ranks(rank_file: bytes) -> dict[bytes, int]:
+    lines = (line.split() for line in rank_file.splitlines() if line)
+    return {base64.b64decode(token): int(rank) for token, rank in lines}
+
+
+@lru_cache(maxsize=1)
 def encoder_of(rank_file: bytes, pattern: str = SPLIT_PATTERN) -> BytePairEncoder:
     """The encoder for a rank file's content; one is kept by each Python worker."""
-    lines = (line.split() for line in rank_file.splitlines() if line)
-    return BytePairEncoder({base64.b64decode(token): int(rank) for token, rank in lines}, pattern)
+    return BytePairEncoder(parse_ranks(rank_file), pattern)
+
+
+@lru_cache(maxsize=1)
+def tokens_of(rank_file: bytes) -> dict[int, bytes]:
+    """The bytes of each id; all that decoding needs."""
+    return {rank: token for token, rank in parse_ranks(rank_file).items()}
 
 
 def _binary(name: str) -> StructType:
@@ -164,10 +172,12 @@ def encode_texts(df: DataFrame, rank_file: bytes, text: str = "text", into: str
 def decode_ids(df: DataFrame, rank_file: bytes, ids: str = "token_ids", into: str = "decoded") -> DataFrame:
     """Add the bytes that packed token ids stand for; null ids count as none."""
     def decode(batches):
-        back = encoder_of(rank_file).decode
+        token = tokens_of(rank_file).__getitem__
+        back = lambda ids: b"".join(map(token, np.frombuffer(ids or b"", "<u4").tolist()))
         for batch in batches:
-            made = pa.array([back(x or b"") for x in batch.column("ids").to_pylist()], pa.binary())
-            yield pa.RecordBatch.from_arrays([batch.column("row"), made], names=["row", into])
+            for part in text_slices(batch, "ids"):
+                made = pa.array([back(x) for x in part.column("ids").to_pylist()], pa.binary())
+                yield pa.RecordBatch.from_arrays([part.column("row"), made], names=["row", into])
 
     packed = df.select(F.struct(*[F.col(f"`{c}`") for c in df.columns if c != into]).alias("row"),
                        F.col(f"`{ids}`").alias("ids"))
