@@ -147,8 +147,16 @@ def _may_link(n_a: Column, at_a: Column, n_b: Column, at_b: Column, percent: int
 class _Comparer:
     """Compares candidate pairs by the sets of the documents that stand for them."""
 
-    def __init__(self, docs: DataFrame, needed: DataFrame, levels: np.ndarray, size: int, percent: int):
-        self.percent = percent
+    def __init__(self, docs: DataFrame, reps: DataFrame, levels, size: int, percent: int):
+        self.docs, self.reps, self.levels, self.size, self.percent = docs, reps, levels, size, percent
+
+    def _sets(self, keys: DataFrame) -> DataFrame:
+        """The n-grams and further prefixes of the sets with the given keys, read from the texts anew.
+
+        A bit table picks the documents to read, so only those few are split and sent on.
+        """
+        docs, levels, size, percent = self.docs, self.levels, self.size, self.percent
+        needed = stage(self.reps.join(keys, "set_key", "left_semi"), "ngram-join")
         place = lambda c: F.pmod(F.xxhash64(c), F.lit(1 << _NEED_BITS))
         numbered = place("id") + 1  # the bitmap functions count from 1
         bits = needed.groupBy(F.bitmap_bucket_number(numbered).alias("bucket")).agg(
@@ -174,17 +182,19 @@ class _Comparer:
             grams, bounds = shingle_sets(texts, size)
             whole = pa.ListArray.from_arrays(pa.array(bounds.astype(np.int32)), pa.array(grams.view(np.int64)))
             return [pa.array(np.diff(bounds)), pa.array(_set_keys(grams, bounds)), whole,
-                    *[_prefixes(grams, bounds, levels, k, percent) for k in range(1, _ORDERS)]]
+                    *[_prefixes(grams, bounds, levels.value, k, percent) for k in range(1, _ORDERS)]]
 
         picked = (docs.withColumn("place", place("id"))
                   .mapInArrow(pick, "id bigint, text string, place bigint").select("id", "text"))
         made = add_from_text(picked, "text", fields, lambda: sets).drop("text")
-        self.sets = stage(made.join(needed.select("id", "set_key"), ["id", "set_key"], "left_semi").drop("id"), "ngram-join")
+        return stage(made.join(needed, ["id", "set_key"], "left_semi").drop("id"), "ngram-join")
 
     def links(self, pairs: DataFrame) -> DataFrame:
         """The pairs (`a`, `b`) of set keys whose similarity reaches the threshold."""
-        own = lambda side: self.sets.select(F.col("set_key").alias(side), *[
-            F.col(c).alias(f"{c}_{side}") for c in self.sets.columns if c != "set_key"])
+        pairs = stage(pairs, "ngram-join")
+        sets = self._sets(pairs.select(F.explode(F.array("a", "b")).alias("set_key")).distinct())
+        own = lambda side: sets.select(F.col("set_key").alias(side), *[
+            F.col(c).alias(f"{c}_{side}") for c in sets.columns if c != "set_key"])
         both = pairs.join(own("a"), "a").join(own("b"), "b")
         for k in range(1, _ORDERS):
             both = both.where(F.arrays_overlap(f"prefix_{k}_a", f"prefix_{k}_b"))
@@ -226,8 +236,7 @@ def near_duplicate_groups(docs: DataFrame, key: str = "doc_id", text: str = "tex
     ordered = lambda a, b: (F.least(a, b).alias("a"), F.greatest(a, b).alias("b"))
     nearest = shared.where((F.col("set_key") != F.col("head.set_key")) & plausible).select(
         *ordered("set_key", "head.set_key")).distinct()
-    needed = reps.join(shared.select("set_key").distinct(), "set_key", "left_semi")
-    comparer = _Comparer(docs, needed, levels, size, percent)
+    comparer = _Comparer(docs, reps, sent, size, percent)
     links = stage(comparer.links(nearest), "ngram-join")
 
     roots = connected_components(links)
