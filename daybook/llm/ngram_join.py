@@ -226,10 +226,12 @@ def near_duplicate_groups(docs: DataFrame, key: str = "doc_id", text: str = "tex
 
     postings = stage(add_from_text(docs.select("text"), "text", fields, lambda: prefixes)
                      .select("n", "set_key", F.posexplode("prefix").alias("at", "gram")), "ngram-join")
-    first = F.struct("at", "set_key", "n")
-    heads = (postings.groupBy("gram").agg(F.min(first).alias("head"), F.min("set_key").alias("low"), F.max("set_key").alias("high"))
-             .where("low <> high").select("gram", "head"))
-    shared = stage(postings.join(heads, "gram").distinct(), "ngram-join")
+    # Most n-grams of prefixes are in one set only; drop those before anything wider is shuffled.
+    met = (postings.groupBy("gram").agg(F.min("set_key").alias("low"), F.max("set_key").alias("high"))
+           .where("low <> high").select("gram"))
+    close = stage(postings.join(met, "gram", "left_semi").distinct(), "ngram-join")
+    heads = close.groupBy("gram").agg(F.min(F.struct("at", "set_key", "n")).alias("head"))
+    shared = close.join(heads, "gram")
 
     reps = stage(members.where("n > 0").groupBy("set_key").agg(F.min("id").alias("id")), "ngram-join")
     plausible = _may_link(F.col("n"), F.col("at"), F.col("head.n"), F.col("head.at"), percent)
