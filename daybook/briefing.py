@@ -38,6 +38,13 @@ RUN_LOG_COLUMNS = (
 BRIEFING_COLUMNS = "kind string, position int, section string, label string, value double, text string"
 
 
+# Quotes are doubled inside quoted cells, and white space at the ends of a text is kept.
+EXPORT_FORMAT = {
+    "header": True, "nullValue": "", "quote": '"', "escape": '"',
+    "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False,
+}
+
+
 @dataclass(frozen=True)
 class ReportRun:
     """The outcome of one `run_reports` call: status rows and where sections were written."""
@@ -56,7 +63,10 @@ def run_reports(spark: SparkSession, t: Tables, as_of: dt.date, out_dir: str,
     row count comes back from the written files' footers.
     """
     chosen = selected_reports(manifest, profile)
-    share_current_ledger(spark, t, f"{out_dir.rstrip('/')}/_current_ledger")
+    try:
+        share_current_ledger(spark, t, f"{out_dir.rstrip('/')}/_current_ledger")
+    except Exception:  # reports that need the ledger then fail by themselves, the others still run
+        pass
     rows, paths, failed = [], {}, 0
     for pos, spec in enumerate(chosen, start=1):
         path = f"{out_dir.rstrip('/')}/{spec.name}"
@@ -67,7 +77,7 @@ def run_reports(spark: SparkSession, t: Tables, as_of: dt.date, out_dir: str,
             paths[spec.name] = path
         except Exception as e:  # a broken report must not stop the briefing
             failed += 1
-            rows.append((pos, spec.name, False, 0, f"{type(e).__name__}: {str(e)[:500]}"))
+            rows.append((pos, spec.name, False, 0, f"{type(e).__name__}: {e}"))
     return ReportRun(spark.createDataFrame(rows, STATUS_COLUMNS), paths, failed)
 
 
@@ -105,9 +115,18 @@ def export_cell(c: str, data_type) -> F.Column:
 
 
 def export_section(df: DataFrame, path: str) -> None:
-    """Write one section as delimited text with a header; NULL becomes empty text."""
+    """Write one section as delimited text with a header; NULL becomes empty text.
+
+    Texts stay as they are, white space, quotes and line breaks included. A section of one
+    column has every cell quoted, as a NULL row would otherwise be a blank line.
+    """
     flat = df.select(*[export_cell(f.name, f.dataType).alias(f.name) for f in df.schema.fields])
-    flat.write.mode("overwrite").option("header", True).option("nullValue", "").csv(path)
+    flat.write.mode("overwrite").options(**EXPORT_FORMAT, quoteAll=len(df.columns) == 1).csv(path)
+
+
+def read_export(spark: SparkSession, path: str) -> DataFrame:
+    """An exported section with all its columns as text."""
+    return spark.read.options(**EXPORT_FORMAT, multiLine=True).csv(path)
 
 
 def section_export(spark: SparkSession, sections: dict[str, DataFrame], out_dir: str) -> DataFrame:
@@ -116,7 +135,7 @@ def section_export(spark: SparkSession, sections: dict[str, DataFrame], out_dir:
     for name, df in sections.items():
         path = f"{out_dir.rstrip('/')}/{name}"
         export_section(df, path)
-        back = spark.read.option("header", True).csv(path)
+        back = read_export(spark, path)
         parts.append(back.groupBy().agg(F.count(F.lit(1)).alias("row_count"))
                      .select(F.lit(name).alias("report"), "row_count"))
     out = parts[0]

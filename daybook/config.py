@@ -130,16 +130,16 @@ MANIFEST = (
               KpiSpec("105 Sepet", "avg_basket", 4)),
         summary=SummarySpec(("revenue", "target"), "revenue", "target", "Hedef Gerçekleşme"),
     ),
-    ReportSpec("inventory_valuation", "Depo Envanter TL", 2,
+    ReportSpec("inventory_valuation", "Depo Stok Değeri", 2,
                summary=SummarySpec(("stock_value",), delta=True)),
-    ReportSpec("days_of_cover", "Kategori SGS Özet", 3,
+    ReportSpec("days_of_cover", "Stok Yeterliliği", 3,
                summary=SummarySpec(("total_cover",), delta=True)),
-    ReportSpec("revenue_reconciliation", "Posback Mikro Ciro Karşılaştırma", 4),
-    ReportSpec("order_fulfilment", "Depo Sipariş Karşılama", 5,
+    ReportSpec("revenue_reconciliation", "Kasa ve Stok Defteri Ciro Karşılaştırması", 4),
+    ReportSpec("order_fulfilment", "Mağaza Siparişlerinin Karşılanması", 5,
                summary=SummarySpec((), "delivered", "ordered", None, True)),
-    ReportSpec("top_products_by_revenue", "En Çok Satan 5 Ürün (Tutarsal)", 6),
-    ReportSpec("top_products_by_quantity", "En Çok Satan 5 Ürün (Miktarsal)", 7),
-    ReportSpec("receipts_without_order", "Siparişsiz Mal Kabul", 8),
+    ReportSpec("top_products_by_revenue", "Ciroya Göre İlk Beş Ürün", 6),
+    ReportSpec("top_products_by_quantity", "Adede Göre İlk Beş Ürün", 7),
+    ReportSpec("receipts_without_order", "Siparişe Bağlı Olmayan Mal Girişi", 8),
 )
 
 

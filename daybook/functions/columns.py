@@ -79,17 +79,6 @@ def document_number(series: str | Column, number: str | Column) -> Column:
     )
 
 
-def decode(c: str | Column, mapping: dict, default=None) -> Column:
-    """Map literal codes to values, `default` for anything else."""
-    c = col(c)
-    expr = None
-    for k, v in mapping.items():
-        expr = F.when(c == F.lit(k), F.lit(v)) if expr is None else expr.when(c == F.lit(k), F.lit(v))
-    if expr is None:
-        return F.lit(default)
-    return expr.otherwise(F.lit(default))
-
-
 def business_rank(c: str | Column, values: Sequence) -> Column:
     """Position of the value in a listed order; unlisted values sort after all listed."""
     c = col(c)

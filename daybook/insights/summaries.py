@@ -19,7 +19,7 @@ from daybook.functions.display import display_cell, turkish_number
 from daybook.insights.anomalies import SAME_BELOW_PCT
 from daybook.insights.metrics import (
     RATIO_DEFAULT_LABEL, additive_columns, auto_metrics, configured_metrics, find_column, ratio_metric_label,
-    top_contributor, total_label,
+    top_contributor, total_label, totals_frame,
 )
 
 CARD_COLUMNS = "position int, section string, label string, value string"
@@ -99,6 +99,9 @@ def _parts_without_spec(s: Section, metrics: DataFrame) -> DataFrame:
     first = total_label(additive[0]) if additive else None
     is_sum = F.col("label").endswith(" (Toplam)")
     kept = metrics.filter(~is_sum | (F.col("label") == F.lit(first)))
+    if first is not None:  # the section's own total row, if it has one, rather than the sum of its details
+        total = totals_frame(s.df, [additive[0]], list(s.order)).select(F.col(additive[0]).cast("double")).scalar()
+        kept = kept.withColumn("value", F.when(is_sum, F.round(total, 2)).otherwise(F.col("value")))
     # Parts follow the KPI order, else the section's column order.
     known = [k.label for k in s.spec.kpis] + s.df.columns
     part = F.lit(len(known))

@@ -15,7 +15,8 @@ from pyspark.sql import functions as F
 
 from daybook import briefing, reports
 from daybook.config import (
-    ANOMALY_DAYS_BACK, DEFAULT_AS_OF, DEFAULT_END, DEFAULT_PROFILE, DEFAULT_START, MANIFEST, KpiSpec,
+    ANOMALY_DAYS_BACK, DEFAULT_AS_OF, DEFAULT_END, DEFAULT_PROFILE, DEFAULT_START, MANIFEST,
+    SALES_WINDOW_DAYS, KpiSpec,
 )
 from daybook.functions import display
 from daybook.functions.columns import conform
@@ -213,7 +214,8 @@ def basket_value_quantiles(spark: SparkSession, root: str) -> DataFrame:
 
 def store_net_sales_pivot(spark: SparkSession, root: str, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
     """Thirty-day net sales of each product, one column per store."""
-    return assortment.store_net_sales_pivot(_t(spark, root).ledger, as_of)
+    return assortment.store_net_sales_pivot(
+        _t(spark, root).ledger_since(as_of - dt.timedelta(days=SALES_WINDOW_DAYS)), as_of)
 
 
 def approx_top_sellers(spark: SparkSession, root: str) -> DataFrame:

@@ -68,23 +68,23 @@ def order_fulfilment_range(t: Tables, start: dt.date, end: dt.date) -> DataFrame
     store shows only while it has lines, and a sum over only unknown deliveries stays
     NULL as in the daily report.
     """
-    lines = _fulfilment_lines(t).filter(F.col("day") <= F.lit(end))
-    one = F.lit(1)
+    lines = _fulfilment_lines(t).filter(
+        (F.col("day") <= F.lit(end)) & (F.col("day") > F.lit(start - dt.timedelta(days=ORDER_WINDOW_DAYS))))
 
-    def events(sign: int, shift: int) -> DataFrame:
-        src = lines if shift == 0 else lines.filter(F.date_add("day", shift) <= F.lit(end))
+    def event(sign: int, shift: int) -> Column:
         s = F.lit(sign)
-        return src.select(
-            "store",
+        return F.struct(
             F.greatest(F.date_add("day", shift), F.lit(start)).alias("rday"),
             (s * F.col("ordered")).alias("o"),
             (s * F.coalesce(F.col("delivered"), F.lit(0))).alias("d"),
             (s * F.col("remaining")).alias("r"),
-            (s * one).alias("n"),
+            s.alias("n"),
             (s * F.col("delivered").isNotNull().cast("int")).alias("nd"),
         )
 
-    flows = events(1, 0).unionByName(events(-1, ORDER_WINDOW_DAYS))
+    # Both events of a line come from one scan; those after the range add nothing.
+    flows = lines.select("store", F.inline(F.array(event(1, 0), event(-1, ORDER_WINDOW_DAYS))))
+    flows = flows.filter(F.col("rday") <= F.lit(end))
     per_store = flows.groupBy("store", "rday").agg(*[F.sum(c).alias(c) for c in ("o", "d", "r", "n", "nd")])
     w = Window.partitionBy("store").orderBy("rday").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     state = per_store.select("store", "rday", *[F.sum(c).over(w).alias(c) for c in ("o", "d", "r", "n", "nd")])

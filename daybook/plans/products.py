@@ -59,7 +59,7 @@ def top_products_by_revenue(t: Tables, as_of: dt.date, k: int = 5) -> DataFrame:
     daily report this follows.
     """
     d = as_of - dt.timedelta(days=1)
-    lines = sales_and_returns(t.ledger).filter(F.col("day") == F.lit(d))
+    lines = sales_and_returns(t.ledger_since(d)).filter(F.col("day") == F.lit(d))
     sign = F.col("sign")
     per_sku = lines.groupBy("sku").agg(
         F.sum(sign * F.col("quantity")).alias("quantity"),
@@ -72,10 +72,10 @@ def top_products_by_quantity(t: Tables, as_of: dt.date, k: int = 5) -> DataFrame
     """Yesterday's k best sellers by quantity sold over the counter, returns ignored.
 
     Revenue multiplies each line's quantity by its amount - discount, as the daily
-    report does; `line_total=True` would be the line-total reading of the same data.
+    report does.
     """
     d = as_of - dt.timedelta(days=1)
-    lines = t.ledger.filter(
+    lines = t.ledger_since(d).filter(
         (F.col("day") == F.lit(d)) & (F.col("direction") == 1) & (F.col("kind") == 1)
         & F.col("doc_type").isin(1, 4)
     )
@@ -95,7 +95,7 @@ def receipts_without_order(t: Tables, as_of: dt.date) -> DataFrame:
     receipt lines.
     """
     d = as_of - dt.timedelta(days=1)
-    lines = with_class(t.ledger).filter(
+    lines = with_class(t.ledger_since(d)).filter(
         (F.col("day") == F.lit(d)) & (F.col("movement_class") == RECEIPT) & (F.col("order_uid") == ZERO_GUID)
     )
     groups = F.broadcast(
@@ -110,7 +110,7 @@ def receipts_without_order(t: Tables, as_of: dt.date) -> DataFrame:
     locs = F.broadcast(t.locations.filter(F.col("location").isin(*RECEIPT_LABELLED_LOCATIONS)).select(
         F.col("location").alias("in_location"), F.col("name").alias("loc_name")))
     x = x.join(locs, "in_location", "left")
-    accts = F.broadcast(t.accounts.select(F.col("code").alias("account"), F.col("name").alias("supplier_name")))
+    accts = t.accounts.select(F.col("code").alias("account"), F.col("name").alias("supplier_name"))
     x = x.join(accts, "account", "left")
     x = with_level_names(x, t.departments, t.main_groups, t.sub_groups)
     out = x.select(

@@ -94,7 +94,7 @@ def ledger_revenue_by_day(t: Tables, start: dt.date, end: dt.date) -> DataFrame:
     with an excluded prefix. Lines are first summed per (day, store, sku), so the
     product check joins one row per code and day, not one per line.
     """
-    lines = sales_and_returns(t.ledger).filter(
+    lines = sales_and_returns(t.ledger_since(start)).filter(
         F.col("day").between(F.lit(start), F.lit(end))
         & F.col("out_location").isin(*STORES)
         & not_starting_with("sku", RECONCILIATION_EXCLUDED_SKU_PREFIXES)

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import os
 import time
 import uuid
 
@@ -44,12 +43,14 @@ def shared_root(spark: SparkSession) -> str:
     """The cluster-wide folder for materialised tables and streaming checkpoints.
 
     This is the session's `spark.checkpoint.dir`, the folder the cluster names for
-    reliable checkpoints. Without it, the session's warehouse folder is used, which is
-    equally shared; the RDD checkpoint folder is then pointed at it as well.
+    reliable checkpoints. A local session may leave it out and then uses its warehouse
+    folder; on a cluster that folder could be the driver's own, so the setting is required.
     """
     sc = spark.sparkContext
     root = spark.conf.get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
     if not root:
+        if not sc.master.startswith("local"):
+            raise ValueError("set spark.checkpoint.dir to a folder that the whole cluster shares")
         root = spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/_daybook"
         sc.setCheckpointDir(root + "/checkpoints")
     elif not sc.getCheckpointDir():
@@ -63,15 +64,6 @@ def new_run_dir(spark: SparkSession, job: str) -> str:
     return f"{shared_root(spark)}/daybook/{job}/{stamp}-{uuid.uuid4().hex[:12]}"
 
 
-def local_path(uri: str) -> str | None:
-    """The filesystem path of a file: URI or plain path, else None."""
-    if uri.startswith("file:"):
-        return uri[len("file:"):].replace("//", "/", 1) if uri.startswith("file://") else uri[5:]
-    if "://" in uri:
-        return None
-    return os.path.abspath(uri)
-
-
 def _hadoop_path(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -44,7 +45,7 @@ class Tables:
     """The twelve source tables of one extract, loaded on first use.
 
     `ledger` and `receipts` are the cleaned views most reports start from; they are
-    plans, not materialised data, unless `persist_ledger` is called.
+    plans, not materialised data, unless `use_ledger` has put a written table in place.
     """
 
     def __init__(self, spark: SparkSession, root: str):
@@ -69,6 +70,19 @@ class Tables:
             self._ledger = current_ledger(self.movements)
         return self._ledger
 
+    def ledger_since(self, start: dt.date) -> DataFrame:
+        """A current ledger that is complete for business days from `start` on.
+
+        No line is posted before its business day, so versions posted before `start` can't
+        matter to those days. Leaving them out before the version merge lets the filter
+        reach the scan; a day's report then reads and shuffles recent postings only.
+        """
+        if self._ledger is not None:
+            return self._ledger
+        from daybook.operators.ledger import current_ledger
+
+        return current_ledger(self.movements.filter(F.col("updated_at") >= F.lit(start).cast("timestamp_ntz")))
+
     def use_ledger(self, ledger: DataFrame) -> None:
         """Use an already materialised current ledger (for example a merged table)."""
         self._ledger = ledger
