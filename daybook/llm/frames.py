@@ -15,7 +15,7 @@ from daybook.session import new_run_dir
 
 # Bytes of text handed to one vectorised step. It bounds the working memory of a Python
 # worker at some tens of times this figure; only a single longer text exceeds it.
-SLICE_BYTES = 2 << 20
+SLICE_BYTES = 1 << 19
 
 _ROW, _TEXT = "__row", "__text"
 

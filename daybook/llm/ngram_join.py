@@ -187,17 +187,19 @@ class _Comparer:
         picked = (docs.withColumn("place", place("id"))
                   .mapInArrow(pick, "id bigint, text string, place bigint").select("id", "text"))
         made = add_from_text(picked, "text", fields, lambda: sets).drop("text")
-        return stage(made.join(needed, ["id", "set_key"], "left_semi").drop("id"), "ngram-join")
+        return stage(made.drop("id"), "ngram-join")
 
     def links(self, pairs: DataFrame) -> DataFrame:
         """The pairs (`a`, `b`) of set keys whose similarity reaches the threshold."""
         pairs = stage(pairs, "ngram-join")
         sets = self._sets(pairs.select(F.explode(F.array("a", "b")).alias("set_key")).distinct())
-        own = lambda side: sets.select(F.col("set_key").alias(side), *[
-            F.col(c).alias(f"{c}_{side}") for c in sets.columns if c != "set_key"])
-        both = pairs.join(own("a"), "a").join(own("b"), "b")
-        for k in range(1, _ORDERS):
-            both = both.where(F.arrays_overlap(f"prefix_{k}_a", f"prefix_{k}_b"))
+        own = lambda side, names: sets.select(F.col("set_key").alias(side), *[F.col(c).alias(f"{c}_{side}") for c in names])
+        prefixes = [f"prefix_{k}" for k in range(1, _ORDERS)]
+        close = pairs.join(own("a", prefixes), "a").join(own("b", prefixes), "b")
+        for prefix in prefixes:
+            close = close.where(F.arrays_overlap(f"{prefix}_a", f"{prefix}_b"))
+        close = stage(close.select("a", "b").distinct(), "ngram-join")  # few are left for the whole sets
+        both = close.join(own("a", ["n", "grams"]), "a").join(own("b", ["n", "grams"]), "b")
         common = F.size(F.array_intersect("grams_a", "grams_b"))
         return both.where(100 * common >= self.percent * (F.col("n_a") + F.col("n_b") - common)).select("a", "b").distinct()
 
