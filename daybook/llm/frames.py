@@ -31,6 +31,7 @@ def text_slices(batch: pa.RecordBatch, column: str) -> Iterator[pa.RecordBatch]:
         held += size
     if batch.num_rows > first:
         yield batch.slice(first)
+    pa.default_memory_pool().release_unused()  # idle workers would hold it beside the executor's heap
 
 
 def add_from_text(df: DataFrame, text: str, fields: StructType,
