@@ -35,30 +35,35 @@ def text_slices(batch: pa.RecordBatch, column: str) -> Iterator[pa.RecordBatch]:
 
 
 def add_from_text(df: DataFrame, text: str, fields: StructType,
-                  make: Callable[[], Callable[[pa.Array], list[pa.Array]]]) -> DataFrame:
+                  make: Callable[[], Callable[[pa.Array], list[pa.Array]]], keep_text: bool = True) -> DataFrame:
     """Add columns that a Python function derives from the text column.
 
     `make` runs once in each task and returns the function, which gets the texts of some
-    rows (nulls as empty) and returns one array per field. All input columns pass through
-    as one struct, so their names can't clash with those used here.
+    rows (nulls as empty) and returns one array per field. The other input columns pass
+    through as one struct, so their names can't clash with those used here. Leave out the
+    text with `keep_text=False` where it isn't needed again: it is most of what travels.
     """
-    kept = [c for c in df.columns if c not in fields.fieldNames()]
-    row = F.struct(*[F.col(f"`{c}`") for c in kept]) if kept else F.lit(0)
-    packed = df.select(row.alias(_ROW), F.coalesce(F.col(f"`{text}`"), F.lit("")).alias(_TEXT))
+    kept = [c for c in df.columns if c not in fields.fieldNames() and (keep_text or c != text)]
+    beside = [c for c in kept if c != text]
+    row = F.struct(*[F.col(f"`{c}`") for c in beside]) if beside else F.lit(0)
+    packed = df.select(row.alias(_ROW), F.col(f"`{text}`").alias(_TEXT))
+    passed = [_ROW, _TEXT] if text in kept else [_ROW]
     types = [to_arrow_type(f.dataType) for f in fields.fields]
-    names = [_ROW, *fields.fieldNames()]
+    names = [*passed, *fields.fieldNames()]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         derive = make()
         for batch in batches:
             for part in text_slices(batch, _TEXT):
-                made = derive(part.column(_TEXT))
+                texts = part.column(_TEXT)
+                made = derive(texts.fill_null("") if texts.null_count else texts)
                 made = [a if a.type == t else a.cast(t) for a, t in zip(made, types, strict=True)]
-                yield pa.RecordBatch.from_arrays([part.column(_ROW), *made], names=names)
+                yield pa.RecordBatch.from_arrays([*[part.column(c) for c in passed], *made], names=names)
 
-    schema = StructType([packed.schema[_ROW], *[StructField(f.name, f.dataType) for f in fields.fields]])
+    schema = StructType([*[packed.schema[c] for c in passed], *[StructField(f.name, f.dataType) for f in fields.fields]])
     out = packed.mapInArrow(run, schema)
-    return out.select(*([f"{_ROW}.*"] if kept else []), *[F.col(f"`{n}`") for n in fields.fieldNames()])
+    return out.select(*[(F.col(_TEXT) if c == text else F.col(f"{_ROW}.`{c}`")).alias(c) for c in kept],
+                      *[F.col(f"`{n}`") for n in fields.fieldNames()])
 
 
 def stage(df: DataFrame, job: str) -> DataFrame:

@@ -2,8 +2,8 @@
 
 If two sets are similar enough, then under any global order of the n-grams their first few
 must have one in common. One order gives the candidates: sets that share an n-gram of their
-prefixes. The prefixes under further orders must overlap too, before the whole sets are
-compared. Orders put n-grams from frequent cells of a count sketch last, so a passage that
+prefixes. The prefixes under further orders must overlap too, and the sets' parity bits must
+not differ in more places than similar sets can, before the whole sets are compared. Orders put n-grams from frequent cells of a count sketch last, so a passage that
 many documents share hardly ever is in a prefix; within a frequency level, each order is a
 different random one.
 
@@ -27,13 +27,15 @@ from pyspark.sql import functions as F
 from daybook.llm import wordblocks as wb
 from daybook.llm.components import connected_components, relabel, then
 from daybook.llm.frames import add_from_text, stage, text_slices
-from pyspark.sql.types import ArrayType, LongType, StructField, StructType
+from pyspark.sql.types import ArrayType, IntegerType, LongType, StructField, StructType
 
 # Cells of the count sketch, which sizes a broadcast of one byte a cell, and its blocks.
 CELL_BITS = 22
 _BLOCKS = 64
 # Bits of the table that tells which documents' sets are needed for comparisons (8 MB).
 _NEED_BITS = 26
+# Parity bits of a set: each tells whether an odd number of its n-grams fall on that bit.
+_PARITY_BITS = 4096
 _ORDERS = 3
 _LEVEL_SHIFT = np.uint64(58)
 
@@ -137,6 +139,23 @@ def _prefixes(grams: np.ndarray, bounds: np.ndarray, levels: np.ndarray, order:
     return pa.ListArray.from_arrays(pa.array(np.concatenate([[0], np.cumsum(lengths)]).astype(np.int32)), pa.array(values))
 
 
+def _parities(grams: np.ndarray, bounds: np.ndarray) -> pa.Array:
+    """The parity bits of each set, as 64-bit integers."""
+    n = len(bounds) - 1
+    bits = np.zeros(n * _PARITY_BITS, np.uint8)
+    owner = np.repeat(np.arange(n), np.diff(bounds))
+    np.bitwise_xor.at(bits, owner * _PARITY_BITS + (grams % np.uint64(_PARITY_BITS)).astype(np.int64), np.uint8(1))
+    words = np.packbits(bits).view(np.int64)
+    return pa.ListArray.from_arrays(pa.array(np.arange(n + 1, dtype=np.int32) * (_PARITY_BITS // 64)), pa.array(words))
+
+
+def _few_differences(n_a: Column, parity_a: Column, n_b: Column, parity_b: Column, percent: int) -> Column:
+    """Whether two sets may be similar enough: they differ in one n-gram or more for each unequal parity bit."""
+    unequal = F.zip_with(parity_a, parity_b, lambda x, y: F.bit_count(x.bitwiseXOR(y)))
+    count = F.aggregate(unequal, F.lit(0), lambda total, x: total + x)
+    return (100 + percent) * count <= (100 - percent) * (n_a + n_b)
+
+
 def _may_link(n_a: Column, at_a: Column, n_b: Column, at_b: Column, percent: int) -> Column:
     """Length and positional filter for two sets whose first common n-gram has these places."""
     most = F.least(n_a - at_a, n_b - at_b)
@@ -150,58 +169,65 @@ class _Comparer:
     def __init__(self, docs: DataFrame, reps: DataFrame, levels, size: int, percent: int):
         self.docs, self.reps, self.levels, self.size, self.percent = docs, reps, levels, size, percent
 
-    def _sets(self, keys: DataFrame) -> DataFrame:
-        """The n-grams and further prefixes of the sets with the given keys, read from the texts anew.
+    def _texts(self, pairs: DataFrame) -> DataFrame:
+        """The texts of the documents that stand for the sets in the pairs, and few others.
 
-        A bit table picks the documents to read, so only those few are split and sent on.
+        A bit table picks them, so texts needn't be shuffled. It has at most
+        2,048 rows of 4 KB, whatever the size of the corpus.
         """
-        docs, levels, size, percent = self.docs, self.levels, self.size, self.percent
-        needed = stage(self.reps.join(keys, "set_key", "left_semi"), "ngram-join")
-        place = lambda c: F.pmod(F.xxhash64(c), F.lit(1 << _NEED_BITS))
-        numbered = place("id") + 1  # the bitmap functions count from 1
-        bits = needed.groupBy(F.bitmap_bucket_number(numbered).alias("bucket")).agg(
-            F.bitmap_construct_agg(F.bitmap_bit_position(numbered)).alias("bits"))
-        table = np.zeros((1 << _NEED_BITS) // 8, np.uint8)
-        for row in bits.collect():  # at most 2,048 rows of 4 KB
-            own = np.frombuffer(row.bits, np.uint8)
-            start = (row.bucket - 1) * 4096
-            table[start:start + len(own)] = own
-        shared = docs.sparkSession.sparkContext.broadcast(table)
-        fields = StructType([StructField("n", LongType()), StructField("set_key", LongType()),
-                             StructField("grams", ArrayType(LongType())),
-                             *[StructField(f"prefix_{k}", ArrayType(LongType())) for k in range(1, _ORDERS)]])
-
-        def pick(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            bits = shared.value
-            for batch in batches:
-                at = batch.column("place").to_numpy()
-                held = (bits[at >> 3] >> (at & 7).astype(np.uint8)) & 1
-                yield batch.filter(pa.array(held.astype(bool)))
+        keys = pairs.select(F.explode(F.array("a", "b")).alias("set_key")).distinct()
+        place = F.pmod(F.xxhash64("id"), F.lit(1 << _NEED_BITS)) + 1  # the bitmap functions count from 1
+        bucket, bit = F.bitmap_bucket_number(place), F.bitmap_bit_position(place)
+        table = self.reps.join(keys, "set_key", "left_semi").groupBy(bucket.alias("bucket")).agg(
+            F.bitmap_construct_agg(bit).alias("bits"))
+        byte = F.conv(F.hex(F.substring("bits", (F.floor(F.col("bit") / 8) + 1).cast("int"), F.lit(1))), 16, 10).cast("int")
+        marked = self.docs.select("text", bucket.alias("bucket"), bit.alias("bit")).join(F.broadcast(table), "bucket")
+        return marked.where(F.getbit(byte, (F.col("bit") % 8).cast("int")) == 1).select("text")
+
+    def _outlines(self, pairs: DataFrame) -> DataFrame:
+        """Size, parity bits and further prefixes of the sets in the pairs."""
+        levels, size, percent = self.levels, self.size, self.percent
+        # Half of each n-gram's bits will do here: an accidental match only costs a comparison.
+        fields = StructType([StructField("set_key", LongType()), StructField("n", LongType()), StructField("parity", ArrayType(LongType())),
+                             *[StructField(f"prefix_{k}", ArrayType(IntegerType())) for k in range(1, _ORDERS)]])
+
+        def outlines(texts: pa.Array) -> list[pa.Array]:
+            grams, bounds = shingle_sets(texts, size)
+            prefixes = [_prefixes(grams, bounds, levels.value, k, percent) for k in range(1, _ORDERS)]
+            halves = [pa.ListArray.from_arrays(p.offsets, pa.array(p.values.to_numpy().astype(np.int32))) for p in prefixes]
+            return [pa.array(_set_keys(grams, bounds)), pa.array(np.diff(bounds)), _parities(grams, bounds), *halves]
+
+        return stage(add_from_text(self._texts(pairs), "text", fields, lambda: outlines, keep_text=False), "ngram-join")
+
+    def _sets(self, pairs: DataFrame) -> DataFrame:
+        """The whole sets in the pairs."""
+        size = self.size
+        fields = StructType([StructField("set_key", LongType()), StructField("grams", ArrayType(LongType()))])
 
         def sets(texts: pa.Array) -> list[pa.Array]:
             grams, bounds = shingle_sets(texts, size)
-            whole = pa.ListArray.from_arrays(pa.array(bounds.astype(np.int32)), pa.array(grams.view(np.int64)))
-            return [pa.array(np.diff(bounds)), pa.array(_set_keys(grams, bounds)), whole,
-                    *[_prefixes(grams, bounds, levels.value, k, percent) for k in range(1, _ORDERS)]]
+            return [pa.array(_set_keys(grams, bounds)),
+                    pa.ListArray.from_arrays(pa.array(bounds.astype(np.int32)), pa.array(grams.view(np.int64)))]
 
-        picked = (docs.withColumn("place", place("id"))
-                  .mapInArrow(pick, "id bigint, text string, place bigint").select("id", "text"))
-        made = add_from_text(picked, "text", fields, lambda: sets).drop("text")
-        return stage(made.drop("id"), "ngram-join")
+        return stage(add_from_text(self._texts(pairs), "text", fields, lambda: sets, keep_text=False), "ngram-join")
 
     def links(self, pairs: DataFrame) -> DataFrame:
         """The pairs (`a`, `b`) of set keys whose similarity reaches the threshold."""
+        def with_both(pairs: DataFrame, sets: DataFrame) -> DataFrame:
+            own = lambda side: sets.select(*[F.col(c).alias(side if c == "set_key" else f"{c}_{side}") for c in sets.columns])
+            return pairs.join(own("a"), "a").join(own("b"), "b")
+
         pairs = stage(pairs, "ngram-join")
-        sets = self._sets(pairs.select(F.explode(F.array("a", "b")).alias("set_key")).distinct())
-        own = lambda side, names: sets.select(F.col("set_key").alias(side), *[F.col(c).alias(f"{c}_{side}") for c in names])
-        prefixes = [f"prefix_{k}" for k in range(1, _ORDERS)]
-        close = pairs.join(own("a", prefixes), "a").join(own("b", prefixes), "b")
-        for prefix in prefixes:
-            close = close.where(F.arrays_overlap(f"{prefix}_a", f"{prefix}_b"))
+        outlines = self._outlines(pairs)
+        sized = with_both(pairs, outlines.select("set_key", "n", "parity"))
+        close = sized.where(_few_differences(*map(F.col, ("n_a", "parity_a", "n_b", "parity_b")), self.percent)).select("a", "b")
+        close = with_both(stage(close.distinct(), "ngram-join"), outlines.drop("n", "parity"))
+        for k in range(1, _ORDERS):
+            close = close.where(F.arrays_overlap(f"prefix_{k}_a", f"prefix_{k}_b"))
         close = stage(close.select("a", "b").distinct(), "ngram-join")  # few are left for the whole sets
-        both = close.join(own("a", ["n", "grams"]), "a").join(own("b", ["n", "grams"]), "b")
-        common = F.size(F.array_intersect("grams_a", "grams_b"))
-        return both.where(100 * common >= self.percent * (F.col("n_a") + F.col("n_b") - common)).select("a", "b").distinct()
+        both = with_both(close, self._sets(close))
+        common, total = F.size(F.array_intersect("grams_a", "grams_b")), F.size("grams_a") + F.size("grams_b")
+        return both.where(100 * common >= self.percent * (total - common)).select("a", "b").distinct()
 
 
 def near_duplicate_groups(docs: DataFrame, key: str = "doc_id", text: str = "text",
@@ -214,7 +240,7 @@ def near_duplicate_groups(docs: DataFrame, key: str = "doc_id", text: str = "tex
     no n-grams and links with nothing. Rows that share a key count as one document that has
     all their links, and rows without a key take the smallest key of their group, or null.
     """
-    docs = docs.select(F.col(f"`{key}`").cast("bigint").alias("id"), F.coalesce(F.col(f"`{text}`"), F.lit("")).alias("text"))
+    docs = docs.select(F.col(f"`{key}`").cast("bigint").alias("id"), F.col(f"`{text}`").alias("text"))
     read = stage(_read_sets(docs, size), "ngram-join")
     members = read.where("block IS NULL").select("id", "n", "set_key")
     levels = _frequency_levels(read.where("block IS NOT NULL").select("block", "counts"))
@@ -226,7 +252,7 @@ def near_duplicate_groups(docs: DataFrame, key: str = "doc_id", text: str = "tex
         grams, bounds = shingle_sets(texts, size)
         return [pa.array(np.diff(bounds)), pa.array(_set_keys(grams, bounds)), _prefixes(grams, bounds, sent.value, 0, percent)]
 
-    postings = stage(add_from_text(docs.select("text"), "text", fields, lambda: prefixes)
+    postings = stage(add_from_text(docs.select("text"), "text", fields, lambda: prefixes, keep_text=False)
                      .select("n", "set_key", F.posexplode("prefix").alias("at", "gram")), "ngram-join")
     # Most n-grams of prefixes are in one set only; drop those before anything wider is shuffled.
     met = (postings.groupBy("gram").agg(F.min("set_key").alias("low"), F.max("set_key").alias("high"))

@@ -127,12 +127,12 @@ _SPAN = StructType([StructField("kind", StringType()), StructField("start", Long
                     StructField("base", BooleanType()), StructField("votes", ArrayType(IntegerType()))])
 
 
-def add_candidates(df: DataFrame, text: str = "text", into: str = "candidates") -> DataFrame:
+def add_candidates(df: DataFrame, text: str = "text", into: str = "candidates", keep_text: bool = True) -> DataFrame:
     """Add the candidate spans of each whole text, in code points; a null text has none."""
     kind = pa.list_(pa.struct([("kind", pa.string()), ("start", pa.int64()), ("end", pa.int64()),
                                ("base", pa.bool_()), ("votes", pa.list_(pa.int32()))]))
     return add_from_text(df, text, StructType([StructField(into, ArrayType(_SPAN))]),
-                         lambda: lambda texts: [pa.array([candidates(t) for t in texts.to_pylist()], kind)])
+                         lambda: lambda texts: [pa.array([candidates(t) for t in texts.to_pylist()], kind)], keep_text)
 
 
 def vote_counts(found: DataFrame) -> list[tuple[str, tuple[int, ...], int]]:
@@ -199,7 +199,7 @@ def find_personal_data(df: DataFrame, text: str = "text", into: str = "spans") -
     The texts are read twice, first for the corpus's votes. Without any candidate every text
     has an empty list.
     """
-    model = train(vote_counts(add_candidates(df.select(F.col(f"`{text}`").alias("text")))))
+    model = train(vote_counts(add_candidates(df.select(F.col(f"`{text}`").alias("text")), keep_text=False)))
     found = add_candidates(df, text, into)
     kept = F.filter(into, lambda s: s["base"] | (model.probability(s) >= ACCEPTED))
     return found.withColumn(into, F.transform(kept, lambda s: F.struct(s["kind"], s["start"], s["end"], s["base"])))
