@@ -14,25 +14,25 @@ from daybook.llm.frames import stage
 
 
 def _whole(docs: DataFrame) -> DataFrame:
-    """The documents as a struct beside their text, so that no added column can clash with theirs."""
-    return docs.select(F.struct("*").alias("doc"), "text")
+    """The text, and the other columns as a struct, so that no added column can clash with theirs."""
+    return docs.select(F.struct(*[c for c in docs.columns if c != "text"]).alias("doc"), "text")
 
 
-def _kept(judged: DataFrame, condition: Column) -> DataFrame:
-    return judged.where(condition).select("doc.*")
+def _kept(docs: DataFrame, judged: DataFrame, condition: Column) -> DataFrame:
+    return judged.where(condition).select("doc.*", "text").select(docs.columns)
 
 
 def good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Leave out documents that the rule ensemble takes for low quality."""
     model = queries.quality_model(docs, queries.read(spark, sf_dir, "labels"))
     judged = rule_ensemble.add_statistics(_whole(docs))
-    return _kept(judged, model.score() >= queries.QUALITY_THRESHOLD)
+    return _kept(docs, judged, model.score() >= queries.QUALITY_THRESHOLD)
 
 
 def not_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Leave out documents with toxic sentences."""
     model = queries.toxicity_model(docs, queries.read(spark, sf_dir, "labels"))
-    return _kept(toxicity.score_texts(_whole(docs), model), F.col("toxicity") < queries.TOXICITY_THRESHOLD)
+    return _kept(docs, toxicity.score_texts(_whole(docs), model), F.col("toxicity") < queries.TOXICITY_THRESHOLD)
 
 
 def one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -49,11 +49,10 @@ def one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 def redacted(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Replace personal data by its kind."""
     found = personal_data.find_personal_data(_whole(docs))
-    text = personal_data.redact(F.col("text"), F.col("spans"))
-    out = found.select("doc.*", text.alias("__redacted"))
+    out = found.select("doc.*", personal_data.redact(F.col("text"), F.col("spans")).alias("text"))
     if "n_chars" in docs.columns:
-        out = out.withColumn("n_chars", F.length("__redacted").cast(docs.schema["n_chars"].dataType))
-    return out.withColumn("text", F.col("__redacted")).select(docs.columns)
+        out = out.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
+    return out.select(docs.columns)
 
 
 def packed(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
