@@ -50,6 +50,9 @@ CATEGORY_RULES = (
     ("400", None, "NON FOOD"),
 )
 OTHER_CATEGORY = "DİĞER REYONLAR"
+# Category codes of the sales targets, by reporting category; all else is the last one.
+TARGET_CATEGORIES = {"GIDA": "GIDA", "TAZE GIDA": "TAZE", "MANAV": "MANAV", "GIDA DIŞI": "TEMIZLIK", "NON FOOD": "BAKIM"}
+OTHER_TARGET_CATEGORY = "DIGER"
 # Categories shown in the days-of-cover report, in display order; the rest is counted
 # in the total only.
 COVER_CATEGORY_ORDER = ("GIDA", "TAZE GIDA", "MANAV", "GIDA DIŞI", "NON FOOD")

@@ -24,7 +24,7 @@ from daybook.insights import anomalies, history, metrics, summaries
 from daybook.operators import ledger as L
 from daybook.operators import merge, pricing
 from daybook.operators.catalog import product_category as _product_category
-from daybook.plans import assortment, orders, products, sales, stock
+from daybook.plans import assortment, baskets, orders, products, sales, stock
 from daybook.plans import receipts as receipt_plans
 from daybook.session import new_run_dir
 from daybook.sources import ingest
@@ -115,6 +115,34 @@ def order_fulfilment_backfill(spark: SparkSession, root: str, start: dt.date = D
     return orders.order_fulfilment_range(_t(spark, root), start, end)
 
 
+def restated_store_revenue(spark: SparkSession, root: str, start: dt.date = DEFAULT_START,
+                           end: dt.date = DEFAULT_END) -> DataFrame:
+    """How far late postings and corrections changed each day's reported store revenue."""
+    return sales.restated_store_revenue(_t(spark, root), start, end)
+
+
+def cancelled_receipt_lines(spark: SparkSession, root: str, start: dt.date = DEFAULT_START,
+                            end: dt.date = DEFAULT_END) -> DataFrame:
+    """Receipt lines cancelled by cashiers, per day and store."""
+    return baskets.cancelled_receipt_lines(_t(spark, root), start, end)
+
+
+def store_category_sales_vs_target(spark: SparkSession, root: str, start: dt.date = DEFAULT_START,
+                                   end: dt.date = DEFAULT_END) -> DataFrame:
+    """Till and ledger sales against target for every day, store and category."""
+    return baskets.store_category_sales_vs_target(_t(spark, root), start, end)
+
+
+def products_bought_together(spark: SparkSession, root: str) -> DataFrame:
+    """For every product, the five most often bought on the same receipt."""
+    return baskets.products_bought_together(_t(spark, root))
+
+
+def supplier_receipts_without_order_trend(spark: SparkSession, root: str) -> DataFrame:
+    """Goods received without an order per supplier and week."""
+    return products.supplier_receipts_without_order_trend(_t(spark, root))
+
+
 # ---------------------------------------------------------------- ledger and catalogue
 
 
@@ -199,6 +227,12 @@ def ingest_pos_receipts(spark: SparkSession, root: str) -> DataFrame:
     return ingest.ingest_pos_receipts(spark, _t(spark, root).pos_receipts, new_run_dir(spark, "ingest_pos_receipts"))
 
 
+def ingest_receipt_lines(spark: SparkSession, root: str) -> DataFrame:
+    """Till receipt lines with their receipt's day and store; unmatched lines are quarantined."""
+    t = _t(spark, root)
+    return ingest.ingest_receipt_lines(spark, t.receipt_lines, t.pos_receipts, new_run_dir(spark, "ingest_receipt_lines"))
+
+
 # ---------------------------------------------------------------- receipt and assortment analytics
 
 

@@ -123,3 +123,30 @@ def receipts_without_order(t: Tables, as_of: dt.date) -> DataFrame:
     ).distinct()
     return conform(out, RECEIPTS_WITHOUT_ORDER_COLUMNS).orderBy(
         F.col("day").desc(), "document_no", "sku", "quantity")
+
+
+def supplier_receipts_without_order_trend(t: Tables) -> DataFrame:
+    """Goods received with and without an order, per supplier and week, outside produce.
+
+    Lines are summed per product before products are checked. `habit_pct` is the share of a
+    supplier's weeks so far that had an unordered line.
+    """
+    unordered = F.coalesce(F.col("order_uid") == ZERO_GUID, F.lit(False))
+    net = F.col("amount") - F.coalesce(F.col("discount"), F.lit(0))
+    per_sku = with_class(t.ledger).filter(F.col("movement_class") == RECEIPT).groupBy(
+        F.coalesce("account", F.lit("")).alias("account"), F.trunc("day", "week").alias("week"), "sku").agg(
+        F.count(F.lit(1)).alias("lines"), F.count_if(unordered).alias("unordered"),
+        F.sum(F.when(unordered, net)).alias("value"))
+    groups = F.broadcast(t.main_groups.filter(F.col("code") != PRODUCE_MAIN_GROUP).select(F.col("code").alias("main_group")))
+    covered = t.products.join(groups, "main_group", "left_semi").select("sku")
+    weeks = per_sku.join(covered, "sku").groupBy("account", "week").agg(
+        F.sum("lines").alias("receipt_lines"), F.sum("unordered").alias("unordered_lines"),
+        F.coalesce(F.sum("value"), F.lit(0)).alias("unordered_value"))
+    so_far = Window.partitionBy("account").orderBy("week").rowsBetween(Window.unboundedPreceding, 0)
+    pct = lambda part, whole: money(part.cast("decimal(18,0)") * 100 / whole.cast("decimal(18,0)"))
+    out = (weeks.withColumn("unordered_pct", pct(F.col("unordered_lines"), F.col("receipt_lines")))
+           .withColumn("habit_pct", pct(F.count_if(F.col("unordered_lines") > 0).over(so_far), F.count(F.lit(1)).over(so_far))))
+    names = t.accounts.select(F.col("code").alias("account"), F.col("name").alias("supplier"))
+    out = out.join(names, "account", "left").fillna("", ["supplier"])
+    return conform(out, "account string, week date, supplier string, receipt_lines bigint, unordered_lines bigint, "
+                        "unordered_value decimal(18,2), unordered_pct decimal(18,2), habit_pct decimal(18,2)")

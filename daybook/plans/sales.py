@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from daybook.config import (
@@ -18,7 +18,7 @@ from daybook.config import (
 )
 from daybook.functions.columns import conform, money, not_starting_with, safe_ratio
 from daybook.operators.calendar import day_entity_spine
-from daybook.operators.ledger import sales_and_returns
+from daybook.operators.ledger import is_valid_version, sales_and_returns
 from daybook.sources.receipts import distinct_receipts
 from daybook.sources.tables import Tables
 
@@ -87,8 +87,8 @@ def sales_vs_target(t: Tables, as_of: dt.date) -> DataFrame:
     return sales_vs_target_range(t, d, d).orderBy("store")
 
 
-def ledger_revenue_by_day(t: Tables, start: dt.date, end: dt.date) -> DataFrame:
-    """(day, store, ledger_revenue): sales minus returns of amount - discount per store.
+def ledger_revenue_by_product(t: Tables, start: dt.date, end: dt.date) -> DataFrame:
+    """(day, store, sku, net): sales minus returns of amount - discount.
 
     Lines count on their issuing store. Product codes must match a product and not start
     with an excluded prefix. Lines are first summed per (day, store, sku), so the
@@ -102,8 +102,12 @@ def ledger_revenue_by_day(t: Tables, start: dt.date, end: dt.date) -> DataFrame:
     per_sku = lines.groupBy("day", F.col("out_location").alias("store"), "sku").agg(
         F.sum(F.col("sign") * (F.col("amount") - F.coalesce(F.col("discount"), F.lit(0)))).alias("net")
     )
-    known = per_sku.join(t.products.select("sku"), "sku", "left_semi")
-    return known.groupBy("day", "store").agg(F.sum("net").alias("ledger_revenue"))
+    return per_sku.join(t.products.select("sku"), "sku", "left_semi")
+
+
+def ledger_revenue_by_day(t: Tables, start: dt.date, end: dt.date) -> DataFrame:
+    """(day, store, ledger_revenue) over all products that count."""
+    return ledger_revenue_by_product(t, start, end).groupBy("day", "store").agg(F.sum("net").alias("ledger_revenue"))
 
 
 def reconciliation_status(diff: "F.Column") -> "F.Column":
@@ -139,3 +143,27 @@ def revenue_reconciliation(t: Tables, as_of: dt.date) -> DataFrame:
     """Yesterday's till revenue against ledger revenue per store, graded."""
     d = as_of - dt.timedelta(days=1)
     return conform(revenue_reconciliation_range(t, d, d), RECONCILIATION_COLUMNS).orderBy("store")
+
+
+def restated_store_revenue(t: Tables, start: dt.date, end: dt.date) -> DataFrame:
+    """Each day's ledger revenue as first reported, at 08:00 on the next day, and as it stands now.
+
+    One pass over all ledger versions gives both: a version is current if no newer one
+    follows, and was current at a moment if it was posted before it and its successor wasn't.
+    """
+    recent = t.movements.filter(F.col("updated_at") >= F.lit(start).cast("timestamp_ntz"))
+    following = F.lead("updated_at").over(Window.partitionBy("line_id").orderBy("updated_at"))
+    versions = recent.dropDuplicates(["line_id", "updated_at"]).withColumn("following", following)
+    reported_at = F.col("day").cast("timestamp_ntz") + F.expr("INTERVAL '32' HOUR")
+    current = F.col("following").isNull()
+    reported = (F.col("updated_at") < reported_at) & (current | (F.col("following") >= reported_at))
+    lines = sales_and_returns(versions.filter(is_valid_version())).filter(
+        F.col("day").between(F.lit(start), F.lit(end)) & F.col("out_location").isin(*STORES))
+    net = F.col("sign") * (F.col("amount") - F.coalesce(F.col("discount"), F.lit(0)))
+    sums = lines.groupBy("day", F.col("out_location").alias("store")).agg(
+        F.sum(F.when(reported, net)).alias("reported_revenue"), F.sum(F.when(current, net)).alias("current_revenue"))
+    out = day_entity_spine(t.spark, start, end, STORES).join(sums, ["day", "store"], "left").fillna(0)
+    out = out.withColumn("change", F.col("current_revenue") - F.col("reported_revenue"))
+    out = out.withColumn("change_pct", money(safe_ratio("change", "reported_revenue", 100)))
+    return conform(out, "day date, store int, reported_revenue decimal(18,2), current_revenue decimal(18,2), "
+                        "change decimal(18,2), change_pct decimal(18,2)")

@@ -43,6 +43,13 @@ _DDL = {
 
 SOURCE_TABLES = tuple(_DDL)
 
+# Tables that only some extracts hold; reports that need them read them on demand.
+EXTRA_TABLES = ("receipt_lines",)
+_DDL["receipt_lines"] = (
+    "receipt_id bigint, line_no int, sku string, status string, quantity decimal(18,2), "
+    "amount decimal(18,2), vat decimal(18,2)"
+)
+
 
 def schema_of(table: str) -> StructType:
     """The declared StructType of a source table."""

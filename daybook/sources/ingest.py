@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from daybook.operators.ledger import LEDGER_COLUMNS, rejection_reason
-from daybook.sources.receipts import parse_receipts
+from daybook.sources.receipts import attach_receipts, parse_receipts
 
 RECEIPT_COLUMNS = ("receipt_id", "store", "day", "status", "doc_type", "receipt_no", "gross", "vat", "created_at")
 BAD_DAY = "bad_day"
@@ -79,3 +79,18 @@ def ingest_pos_receipts(spark: SparkSession, raw: DataFrame, out_dir: str) -> Da
     """Write typed receipts and their quarantine under `out_dir`; return the typed receipts."""
     res = _write(*split_receipts(raw), out_dir)
     return spark.read.parquet(res.curated)
+
+
+def ingest_receipt_lines(spark: SparkSession, lines: DataFrame, raw_receipts: DataFrame, out_dir: str) -> DataFrame:
+    """Write lines with their receipt's day and store; return them.
+
+    Lines without a receipt, or whose receipt has no readable day, go to the quarantine as
+    sent, with the reason. Lines sent twice are written once.
+    """
+    attached = attach_receipts(lines, raw_receipts)
+    accepted = attached.filter(F.col("day").isNotNull()).select(
+        "receipt_id", "line_no", "day", "store", "sku", "status", "quantity", "amount", "vat")
+    reason = F.when(F.col("has_receipt"), F.lit(BAD_DAY)).otherwise(F.lit("no_receipt"))
+    rejected = attached.filter(F.col("day").isNull()).withColumn("status", F.col("status_text")).select(
+        *lines.columns, reason.alias("reason"))
+    return spark.read.parquet(_write(accepted, rejected, out_dir).curated)

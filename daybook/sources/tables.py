@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from daybook.schemas import SOURCE_TABLES, ddl_of
+from daybook.schemas import EXTRA_TABLES, SOURCE_TABLES, ddl_of
 from daybook.sources.receipts import parse_receipts
 
 
@@ -55,7 +55,7 @@ class Tables:
         self._ledger: DataFrame | None = None
 
     def __getattr__(self, name: str) -> DataFrame:
-        if name in SOURCE_TABLES:
+        if name in SOURCE_TABLES + EXTRA_TABLES:
             if name not in self._cache:
                 self._cache[name] = read_table(self.spark, self.root, name)
             return self._cache[name]

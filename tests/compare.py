@@ -7,7 +7,7 @@ import decimal
 
 import duckdb
 
-from daybook.schemas import SOURCE_TABLES
+from daybook.schemas import EXTRA_TABLES, SOURCE_TABLES
 
 
 def _norm(v):
@@ -24,7 +24,7 @@ def _key(row):
 
 def duck(root: str) -> duckdb.DuckDBPyConnection:
     con = duckdb.connect()
-    for t in SOURCE_TABLES:
+    for t in SOURCE_TABLES + EXTRA_TABLES:
         con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{root}/{t}.parquet')")
     return con
 
