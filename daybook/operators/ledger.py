@@ -198,7 +198,7 @@ def ledger_quality_report(movements: DataFrame, products: DataFrame, locations:
         F.count_if("_null_day").alias("null_day"),
         F.count_if("_late_day").alias("day_after_posting"),
     )
-    # The aggregate feeds six counts; it is written once to a fresh folder under the
+    # The aggregate feeds three groups of counts; it is written once to a fresh folder under the
     # shared root and read back, so the extract is scanned once, not once per count.
     spark = movements.sparkSession
     path = new_run_dir(spark, "ledger_quality")
@@ -236,14 +236,8 @@ def ledger_quality_report(movements: DataFrame, products: DataFrame, locations:
         F.sum(F.when(unknown("in_location", "_in") | unknown("out_location", "_out"), F.col("n"))).alias(
             "unknown_location")
     )
-    counts = {
-        "exact_repeat": versions, "superseded": versions, "null_day": versions,
-        "day_after_posting": versions, "unknown_sku": skus, "unknown_location": locs,
-    }
-    out = None
-    for rule, frame in counts.items():
-        part = frame.select(
-            F.lit(rule).alias("rule"), F.coalesce(F.col(rule), F.lit(0)).cast("bigint").alias("row_count")
-        )
-        out = part if out is None else out.unionByName(part)
-    return out
+    def by_rule(counts: DataFrame) -> DataFrame:
+        return counts.unpivot([], counts.columns, "rule", "n").select(
+            "rule", F.coalesce("n", F.lit(0)).cast("bigint").alias("row_count"))
+
+    return by_rule(versions).unionByName(by_rule(skus)).unionByName(by_rule(locs))

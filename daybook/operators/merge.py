@@ -7,9 +7,9 @@ removed line back: the merge is "greatest updated_at wins" whatever the arrival
 and applying the same versions twice changes nothing. Readers see the valid rows only,
 which equal the current ledger of all versions applied so far.
 
-The table is partitioned into hash buckets of line_id. An upsert reads and rewrites only
-the buckets its versions touch: it merges them in a staging folder of its own, then
-replaces those bucket partitions with a dynamic partition overwrite.
+An upsert adds its versions as a new part and never touches the parts before it. Readers
+merge the parts. Once the later parts hold as many rows as the first, all are merged into
+one, so the table is rewritten only as often as it doubles, or after `MAX_PARTS` upserts.
 """
 
 from __future__ import annotations
@@ -21,11 +21,11 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from daybook.operators.ledger import LEDGER_COLUMNS, is_valid_version
-from daybook.session import path_exists, remove_own_folder
+from daybook.schemas import ddl_of
+from daybook.session import path_exists
 
-# Hash buckets of the current-state table; size them so one bucket stays well below an
-# executor's memory (for example a few hundred MB of Parquet per bucket).
-DEFAULT_BUCKETS = 64
+# Parts that readers merge at most.
+MAX_PARTS = 50
 
 
 def newest_per_line(versions: DataFrame) -> DataFrame:
@@ -35,70 +35,65 @@ def newest_per_line(versions: DataFrame) -> DataFrame:
 
 
 class CurrentStateTable:
-    """Newest version per ledger line, stored under `path`, bucketed by line_id."""
+    """Newest version per ledger line, stored under `path`; one writer at a time.
 
-    def __init__(self, spark: SparkSession, path: str, buckets: int = DEFAULT_BUCKETS):
+    The newest row of the `commits` table lists the parts in use. It is added only when a
+    part is complete, so a job that stops at any point leaves the table as it was before
+    the upsert. Parts no longer in use stay on disk, as readers may still be at work on
+    them; `parts` tells which ones are needed.
+    """
+
+    COMMIT_COLUMNS = "version bigint, parts array<struct<name: string, rows: bigint>>"
+
+    def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = path.rstrip("/")
-        self.buckets = buckets
 
-    @property
-    def state_path(self) -> str:
-        return f"{self.path}/state"
+    def _last_commit(self) -> tuple[int, list[tuple[str, int]]]:
+        commits = f"{self.path}/commits"
+        if not path_exists(self.spark, commits):
+            return 0, []
+        last = self.spark.read.schema(self.COMMIT_COLUMNS).parquet(commits).orderBy(F.desc("version")).first()
+        return (last["version"], [(p["name"], p["rows"]) for p in last["parts"]]) if last else (0, [])
 
-    def _bucket(self) -> F.Column:
-        return F.pmod(F.xxhash64("line_id"), F.lit(self.buckets)).cast("int")
+    def _commit(self, version: int, parts: list[tuple[str, int]]) -> None:
+        self.spark.createDataFrame([(version, parts)], self.COMMIT_COLUMNS).coalesce(1).write.mode("append").parquet(
+            f"{self.path}/commits")
 
-    def exists(self) -> bool:
-        return path_exists(self.spark, self.state_path)
+    def _write_part(self, rows: DataFrame) -> tuple[str, int]:
+        name = uuid.uuid4().hex
+        rows.write.parquet(f"{self.path}/parts/{name}")
+        return name, self._read_parts([name]).count()
 
-    def state(self) -> DataFrame:
-        return self.spark.read.parquet(self.state_path)
+    def _read_parts(self, names: list[str]) -> DataFrame:
+        return self.spark.read.schema(f"{ddl_of('movements')}, valid boolean").parquet(
+            *[f"{self.path}/parts/{name}" for name in names])
+
+    def parts(self) -> list[str]:
+        """Names of the parts in use, oldest first."""
+        return [name for name, _ in self._last_commit()[1]]
 
     def upsert(self, versions: DataFrame) -> None:
         """Merge ledger versions (LEDGER_COLUMNS) into the table; idempotent."""
-        incoming = newest_per_line(
-            versions.select(*LEDGER_COLUMNS)
-            .withColumn("valid", F.coalesce(is_valid_version(), F.lit(False)))
-            .withColumn("bucket", self._bucket())
-        )
-        staging = f"{self.path}/_staging/{uuid.uuid4().hex}"
-        incoming.write.mode("overwrite").parquet(f"{staging}/incoming")
-        incoming = self.spark.read.parquet(f"{staging}/incoming")
-        # The bucket list is bounded by the bucket count, not by the data.
-        touched = [r["bucket"] for r in incoming.select("bucket").distinct().collect()]
-        if not touched:
-            remove_own_folder(self.spark, staging)
+        version, parts = self._last_commit()
+        valid = F.coalesce(is_valid_version(), F.lit(False))
+        added = self._write_part(newest_per_line(versions.select(*LEDGER_COLUMNS, valid.alias("valid"))))
+        if not added[1]:
             return
-        merged = incoming
-        if self.exists():
-            old = self.state().filter(F.col("bucket").isin(touched)).select(*incoming.columns)
-            merged = newest_per_line(old.unionByName(incoming))
-        # One task and one file per touched bucket.
-        merged.repartition(len(touched), "bucket").write.mode("overwrite").partitionBy("bucket").parquet(
-            f"{staging}/merged")
-        (
-            self.spark.read.parquet(f"{staging}/merged")
-            .select(*incoming.columns)
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("bucket")
-            .parquet(self.state_path)
-        )
-        remove_own_folder(self.spark, staging)
+        parts.append(added)
+        if len(parts) > MAX_PARTS or (len(parts) > 1 and sum(rows for _, rows in parts[1:]) >= parts[0][1]):
+            parts = [self._write_part(newest_per_line(self._read_parts([name for name, _ in parts])))]
+        self._commit(version + 1, parts)
 
     def read(self) -> DataFrame:
         """Valid current rows: one per line whose newest version is valid."""
-        if not self.exists():
-            return self.spark.createDataFrame([], ", ".join(
-                f"{f.name} {f.dataType.simpleString()}" for f in _ledger_schema(self.spark).fields))
-        return self.state().filter(F.col("valid")).select(*LEDGER_COLUMNS)
-
-
-def _ledger_schema(spark: SparkSession):
-    from daybook.schemas import schema_of
-
-    return schema_of("movements")
+        names = self.parts()
+        if not names:
+            return self.spark.createDataFrame([], ddl_of("movements")).select(*LEDGER_COLUMNS)
+        stored = self._read_parts(names)
+        # Each part holds a line once, so a single one needs no merge.
+        newest = stored if len(names) == 1 else newest_per_line(stored)
+        return newest.filter(F.col("valid")).select(*LEDGER_COLUMNS)
 
 
 class MergeProgress:
@@ -121,7 +116,7 @@ class MergeProgress:
 
 
 def incremental_merge(spark: SparkSession, movements: DataFrame, target_dir: str, batch_days: int = 90,
-                      max_batches: int | None = None, buckets: int = DEFAULT_BUCKETS) -> CurrentStateTable:
+                      max_batches: int | None = None) -> CurrentStateTable:
     """Apply ledger versions to the current-state table in batches of increasing updated_at.
 
     Batches are windows of `batch_days` of posting time starting at the earliest
@@ -130,7 +125,7 @@ def incremental_merge(spark: SparkSession, movements: DataFrame, target_dir: str
     a batch repeats that batch, which the idempotent upsert absorbs. `max_batches`
     stops early, as a scheduler's time budget would.
     """
-    table = CurrentStateTable(spark, f"{target_dir.rstrip('/')}/table", buckets)
+    table = CurrentStateTable(spark, f"{target_dir.rstrip('/')}/table")
     progress = MergeProgress(spark, f"{target_dir.rstrip('/')}/progress")
     lo, hi = movements.agg(F.min("updated_at"), F.max("updated_at")).first()
     if lo is None:

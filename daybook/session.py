@@ -79,9 +79,3 @@ def path_exists(spark: SparkSession, path: str) -> bool:
 def is_file(spark: SparkSession, path: str) -> bool:
     fs, p = _hadoop_path(spark, path)
     return fs.exists(p) and fs.getFileStatus(p).isFile()
-
-
-def remove_own_folder(spark: SparkSession, path: str) -> None:
-    """Delete a folder the caller created itself earlier in the same call."""
-    fs, p = _hadoop_path(spark, path)
-    fs.delete(p, True)

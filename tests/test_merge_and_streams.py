@@ -3,6 +3,7 @@
 import datetime as dt
 import decimal
 
+import pytest
 from pyspark.sql import functions as F
 
 from daybook.operators.ledger import current_ledger
@@ -41,7 +42,7 @@ VERSIONS = [
 
 
 def test_upserts_in_any_order_equal_current_ledger(spark, tmp_path):
-    table = CurrentStateTable(spark, str(tmp_path / "t"), buckets=4)
+    table = CurrentStateTable(spark, str(tmp_path / "t"))
     newest_first = sorted(VERSIONS, key=lambda r: r[-1], reverse=True)
     for i in range(0, len(newest_first), 2):
         table.upsert(ledger_rows(spark, newest_first[i:i + 2]))
@@ -51,16 +52,49 @@ def test_upserts_in_any_order_equal_current_ledger(spark, tmp_path):
     assert {r["line_id"] for r in table.read().collect()} == {1, 2, 5}
 
 
+def test_small_upsert_leaves_earlier_parts_alone(spark, tmp_path):
+    table = CurrentStateTable(spark, str(tmp_path / "t"))
+    table.upsert(ledger_rows(spark, VERSIONS))
+    first = table.parts()
+    table.upsert(ledger_rows(spark, [version(5, 2, 90, "7.00")]))
+    assert table.parts()[:-1] == first and len(table.parts()) == 2
+    table.upsert(ledger_rows(spark, []))
+    assert len(table.parts()) == 2
+    expected = current_ledger(ledger_rows(spark, [*VERSIONS, version(5, 2, 90, "7.00")]))
+    assert as_set(table.read()) == as_set(expected)
+    table.upsert(ledger_rows(spark, [version(n, 0, 0, "1.00") for n in range(10, 15)]))
+    assert len(table.parts()) == 1
+    assert table.read().count() == expected.count() + 5
+
+
+def test_stopped_upsert_loses_nothing(spark, tmp_path, monkeypatch):
+    table = CurrentStateTable(spark, str(tmp_path / "t"))
+    assert table.read().count() == 0
+    table.upsert(ledger_rows(spark, VERSIONS[:4]))
+    before = as_set(table.read())
+
+    def stop(*_):
+        raise RuntimeError("stopped")
+
+    with monkeypatch.context() as m:
+        m.setattr(table, "_commit", stop)
+        with pytest.raises(RuntimeError):
+            table.upsert(ledger_rows(spark, VERSIONS[4:]))
+    assert as_set(table.read()) == before
+    table.upsert(ledger_rows(spark, VERSIONS[4:]))
+    assert as_set(table.read()) == as_set(current_ledger(ledger_rows(spark, VERSIONS)))
+
+
 def test_incremental_merge_stops_and_resumes(spark, tmp_path):
     movements = ledger_rows(spark, VERSIONS)
     target = str(tmp_path / "m")
-    incremental_merge(spark, movements, target, batch_days=1, max_batches=1, buckets=4)
-    partial = incremental_merge(spark, movements, target, batch_days=1, max_batches=1, buckets=4)
+    incremental_merge(spark, movements, target, batch_days=1, max_batches=1)
+    partial = incremental_merge(spark, movements, target, batch_days=1, max_batches=1)
     # Two of three daily batches applied: line 3 is not yet removed and line 5 not yet seen.
     assert {r["line_id"] for r in partial.read().collect()} == {1, 2, 3}
-    done = incremental_merge(spark, movements, target, batch_days=1, buckets=4)
+    done = incremental_merge(spark, movements, target, batch_days=1)
     assert as_set(done.read()) == as_set(current_ledger(movements))
-    again = incremental_merge(spark, movements, target, batch_days=1, buckets=4)
+    again = incremental_merge(spark, movements, target, batch_days=1)
     assert as_set(again.read()) == as_set(current_ledger(movements))
 
 
