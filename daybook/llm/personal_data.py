@@ -11,8 +11,10 @@ always stay; the classifier decides on the others.
 from __future__ import annotations
 
 import re
+from bisect import bisect_left
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
@@ -35,6 +37,7 @@ _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 _LOCAL = frozenset("abcdefghijklmnopqrstuvwxyzABCDEFGHIJKLMNOPQRSTUVWXYZ0123456789._%+-")
 # Candidates beyond the strict patterns.
 _SPELLED_EMAIL = re.compile(r"[A-Za-z0-9._%+-]{1,64} ?[(\[]at[)\]] ?[A-Za-z0-9-]{1,63}(?: ?(?:\.|[(\[]dot[)\]]) ?[A-Za-z0-9-]{1,63}){1,8}")
+_DIGIT_GROUP = re.compile(r"[0-9]+")
 _NATIONAL_PHONE = re.compile(r"(?<![0-9+(.-])(?:\([0-9]{3}\) ?|[0-9]{3}[ .-])[0-9]{3}[ .-][0-9]{4}(?![0-9])")
 
 # Endings of common mail domains.
@@ -54,6 +57,10 @@ def _luhn(digits: str) -> bool:
     return (doubled + sum(int(d) for d in digits[-1::-2])) % 10 == 0
 
 
+def _is_card(digits: str) -> bool:
+    return 13 <= len(digits) <= 19 and _luhn(digits)
+
+
 def _digits(text: str) -> str:
     return "".join(c for c in text if "0" <= c <= "9")
 
@@ -84,7 +91,7 @@ def base_spans(text: str) -> list[tuple[str, int, int]]:
             if all(len(p.lstrip("0")) <= 3 and int(p.lstrip("0") or 0) <= 255 for p in m[0].split(".")):
                 found["ip"].append(m.span())
         for m in _CARD.finditer(text, a, b):
-            if 13 <= len(d := _digits(m[0])) <= 19 and _luhn(d):
+            if _is_card(_digits(m[0])):
                 found["card"].append(m.span())
         for m in _PHONE.finditer(text, a, b):
             if 9 <= len(_digits(m[0])) <= 15:
@@ -92,6 +99,29 @@ def base_spans(text: str) -> list[tuple[str, int, int]]:
     return [(kind, *span) for kind in KINDS for span in found[kind]]
 
 
+def _cards_among_digits(text: str) -> Iterator[tuple[int, int]]:
+    """Card numbers made of whole digit groups in runs that are no card number as a whole.
+
+    Such a run may hold several cards, or a card and its expiry date or security code. All
+    readings with a valid checksum are given, so they may overlap.
+    """
+    for run in _NUMERIC_RUN.finditer(text):
+        if run.end() - run.start() < 14:
+            continue
+        for m in _CARD.finditer(text, *run.span()):
+            if len(m[0]) < 14 or _is_card(_digits(m[0])):
+                continue
+            groups = [g.span() for g in _DIGIT_GROUP.finditer(text, *m.span())]
+            for i, (start, _) in enumerate(groups):
+                digits = ""
+                for a, b in groups[i:i + 19]:
+                    if len(digits) + b - a > 19:
+                        break
+                    digits += text[a:b]
+                    if _is_card(digits):
+                        yield start, b
+
+
 def _votes(text: str, kind: str, start: int, end: int, strict: bool) -> tuple[int, ...]:
     """A vote of each labeler: 1 for personal data, -1 against it, 0 for none."""
     span, before = text[start:end], text[max(0, start - 40):start]
@@ -112,12 +142,13 @@ def _votes(text: str, kind: str, start: int, end: int, strict: bool) -> tuple[in
 def candidates(text: str) -> list[dict]:
     """All candidate spans with their votes; those beyond the strict patterns overlap none of them."""
     out = [(k, a, b, True) for k, a, b in base_spans(text)]
-    taken = [(a, b) for _, a, b, _ in out]
-    looser = [("phone", _NATIONAL_PHONE)] + ([("email", _SPELLED_EMAIL)] if "at)" in text or "at]" in text else [])
-    for kind, pattern in looser:
-        for m in pattern.finditer(text):
-            if not any(a < m.end() and m.start() < b for a, b in taken):
-                out.append((kind, *m.span(), False))
+    taken = sorted((a, b) for _, a, b, _ in out)
+    starts, reach = [a for a, _ in taken], [0, *accumulate((b for _, b in taken), max)]
+    looser = [("card", span) for span in _cards_among_digits(text)]
+    looser += [("phone", m.span()) for m in _NATIONAL_PHONE.finditer(text)]
+    if "at)" in text or "at]" in text:
+        looser += [("email", m.span()) for m in _SPELLED_EMAIL.finditer(text)]
+    out += [(kind, a, b, False) for kind, (a, b) in looser if reach[bisect_left(starts, b)] <= a]
     out.sort(key=lambda x: (KINDS.index(x[0]), x[1]))
     return [{"kind": k, "start": a, "end": b, "base": strict, "votes": _votes(text, k, a, b, strict)}
             for k, a, b, strict in out]
@@ -206,14 +237,15 @@ def find_personal_data(df: DataFrame, text: str = "text", into: str = "spans") -
 
 
 def redact(text: Column, spans: Column) -> Column:
-    """The text with every span replaced by its kind in brackets; of overlapping ones, the first counts."""
+    """The text with every span replaced by its kind in brackets; overlapping ones become one, of the first's kind."""
     ordered = F.array_sort(F.transform(spans, lambda s: F.struct(s["start"], s["end"], s["kind"])))
     start = F.struct(F.lit(0).cast("bigint").alias("end"), F.lit("").alias("text"))
 
     def put(done: Column, s: Column) -> Column:
         gap = F.substring(text, done["end"].cast("int") + 1, (s["start"] - done["end"]).cast("int"))
         new = F.struct(s["end"].alias("end"), F.concat(done["text"], gap, F.lit("["), F.upper(s["kind"]), F.lit("]")).alias("text"))
-        return F.when(s["start"] >= done["end"], new).otherwise(done)
+        return F.when(s["start"] >= done["end"], new).otherwise(
+            F.struct(F.greatest(done["end"], s["end"]).alias("end"), done["text"].alias("text")))
 
     return F.when(F.size(spans) == 0, text).otherwise(F.aggregate(
         ordered, start, put, lambda done: F.concat(done["text"], F.substring(text, done["end"].cast("int") + 1, 2**31 - 1))))

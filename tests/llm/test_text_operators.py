@@ -139,6 +139,24 @@ def test_personal_data_spans_and_redaction(spark):
     assert rows[2].spans == [] and rows[3].spans == []
 
 
+def test_cards_next_to_other_digits_are_found(spark):
+    # Made-up card numbers, dates and codes.
+    card, other = "4111 1111 1111 1111", "5500005555555559"
+    texts = [f"paid by {card}", f"two: {other} {other}.", f"Visa {card} 12 27 123", f"call 212-555-0100 {other} now"]
+    df = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")
+    found = personal_data.find_personal_data(df).withColumn("safe", personal_data.redact(F.col("text"), F.col("spans")))
+    rows = [r for r in found.orderBy("doc_id").collect()]
+    cards = [[r.text[s.start:s.end] for s in r.spans if s.kind == "card"] for r in rows]
+    assert cards[0] == [card] and cards[1] == [other, other] and card in cards[2] and other in cards[3]
+    assert [s.base for r in rows for s in r.spans if s.kind == "card"][:3] == [True, False, False]
+    assert rows[1].safe == "two: [CARD] [CARD]." and not any("1111" in r.safe or "5555" in r.safe for r in rows)
+
+
+def test_redaction_covers_overlapping_spans_whole(spark):
+    spans = "array(named_struct('kind', 'card', 'start', 2L, 'end', 6L), named_struct('kind', 'phone', 'start', 4L, 'end', 8L))"
+    assert spark.range(1).select(personal_data.redact(F.lit("a 123456 b"), F.expr(spans))).first()[0] == "a [CARD] b"
+
+
 def test_every_block_with_enough_template_words_is_found(spark, odd):
     rng = np.random.default_rng(5)
     templates = {"alpha beta gamma delta epsilon zeta eta theta iota kappa": "greek", "red green blue": "colour"}
