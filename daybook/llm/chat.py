@@ -97,20 +97,22 @@ def fingerprint(record: Column) -> Column:
 
 
 def canonical_turns(records: DataFrame, record: str = "record") -> DataFrame:
-    """One row for each turn of each record: the input's other columns, `turn`, `role`, `text`.
+    """One row for each turn of each record: the input's other columns, `known_layout`, `turn`, `role`, `text`.
 
     `record` is a VARIANT column; make it of JSON text with `parse_json`, or of typed columns
-    with `to_variant_object`. A record whose layout is unknown, is null or has no turns gives
-    one row with a null `turn`, so that nothing is lost unseen.
+    with `to_variant_object`. A record whose layout is unknown or that is null gives one row
+    without a turn and with a false `known_layout`, so that nothing is lost unseen. A turn of
+    a known layout may lack its number.
     """
     mark, value = F.col("__layout"), F.col(f"`{record}`")
     turns = F.lit(None).cast(_TURNS)
     for example, mapping in LAYOUTS:
         turns = F.when(mark == layout_of(example), mapping.turns(value).cast(_TURNS)).otherwise(turns)
-    kept = [F.col(f"`{c}`") for c in records.columns if c not in (record, "turn", "role", "text")]
+    known = mark.isin([layout_of(example) for example, _ in LAYOUTS])
+    kept = [F.col(f"`{c}`") for c in records.columns if c not in (record, "known_layout", "turn", "role", "text")]
     names = F.create_map(*[F.lit(x) for pair in ROLE_NAMES.items() for x in pair])
     return (records.withColumn("__layout", fingerprint(value))
-            .select(*kept, F.inline_outer(turns))
+            .select(*kept, F.coalesce(known, F.lit(False)).alias("known_layout"), F.inline_outer(turns))
             .withColumn("role", F.coalesce(names[F.col("role")], "role")))
 
 
@@ -128,18 +130,20 @@ def format_conversations(turns: DataFrame, key: str = "conv_id", trained_role: s
 
     A turn becomes `<|role|>`, a line break, its text, `<|end|>` and a line break. Spans are
     zero-based code points, end exclusive, of the texts of the trained role. Turns are in the
-    order of `turn`; those that share a number are in the order of role, then text. A null
-    text or role is empty; rows without a `turn` add nothing. Rows without a key make up one
-    conversation.
+    order of `turn`, and those without a number follow the numbered ones; turns that share a
+    number, or have none, are in the order of role (an empty one last), then text. A null text
+    or role is empty; rows without number, role and text add nothing. Rows without a key
+    make up one conversation.
     """
     body = escape(F.coalesce("text", F.lit("")))
     role = escape(F.coalesce("role", F.lit("")))
-    order = "PARTITION BY __key ORDER BY __turn, __head, __body ROWS UNBOUNDED PRECEDING"
+    order = "PARTITION BY __key ORDER BY __turn NULLS LAST, __head, __body ROWS UNBOUNDED PRECEDING"
     parts = turns.select(
         F.col(f"`{key}`").alias("__key"), F.col("turn").alias("__turn"),
         F.concat(F.lit("<|"), role, F.lit("|>\n")).alias("__head"), body.alias("__body"),
         (F.col("role") == trained_role).alias("__trained"),
-    ).withColumn("__tail", F.when(F.col("__turn").isNotNull(), F.lit("<|end|>\n")))
+        F.coalesce(F.col("turn").cast("string"), "role", "text").isNotNull().alias("__filled"),
+    ).withColumn("__tail", F.when(F.col("__filled"), F.lit("<|end|>\n")))
     placed = parts.withColumn(
         "__text", F.when(F.col("__tail").isNotNull(), F.concat("__head", "__body", "__tail")).otherwise(""),
     ).withColumn("__after", F.expr(f"sum(length(__text)) OVER ({order})"))

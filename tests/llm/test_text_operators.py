@@ -127,6 +127,24 @@ def test_layouts_give_the_same_turns_and_text_survives(spark):
     assert got == {0: expected, 1: expected, 2: expected, 3: expected, 8: ([], ""), 9: ([], "")}
 
 
+def test_turns_without_a_number_follow_the_numbered_ones(spark):
+    # Made-up chat turns.
+    rows = [(1, None, "user", "late"), (1, 1, "assistant", "b"), (1, None, "assistant", "c"), (1, 0, "user", "a"),
+            (1, None, None, "no role"), (1, None, None, None), (2, None, "assistant", "alone")]
+    df = spark.createDataFrame(rows, "conv_id bigint, turn int, role string, text string")
+    record = F.to_variant_object(F.struct("turn", "role", "text")).alias("record")
+    turns = chat.canonical_turns(df.select("conv_id", record))
+    assert turns.where("known_layout").count() == len(rows)
+    done = chat.format_conversations(turns).select(
+        "conv_id", chat.read_turns(F.col("formatted")).alias("turns"),
+        chat.read_loss_text(F.col("formatted"), F.col("loss_spans")).alias("loss"))
+    assert {r.conv_id: ([tuple(t) for t in r.turns], r.loss) for r in done.collect()} == {
+        1: ([("user", "a"), ("assistant", "b"), ("assistant", "c"), ("user", "late"), ("", "no role")], "bc"),
+        2: ([("assistant", "alone")], "alone")}
+    unknown = spark.createDataFrame([(1, '{"other": 1}'), (2, None)], "conv_id bigint, json string")
+    assert chat.canonical_turns(unknown.select("conv_id", F.parse_json("json").alias("record"))).where("NOT known_layout").count() == 2
+
+
 def test_personal_data_spans_and_redaction(spark):
     # Made-up personal data.
     text = "Mail a.b@example.com or call +1 (212) 555-0100, card 4111 1111 1111 1111, host 10.0.0.256 and 10.0.0.25."
