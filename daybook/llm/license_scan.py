@@ -1,7 +1,8 @@
 """License notices by an exact set-similarity join of text blocks with notice templates.
 
-A block is a line. It matches a template if it holds a given share of the template's
-different words. Template words are ordered by how many documents of the corpus have them,
+A block is a line, or a run of words about as long as the template, so that notices wrapped
+over several lines are found too. It matches a template if it holds a given share of the
+template's different words. Template words are ordered by how many documents of the corpus have them,
 rarest first. A matching block must then hold one of the template's first few words, so only
 blocks with such a rare word are candidates. Blocks with too few words are left out, and so
 are those whose first common word stands too late in the template's order. The remaining
@@ -44,6 +45,8 @@ TEMPLATES = {
     "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.": "mpl-2",
 }
 CONTAINMENT = 0.9
+# Words in a block that may span lines, for each word of the template: leaves room for comment marks.
+BLOCK_LENGTH = 1.25
 
 
 def _word_hashes(text: str) -> np.ndarray:
@@ -86,6 +89,11 @@ def document_frequencies(df: DataFrame, words: np.ndarray, text: str = "text") -
     return out
 
 
+def block_words(template: str) -> int:
+    """How many consecutive words make up a block that may span lines."""
+    return int(np.ceil(BLOCK_LENGTH * len(_word_hashes(template))))
+
+
 class _Scanner:
     def __init__(self, templates: dict[str, str], phrases: dict[str, str], share: float,
                  words: np.ndarray, frequency: np.ndarray):
@@ -98,7 +106,7 @@ class _Scanner:
             least = int(np.ceil(share * len(ordered) - 1e-9))
             for word in ordered[:len(ordered) - least + 1]:
                 index.setdefault(word, []).append(len(self.templates))
-            self.templates.append((ordered, least, label))
+            self.templates.append((ordered, least, label, block_words(text)))
         self.index = index
         self.rare = np.array(sorted(index), np.uint64)
         self.table = _table(self.rare) if index else None
@@ -131,24 +139,38 @@ class _Scanner:
         breaks = np.union1d(np.flatnonzero(b.data == 10), b.offsets)
         line = np.searchsorted(breaks, w.start[at], "right")
         ends = np.append(breaks, len(b.data))
+        docs = np.searchsorted(w.bounds, at, "right") - 1
         seen: set[tuple[int, int]] = set()
-        for place, of, rare in zip(at.tolist(), line.tolist(), self.rare[which].tolist()):
+        for place, d, of, rare in zip(at.tolist(), docs.tolist(), line.tolist(), self.rare[which].tolist()):
             for t in self.index[rare]:
-                if (of, t) in seen:
-                    continue
-                seen.add((of, t))
-                ordered, least, label = self.templates[t]
-                first, last = np.searchsorted(w.start, (ends[of - 1], ends[of]))
-                if last - first < least:
-                    continue
-                block = set(w.hash[first:last].tolist())
-                start = next(k for k, word in enumerate(ordered) if word in block)
-                if len(ordered) - start < least:
+                label, length = self.templates[t][2:]
+                if (of, t) not in seen:
+                    seen.add((of, t))
+                    first, last = np.searchsorted(w.start, (ends[of - 1], ends[of]))
+                    self._match(t, w.hash[first:last], found[d])
+                if found[d].get(label) == 1:
                     continue
-                common = sum(word in block for word in ordered)
-                if common >= least:
-                    d = int(np.searchsorted(w.bounds, place, "right")) - 1
-                    found[d][label] = max(found[d].get(label, 0.0), common / len(ordered))
+                first, last = max(int(w.bounds[d]), place - length + 1), min(int(w.bounds[d + 1]), place + length)
+                if self._common(t, w.hash[first:last]):
+                    for k in range(first, place + 1):
+                        self._match(t, w.hash[k:min(k + length, last)], found[d])
+
+    def _common(self, t: int, words: np.ndarray) -> int:
+        """How many of a template's words a block has; 0 if they are too few."""
+        ordered, least = self.templates[t][:2]
+        if len(words) < least:
+            return 0
+        block = set(words.tolist())
+        start = next((k for k, word in enumerate(ordered) if word in block), len(ordered))
+        if len(ordered) - start < least:
+            return 0
+        common = sum(word in block for word in ordered)
+        return common if common >= least else 0
+
+    def _match(self, t: int, words: np.ndarray, found: dict[str, float]) -> None:
+        if common := self._common(t, words):
+            ordered, _, label, _ = self.templates[t]
+            found[label] = max(found.get(label, 0.0), common / len(ordered))
 
 
 def scan_licenses(df: DataFrame, text: str = "text", templates: dict[str, str] = TEMPLATES,
@@ -156,8 +178,9 @@ def scan_licenses(df: DataFrame, text: str = "text", templates: dict[str, str] =
     """Add `n_words`, `phrase_places` (label and first word) and `notices` (label and best containment).
 
     Words are runs of ASCII letters and digits and of any characters beyond ASCII, with A-Z
-    lower-cased. A null or empty text has no words, places or notices. Every line that holds at
-    least the share `containment` of a template's different words is found.
+    lower-cased. A null or empty text has no words, places or notices. Every line, and every
+    run of `block_words` words, that holds at least the share `containment` of a template's
+    different words is found.
     """
     words = np.unique(np.concatenate([np.zeros(0, np.uint64), *map(_word_hashes, templates)]))
     frequency = document_frequencies(df, words, text) if len(words) else words

@@ -183,12 +183,26 @@ def test_every_block_with_enough_template_words_is_found(spark, odd):
     df = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "doc_id bigint, text string")
     for r in license_scan.scan_licenses(df, templates=templates, phrases={"red green": "c"}, containment=0.7).collect():
         best = {}
-        for line in r.text.split("\n"):
-            for t, label in templates.items():
-                share = len(set(t.split()) & set(line.split())) / len(t.split())
+        words = r.text.split()
+        for t, label in templates.items():
+            size = license_scan.block_words(t)
+            runs = [words[i:i + size] for i in range(len(words))]
+            for block in [*map(str.split, r.text.split("\n")), *runs]:
+                share = len(set(t.split()) & set(block)) / len(t.split())
                 if share >= 0.7 - 1e-9:
                     best[label] = max(best.get(label, 0), share)
         assert {n.label: n.containment for n in r.notices} == pytest.approx(best)
-        words = r.text.split()
         assert [p.word for p in r.phrase_places] == [i for i in range(len(words)) if words[i:i + 2] == ["red", "green"]]
     assert license_scan.scan_licenses(odd).count() == len(ODD_TEXTS) + 2
+
+
+def test_wrapped_notices_are_found(spark):
+    texts = ["# This program is free software: you can redistribute it and/or modify\n# it under the terms of the GNU General\n"
+             "# Public License as published by the Free Software Foundation.",
+             "Some words before. Permission is hereby granted, free of charge,\nto any person obtaining a copy of this software\n"
+             "and associated documentation files (the \"Software\"), to deal",
+             "This program is free software.\n" + "Some other words stand here. " * 9 + "\nYou can redistribute it and/or modify it"
+             "\nunder the terms of the GNU General Public License"]
+    df = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")
+    found = {r.doc_id: [n.label for n in r.notices] for r in license_scan.scan_licenses(df).collect()}
+    assert found == {0: ["gpl"], 1: ["mit"], 2: []}
