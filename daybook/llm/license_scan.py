@@ -2,12 +2,12 @@
 
 A block is a line, or a run of words about as long as the template, so that notices wrapped
 over several lines are found too. It matches a template if it holds a given share of the
-template's different words. Template words are ordered by how many documents of the corpus have them,
-rarest first. A matching block must then hold one of the template's first few words, so only
-blocks with such a rare word are candidates. Blocks with too few words are left out, and so
-are those whose first common word stands too late in the template's order. The remaining
-ones are compared exactly. Besides, fixed phrases are found wherever their words stand next
-to each other.
+template's different words, among them those that tell its license from others. Template
+words are ordered by how many documents of the corpus have them, rarest first. A matching
+block must then hold one of the template's first few words, so only blocks with such a rare
+word are candidates. Blocks with too few words are left out, and so are those whose first
+common word stands too late in the template's order. The remaining ones are compared
+exactly. Besides, fixed phrases are found wherever their words stand next to each other.
 """
 
 from __future__ import annotations
@@ -32,6 +32,7 @@ PHRASES = {
 # Opening or notice sentences of common licenses, and the label of each.
 TEMPLATES = {
     "This work is licensed under the GNU General Public License, version 3.": "gpl-3",
+    "This work is licensed under the GNU General Public License.": "gpl",
     "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General Public License": "gpl",
     "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files": "mit",
     "Released under the MIT License.": "mit",
@@ -44,6 +45,17 @@ TEMPLATES = {
     "This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 International License.": "cc-by-nc",
     "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.": "mpl-2",
 }
+# Words that tell a license from others. A block needs those that stand in the template.
+TELLING_WORDS = {
+    "gpl": "gnu",
+    "gpl-3": "gnu 3",
+    "mit": "mit",
+    "apache-2": "apache 2",
+    "mpl-2": "mozilla 2",
+    "cc-by": "attribution",
+    "cc-by-sa": "sharealike",
+    "cc-by-nc": "noncommercial nc",
+}
 CONTAINMENT = 0.9
 # Words in a block that may span lines, for each word of the template: leaves room for comment marks.
 BLOCK_LENGTH = 1.25
@@ -95,18 +107,25 @@ def block_words(template: str) -> int:
 
 
 class _Scanner:
-    def __init__(self, templates: dict[str, str], phrases: dict[str, str], share: float,
+    def __init__(self, templates: dict[str, str], phrases: dict[str, str], telling: dict[str, str], share: float,
                  words: np.ndarray, frequency: np.ndarray):
         rank = dict(zip(words.tolist(), zip(frequency.tolist(), words.tolist())))
         self.phrases = [(_word_hashes(p), label) for p, label in phrases.items()]
         self.templates = []
+        contents = [(set(_word_hashes(text).tolist()), label) for text, label in templates.items()]
         index: dict[int, list[int]] = {}
         for text, label in templates.items():
             ordered = sorted(set(_word_hashes(text).tolist()), key=rank.__getitem__)
             least = int(np.ceil(share * len(ordered) - 1e-9))
             for word in ordered[:len(ordered) - least + 1]:
                 index.setdefault(word, []).append(len(self.templates))
-            self.templates.append((ordered, least, label, block_words(text)))
+            own = set(ordered)
+            needed = own & set(_word_hashes(telling.get(label, "")).tolist())
+            # A notice of a longer template holds this one whole, and counts for the longer one only.
+            # Its further words, and how far from a block they may stand.
+            longer = [(other - own, int(np.ceil(BLOCK_LENGTH * (len(other) - least))))
+                      for other, name in contents if name != label and own < other]
+            self.templates.append((ordered, least, label, block_words(text), needed, longer))
         self.index = index
         self.rare = np.array(sorted(index), np.uint64)
         self.table = _table(self.rare) if index else None
@@ -143,48 +162,56 @@ class _Scanner:
         seen: set[tuple[int, int]] = set()
         for place, d, of, rare in zip(at.tolist(), docs.tolist(), line.tolist(), self.rare[which].tolist()):
             for t in self.index[rare]:
-                label, length = self.templates[t][2:]
+                label, length = self.templates[t][2:4]
                 if (of, t) not in seen:
                     seen.add((of, t))
                     first, last = np.searchsorted(w.start, (ends[of - 1], ends[of]))
-                    self._match(t, w.hash[first:last], found[d])
+                    self._match(t, w, d, int(first), int(last), found[d])
                 if found[d].get(label) == 1:
                     continue
                 first, last = max(int(w.bounds[d]), place - length + 1), min(int(w.bounds[d + 1]), place + length)
-                if self._common(t, w.hash[first:last]):
+                if self._common(t, set(w.hash[first:last].tolist())):
                     for k in range(first, place + 1):
-                        self._match(t, w.hash[k:min(k + length, last)], found[d])
+                        self._match(t, w, d, k, min(k + length, last), found[d])
 
-    def _common(self, t: int, words: np.ndarray) -> int:
+    def _common(self, t: int, block: set[int]) -> int:
         """How many of a template's words a block has; 0 if they are too few."""
         ordered, least = self.templates[t][:2]
-        if len(words) < least:
+        if len(block) < least:
             return 0
-        block = set(words.tolist())
         start = next((k for k, word in enumerate(ordered) if word in block), len(ordered))
         if len(ordered) - start < least:
             return 0
         common = sum(word in block for word in ordered)
         return common if common >= least else 0
 
-    def _match(self, t: int, words: np.ndarray, found: dict[str, float]) -> None:
-        if common := self._common(t, words):
-            ordered, _, label, _ = self.templates[t]
-            found[label] = max(found.get(label, 0.0), common / len(ordered))
+    def _match(self, t: int, w: wb.Words, d: int, first: int, last: int, found: dict[str, float]) -> None:
+        """Compare a template with the words from `first` to before `last`, which stand in text `d`."""
+        ordered, _, label, _, needed, longer = self.templates[t]
+        block = set(w.hash[first:last].tolist())
+        common = self._common(t, block)
+        if not common or not needed <= block:
+            return
+        for rest, near in longer:
+            if rest <= set(w.hash[max(w.bounds[d], first - near):min(w.bounds[d + 1], last + near)].tolist()):
+                return
+        found[label] = max(found.get(label, 0.0), common / len(ordered))
 
 
 def scan_licenses(df: DataFrame, text: str = "text", templates: dict[str, str] = TEMPLATES,
-                  phrases: dict[str, str] = PHRASES, containment: float = CONTAINMENT) -> DataFrame:
+                  phrases: dict[str, str] = PHRASES, containment: float = CONTAINMENT,
+                  telling: dict[str, str] = TELLING_WORDS) -> DataFrame:
     """Add `n_words`, `phrase_places` (label and first word) and `notices` (label and best containment).
 
     Words are runs of ASCII letters and digits and of any characters beyond ASCII, with A-Z
     lower-cased. A null or empty text has no words, places or notices. Every line, and every
     run of `block_words` words, that holds at least the share `containment` of a template's
-    different words is found.
+    different words is found, if it has the template's `telling` words and isn't a notice of a
+    longer template that has all words of this one.
     """
     words = np.unique(np.concatenate([np.zeros(0, np.uint64), *map(_word_hashes, templates)]))
     frequency = document_frequencies(df, words, text) if len(words) else words
     pair = lambda name, kind: StructType([StructField("label", StringType()), StructField(name, kind)])
     fields = StructType([StructField("n_words", LongType()), StructField("phrase_places", ArrayType(pair("word", LongType()))),
                          StructField("notices", ArrayType(pair("containment", DoubleType())))])
-    return add_from_text(df, text, fields, lambda: _Scanner(templates, phrases, containment, words, frequency))
+    return add_from_text(df, text, fields, lambda: _Scanner(templates, phrases, telling, containment, words, frequency))

@@ -206,3 +206,16 @@ def test_wrapped_notices_are_found(spark):
     df = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")
     found = {r.doc_id: [n.label for n in r.notices] for r in license_scan.scan_licenses(df).collect()}
     assert found == {0: ["gpl"], 1: ["mit"], 2: []}
+
+
+def test_one_word_tells_licenses_apart(spark):
+    cc = "This work is licensed under a Creative Commons Attribution%s 4.0 International License."
+    gpl = "This work is licensed under the GNU General Public License, version %d."
+    texts = {cc % "": ["cc-by"], cc % "-NonCommercial": ["cc-by-nc"], cc % "-ShareAlike": ["cc-by-sa"],
+             gpl % 2: ["gpl"], gpl % 3: ["gpl-3"], f"Some words stand before the notice. {gpl % 3} And after it.": ["gpl-3"],
+             (gpl % 3).replace(", ", ",\n"): ["gpl-3"], f"{cc % '-ShareAlike'}\n{cc % ''}": ["cc-by", "cc-by-sa"],
+             f"{cc % ''} {cc % '-NonCommercial'}": ["cc-by", "cc-by-nc"],
+             "Licensed under the Educational Community License, Version 2.0; you may not use this file except in "
+             "compliance with the License.": []}
+    df = spark.createDataFrame([(t,) for t in texts], "text string")
+    assert {r.text: [n.label for n in r.notices] for r in license_scan.scan_licenses(df).collect()} == texts
