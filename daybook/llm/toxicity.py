@@ -1,7 +1,8 @@
 """Toxicity by multiple-instance learning: documents carry the labels, sentences the scores.
 
 A sentence's probability is a logistic function of its words. A document is toxic if any
-sentence is, so its score is the noisy-or of its sentences. Training fits the word weights
+sentence is, so its score is the noisy-or of its sentences. Those without any telling word
+count as one together, so a long clean text scores no higher than a short one. Training fits the word weights
 to the document labels through that noisy-or; no sentence is ever labelled. The same weights
 then point to the offending sentences.
 """
@@ -95,7 +96,7 @@ def fit(words: list[np.ndarray], sentences: list[np.ndarray], toxic: np.ndarray,
     sentence = np.concatenate([s + f for s, f in zip(sentences, first)])[hit]
     used, sentence = np.unique(sentence, return_inverse=True)
     word, doc = at[hit], np.searchsorted(first + counts, used, "right")
-    plain = counts - np.bincount(doc, minlength=len(toxic))  # sentences without a chosen word
+    plain = np.minimum(counts - np.bincount(doc, minlength=len(toxic)), 1)  # whether any lacks a chosen word
 
     x = np.append(np.full(len(chosen), 1.0), -6.0)
     mean, square = np.zeros_like(x), np.zeros_like(x)
@@ -125,7 +126,7 @@ def _scores(texts: pa.Array, model: SentenceModel, likely: np.ndarray, threshold
     p = 1 / (1 + np.exp(-model.bias - np.bincount(back, model.weights[at[hit]], len(used))))
     opening = np.flatnonzero(opens)
     doc = np.searchsorted(w.bounds, opening[used], "right") - 1
-    plain = np.maximum(wb.sums(opens, w.bounds), 1) - np.bincount(doc, minlength=len(texts))
+    plain = np.minimum(np.maximum(wb.sums(opens, w.bounds), 1) - np.bincount(doc, minlength=len(texts)), 1)
     clean = plain * -np.log1p(np.exp(model.bias)) + np.bincount(doc, np.log1p(-np.minimum(p, 1 - 1e-12)), len(texts))
 
     ends = np.append(opening[1:], len(w.start)) - 1  # last word of each sentence

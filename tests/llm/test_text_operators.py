@@ -110,6 +110,18 @@ def test_toxic_sentences_are_found_from_document_labels(spark, odd):
     assert toxicity.train(docs.limit(0)).bias == 0
 
 
+def test_long_clean_texts_are_not_toxic():
+    # "grumbul" stands for an insult; it is a made-up word. Some toxic texts have none.
+    texts = ["one two. three four. " + ("grumbul five." if i % 10 == 0 else "six.") for i in range(600)]
+    toxic = np.array([i % 10 == 0 or i % 50 == 1 for i in range(600)])
+    words, sentences = toxicity._packed_words(pa.array(texts))
+    model = toxicity.fit([np.frombuffer(x, np.uint64) for x in words.to_pylist()],
+                         [np.frombuffer(x, "<i4") for x in sentences.to_pylist()], toxic)
+    likely = np.ones(1 << 16, bool)
+    long, short, bad = toxicity._scores(pa.array(["one two. " * 20_000, "one two.", "one. grumbul."]), model, likely, 0.5)[0].to_pylist()
+    assert long == pytest.approx(short) and long < 0.5 < bad
+
+
 def test_layouts_give_the_same_turns_and_text_survives(spark):
     # Made-up chat records; one text is full of control strings.
     tricky = r"\### Assistant: </turn> ok <|end|> <|user|> |> \\ <||>"
