@@ -97,21 +97,22 @@ class CurrentStateTable:
 
 
 class MergeProgress:
-    """Recorded upper bounds of applied batches, appended after each batch."""
+    """Up to which updated_at versions were applied, appended after each batch."""
+
+    COLUMNS = "batch int, applied_to timestamp_ntz, recorded_at timestamp_ntz"
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = path.rstrip("/")
 
-    def last_bound(self) -> dt.datetime | None:
+    def applied_to(self) -> dt.datetime | None:
         if not path_exists(self.spark, self.path):
             return None
-        return self.spark.read.parquet(self.path).agg(F.max("upper_bound")).first()[0]
+        return self.spark.read.schema(self.COLUMNS).parquet(self.path).agg(F.max("applied_to")).first()[0]
 
-    def record(self, batch: int, upper_bound: dt.datetime) -> None:
+    def record(self, batch: int, applied_to: dt.datetime) -> None:
         self.spark.createDataFrame(
-            [(batch, upper_bound, dt.datetime.now(dt.timezone.utc).replace(tzinfo=None))],
-            "batch int, upper_bound timestamp_ntz, recorded_at timestamp_ntz",
+            [(batch, applied_to, dt.datetime.now(dt.timezone.utc).replace(tzinfo=None))], self.COLUMNS,
         ).coalesce(1).write.mode("append").parquet(self.path)
 
 
@@ -120,30 +121,25 @@ def incremental_merge(spark: SparkSession, movements: DataFrame, target_dir: str
     """Apply ledger versions to the current-state table in batches of increasing updated_at.
 
     Batches are windows of `batch_days` of posting time starting at the earliest
-    updated_at. After each batch its upper bound is recorded; a later call resumes after
-    the last recorded bound, so a stop between batches loses nothing, and a stop inside
-    a batch repeats that batch, which the idempotent upsert absorbs. `max_batches`
-    stops early, as a scheduler's time budget would.
+    updated_at. After each batch it is recorded up to which moment versions were applied,
+    never later than the newest one. A later call starts at that moment, including it, so
+    it finds what was posted since. A stop between batches loses nothing, and a stop inside
+    a batch repeats that batch, which the idempotent upsert absorbs. `max_batches` stops
+    early, as a scheduler's time budget would.
     """
     table = CurrentStateTable(spark, f"{target_dir.rstrip('/')}/table")
     progress = MergeProgress(spark, f"{target_dir.rstrip('/')}/progress")
     lo, hi = movements.agg(F.min("updated_at"), F.max("updated_at")).first()
     if lo is None:
         return table
-    last = progress.last_bound()
     step = dt.timedelta(days=batch_days)
-    done, batch, bound = 0, 0, lo
-    while bound <= hi:
+    bound, batch = progress.applied_to() or lo, 0
+    while bound <= hi and (max_batches is None or batch < max_batches):
         lower, bound = bound, bound + step
         batch += 1
-        if last is not None and bound <= last:
-            continue
-        if max_batches is not None and done >= max_batches:
-            break
         window = movements.filter((F.col("updated_at") >= _ntz(lower)) & (F.col("updated_at") < _ntz(bound)))
         table.upsert(window)
-        progress.record(batch, bound)
-        done += 1
+        progress.record(batch, min(bound, hi))
     return table
 
 

@@ -98,6 +98,16 @@ def test_incremental_merge_stops_and_resumes(spark, tmp_path):
     assert as_set(again.read()) == as_set(current_ledger(movements))
 
 
+def test_incremental_merge_finds_later_postings(spark, tmp_path):
+    target = str(tmp_path / "m")
+    incremental_merge(spark, ledger_rows(spark, VERSIONS), target)
+    # One posting at the very moment of the newest one before, and two soon after it.
+    grown = ledger_rows(spark, [*VERSIONS, version(6, 2, 70, "1.00"), version(7, 2, 71, "1.00"), version(1, 0, 90, "9.00")])
+    done = incremental_merge(spark, grown, target)
+    assert as_set(done.read()) == as_set(current_ledger(grown))
+    assert {r["line_id"] for r in done.read().collect()} == {1, 2, 5, 6, 7}
+
+
 def receipt(rid, day_text, status="0", doc_type="EA", gross="10.00", vat="1.00", store=101, no="7"):
     return (rid, store, day_text, status, doc_type, no, None if gross is None else decimal.Decimal(gross),
             decimal.Decimal(vat), T0)
