@@ -6,8 +6,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from daybook.llm import (
-    byte_pairs, chat, decision_list, license_scan, ngram_join, packing, personal_data as private,
-    rule_ensemble, toxicity, vector_search,
+    byte_pairs, chat, decision_list, fill_middle, license_scan, ngram_join, packing, personal_data as private,
+    rule_ensemble, toxicity, vector_search, word_lattice,
 )
 from daybook.llm.samples import labelled_sample
 
@@ -136,3 +136,20 @@ def conversation_digests(rows: DataFrame) -> DataFrame:
         F.sha2(F.array_join(lines, ""), 256).alias("turns_sha256"),
         F.length("trained").cast("bigint").alias("loss_chars"), F.sha2("trained", 256).alias("loss_sha256"),
         F.length("formatted").cast("bigint").alias("formatted_chars"))
+
+
+def fill_middle_digests(spark: SparkSession, folder: str) -> DataFrame:
+    """Rearrange every document for fill-in-the-middle training, put it back, and give digests of both."""
+    docs = read(spark, folder, "documents").select("doc_id", "text")
+    done = fill_middle.restore_texts(fill_middle.rearrange_texts(docs, keep_text=False))
+    return done.select("doc_id", F.col("n_units").alias("n"), "form", "prefix_chars", "middle_chars",
+                       F.sha2("rearranged", 256).alias("output_sha256"), F.sha2("restored", 256).alias("restored_sha256"))
+
+
+def text_probabilities(spark: SparkSession, folder: str) -> DataFrame:
+    """Log probability of every document under a subword model of those not held out."""
+    docs = read(spark, folder, "documents").select("doc_id", "text")
+    aside = F.crc32(F.coalesce(F.col("doc_id").cast("string"), F.lit(""))) % 7 == 2
+    pieces = word_lattice.read_pieces(word_lattice.default_pieces_path())
+    scored = word_lattice.score_texts(docs, ~aside, pieces)
+    return scored.select("doc_id", aside.alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
