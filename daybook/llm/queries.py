@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from daybook.llm import (
     byte_pairs, chat, decision_list, fill_middle, license_scan, ngram_join, packing, personal_data as private,
-    rule_ensemble, toxicity, vector_search, word_lattice,
+    rule_ensemble, toxicity, turn_repair, vector_search, word_lattice,
 )
 from daybook.llm.samples import labelled_sample
 
@@ -153,3 +153,21 @@ def text_probabilities(spark: SparkSession, folder: str) -> DataFrame:
     pieces = word_lattice.read_pieces(word_lattice.default_pieces_path())
     scored = word_lattice.score_texts(docs, ~aside, pieces)
     return scored.select("doc_id", aside.alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
+
+
+def repair_digests(rows: DataFrame, conversations: DataFrame) -> DataFrame:
+    """Repair conversations given as rows by turn: faults, cost, audit and a digest of the result.
+
+    `conversations` lists the ids to report; those without rows are empty and sound.
+    """
+    ordered = turn_repair.ordered_turns(rows)
+    edits, summary = turn_repair.plan_repairs(ordered)
+    digests = turn_repair.conversation_digests(turn_repair.repaired_turns(ordered, edits))
+    out = conversations.select("conv_id")
+    for part in (summary, digests):
+        part = part.withColumnRenamed("conv_id", "__key")
+        out = out.join(part, F.col("conv_id").eqNullSafe(F.col("__key")), "left").drop("__key")
+    numbers = ("gaps", "blank", "duplicate", "truncated", "illegal", "cost")
+    return out.select("conv_id", *[F.coalesce(F.col(c).cast("bigint"), F.lit(0)).alias(c) for c in numbers],
+                      F.coalesce("audit", F.lit("")).alias("audit"),
+                      F.coalesce("sha256", F.sha2(F.lit(""), 256)).alias("repaired_sha256"))

@@ -29,7 +29,7 @@ from daybook.llm.frames import stage, text_slices
 # Bytes of text in one block, if it holds several texts.
 BLOCK_BYTES = 1 << 20
 # Rounds of expectation-maximisation over all training words.
-ROUNDS = 1
+ROUNDS = 2
 
 WORD_START = "▁"  # how the vocabulary writes the start of a word
 _END = "</s>"
@@ -192,7 +192,9 @@ def train(blocks: DataFrame, pieces: Pieces, rounds: int = ROUNDS) -> WordModel:
     times the number of pieces. Only one sum for each piece reaches the driver.
     """
     listed = blocks.select(F.inline(F.arrays_zip("words", "learned"))).toDF("word", "learned")
-    words = stage(listed.groupBy("word").agg(F.sum("learned").alias("learned")), "text_words")
+    # Cutting words into pieces takes long for their few bytes, so they are kept in many files.
+    parts = int(blocks.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    words = stage(listed.groupBy("word").agg(F.sum("learned").alias("learned")).repartition(parts), "text_words")
     texts = blocks.agg(F.sum("learned_texts")).first()[0] or 0
     total, distinct = words.agg(F.sum("learned"), F.count_if(F.col("learned") > 0)).first()
     for _ in range(rounds):
