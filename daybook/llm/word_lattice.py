@@ -26,8 +26,8 @@ from pyspark.sql.types import ArrayType, LongType, StringType, StructType
 
 from daybook.llm.frames import stage, text_slices
 
-# Bytes of text in one block, if it holds several texts.
-BLOCK_BYTES = 1 << 20
+# Bytes of text in one block, if it holds several texts. Larger blocks repeat fewer words.
+BLOCK_BYTES = 1 << 22
 # Rounds of expectation-maximisation over all training words.
 ROUNDS = 2
 
@@ -132,6 +132,16 @@ class Lattice:
 # ---------------------------------------------------------------- blocks of texts
 
 
+def _packed(codes: np.ndarray) -> bytes:
+    """Codes as compressed bytes, equal places of all codes side by side; most high bytes are 0."""
+    return pa.compress(codes.astype("<i4").view(np.uint8).reshape(-1, 4).T.tobytes(), codec="zstd", asbytes=True)
+
+
+def _unpacked(packed: pa.Buffer, size: int) -> np.ndarray:
+    planes = np.frombuffer(pa.decompress(packed, 4 * size, codec="zstd"), np.uint8).reshape(4, size)
+    return np.ascontiguousarray(planes.T).view("<i4").ravel()
+
+
 def _block(part: pa.RecordBatch) -> pa.RecordBatch:
     texts = part.column("text")
     words = pc.ascii_split_whitespace(pc.ascii_lower(texts.fill_null("") if texts.null_count else texts))
@@ -144,7 +154,7 @@ def _block(part: pa.RecordBatch) -> pa.RecordBatch:
     learned = np.bincount(codes[np.repeat(training, np.diff(bounds))], minlength=len(coded.dictionary))
     one = lambda values: pa.ListArray.from_arrays(pa.array([0, len(values)], pa.int32()), values)
     return pa.RecordBatch.from_arrays(
-        [one(part.column("row")), pa.array([codes.astype("<i4").tobytes()], pa.binary()),
+        [one(part.column("row")), pa.array([_packed(codes)], pa.binary()),
          one(pa.array(np.diff(bounds))), one(coded.dictionary), one(pa.array(learned.astype(np.int64))),
          pa.array([int(training.sum())])],
         names=["rows", "codes", "sizes", "words", "learned", "learned_texts"])
@@ -251,7 +261,7 @@ def score_blocks(blocks: DataFrame, model: WordModel) -> DataFrame:
 
     def score_one(block: pa.RecordBatch) -> pa.RecordBatch:
         sizes = block.column("sizes").flatten().to_numpy()
-        codes = np.frombuffer(block.column("codes")[0].as_buffer(), "<i4")
+        codes = _unpacked(block.column("codes")[0].as_buffer(), int(sizes.sum()))
         words = block.column("found").flatten()
         learned, log_p = np.zeros(len(words)), np.zeros(len(words))
         code = words.field("code").to_numpy()
