@@ -29,7 +29,7 @@ from daybook.llm.frames import stage, text_slices
 # Bytes of text in one block, if it holds several texts. Larger blocks repeat fewer words.
 BLOCK_BYTES = 1 << 22
 # Rounds of expectation-maximisation over all training words.
-ROUNDS = 2
+ROUNDS = 1
 
 WORD_START = "▁"  # how the vocabulary writes the start of a word
 _END = "</s>"
@@ -49,11 +49,10 @@ class Pieces(NamedTuple):
     index: dict[str, int]
     log_p: np.ndarray
 
-    def table(self) -> dict[str, tuple[int, float] | None]:
-        """Every piece with its index and score, and None for a start of a piece that is none itself."""
-        scores = self.log_p.tolist()
+    def scores(self) -> dict[str, float | None]:
+        """The score of every piece, and None for a start of a piece that is none itself."""
         out = {p[:n]: None for p in self.index for n in range(1, len(p))}
-        out.update((p, (i, scores[i])) for p, i in self.index.items())
+        out.update(zip(self.index, self.log_p.tolist(), strict=True))
         return out
 
 
@@ -68,65 +67,56 @@ def read_pieces(path: str) -> Pieces:
     return Pieces(index, np.log(weight / weight.sum()))
 
 
+def _spelled(character: str) -> list[str]:
+    return [f"<0x{b:02X}>" for b in character.encode()]
+
+
 class Lattice:
     """Segmentations of single words; works in log space, so long words don't underflow."""
 
     def __init__(self, pieces: Pieces):
-        self.table = pieces.table()
-        self.bytes = [self.table[f"<0x{b:02X}>"] for b in range(256)]
-
-    def _arcs(self, text: str, i: int) -> Iterator[tuple[int, float, tuple[int, ...]]]:
-        """Pieces that start at character i: where each ends, its score and its indexes."""
-        find, single = self.table.get, False
-        for j in range(i + 1, len(text) + 1):
-            found = find(text[i:j], False)
-            if found is False:
-                break
-            if found is not None:
-                single |= j == i + 1
-                yield j, found[1], found[:1]
-        if not single:
-            made = [self.bytes[b] for b in text[i].encode()]
-            yield i + 1, sum(s for _, s in made), tuple(k for k, _ in made)
+        self.index, self.scores = pieces.index, pieces.scores()
+
+    def _forward(self, text: str, arcs: list[tuple[int, int, float]] | None = None) -> list[float | None]:
+        """For each place, the log probability of all ways to get there; notes the pieces used in `arcs`."""
+        reached: list[float | None] = [0.0, *[None] * len(text)]
+        find, exp, log1p = self.scores.get, math.exp, math.log1p
+        for i, character in enumerate(text):
+            if find(character) is None:  # it is no piece itself, so it is spelled in bytes
+                self.scores[character] = sum(self.scores[b] for b in _spelled(character))
+            so_far = reached[i]
+            for j in range(i + 1, len(text) + 1):
+                score = find(text[i:j], 0)
+                if score is None:
+                    continue
+                if score == 0:  # no piece starts like this
+                    break
+                if arcs is not None:
+                    arcs.append((i, j, score))
+                a, b = so_far + score, reached[j]
+                reached[j] = a if b is None else a + log1p(exp(b - a)) if a > b else b + log1p(exp(a - b))
+        return reached
 
     def log_probability(self, word: str) -> float:
         """Natural log of the summed probability of all segmentations."""
-        text = WORD_START + word
-        forward = [-math.inf] * (len(text) + 1)
-        forward[0] = 0.0
-        exp, log1p, none = math.exp, math.log1p, -math.inf
-        for i in range(len(text)):
-            so_far = forward[i]
-            if so_far == none:
-                continue
-            for j, score, _ in self._arcs(text, i):
-                a, b = so_far + score, forward[j]
-                forward[j] = a if b == none else (a + log1p(exp(b - a)) if a > b else b + log1p(exp(a - b)))
-        return forward[-1]
-
-    def expected(self, word: str, times: float, counts: np.ndarray) -> None:
+        return self._forward(WORD_START + word)[-1]
+
+    def expected(self, word: str, times: float, counts: np.ndarray | list[float]) -> None:
         """Add to `counts` how often each piece is expected in the word, weighing all segmentations."""
-        text = WORD_START + word
-        n = len(text)
-        forward, arcs = [-math.inf] * (n + 1), []
-        forward[0] = 0.0
-        exp, log1p, none = math.exp, math.log1p, -math.inf
-        for i in range(n):
-            so_far = forward[i]
-            if so_far == none:
-                continue
-            for j, score, made in self._arcs(text, i):
-                arcs.append((i, j, score, made))
-                a, b = so_far + score, forward[j]
-                forward[j] = a if b == none else (a + log1p(exp(b - a)) if a > b else b + log1p(exp(a - b)))
-        # Going back over the arcs, `share` holds the probability that a segmentation passes a place.
-        share = [0.0] * n + [times]
-        for i, j, score, made in reversed(arcs):
+        text, arcs = WORD_START + word, []
+        reached = self._forward(text, arcs)
+        # Going back over the pieces, `share` holds how many of the segmentations pass a place.
+        share = [0.0] * len(text) + [times]
+        for i, j, score in reversed(arcs):
             if share[j]:
-                part = share[j] * exp(forward[i] + score - forward[j])
+                part = share[j] * math.exp(reached[i] + score - reached[j])
                 share[i] += part
-                for k in made:
-                    counts[k] += part
+                piece = self.index.get(text[i:j])
+                if piece is not None:
+                    counts[piece] += part
+                else:
+                    for byte in _spelled(text[i]):
+                        counts[self.index[byte]] += part
 
 
 # ---------------------------------------------------------------- blocks of texts
@@ -248,8 +238,9 @@ def score_blocks(blocks: DataFrame, model: WordModel) -> DataFrame:
     Both end with the end of the text, which counts as a token. An empty text has only that one.
     """
     listed = blocks.select("block", F.posexplode(F.col("words")).alias("code", "word"))
+    # Lists of one aggregate are in the same order; three of them take half the room of a list of structs.
     found = listed.join(_word_scores(model.words, model.pieces), "word").groupBy("block").agg(
-        F.collect_list(F.struct("code", "learned", "log_p")).alias("found"))
+        *[F.collect_list(c).alias(c) for c in ("code", "learned", "log_p")])
     joined = blocks.select("block", "rows", "codes", "sizes").join(found, "block", "left").drop("block")
     end = float(model.pieces.log_p[model.pieces.index[_END]])
     texts, tokens, room = model.texts, model.tokens, model.tokens + model.distinct + 1
@@ -262,10 +253,9 @@ def score_blocks(blocks: DataFrame, model: WordModel) -> DataFrame:
     def score_one(block: pa.RecordBatch) -> pa.RecordBatch:
         sizes = block.column("sizes").flatten().to_numpy()
         codes = _unpacked(block.column("codes")[0].as_buffer(), int(sizes.sum()))
-        words = block.column("found").flatten()
-        learned, log_p = np.zeros(len(words)), np.zeros(len(words))
-        code = words.field("code").to_numpy()
-        learned[code], log_p[code] = words.field("learned").to_numpy(), words.field("log_p").to_numpy()
+        code, *values = (block.column(c).flatten().to_numpy() for c in ("code", "learned", "log_p"))
+        learned, log_p = np.zeros(len(code)), np.zeros(len(code))
+        learned[code], log_p[code] = values
         owner = np.repeat(np.arange(len(sizes)), sizes)
         total = lambda values: np.bincount(owner, values[codes], minlength=len(sizes))
         known = total(learned > 0).astype(np.int64) + (texts > 0)

@@ -16,18 +16,19 @@ def pieces():
     return wl.read_pieces(wl.default_pieces_path())
 
 
-def segmentations(text, table):
+def segmentations(text, pieces):
     if not text:
         yield []
     for n in range(1, len(text) + 1):
-        if table.get(text[:n]):
-            yield from ([table[text[:n]], *rest] for rest in segmentations(text[n:], table))
+        if text[:n] in pieces.index:
+            k = pieces.index[text[:n]]
+            yield from ([(k, pieces.log_p[k]), *rest] for rest in segmentations(text[n:], pieces))
 
 
 def test_probability_sums_over_all_segmentations(pieces):
-    lattice, table = wl.Lattice(pieces), pieces.table()
+    lattice = wl.Lattice(pieces)
     for word in ("a", "the", "there", "training", "über", "xyzzy."):
-        ways = list(segmentations(wl.WORD_START + word, table))
+        ways = list(segmentations(wl.WORD_START + word, pieces))
         chances = [math.exp(sum(s for _, s in way)) for way in ways]
         assert math.exp(lattice.log_probability(word)) == pytest.approx(sum(chances))
         expected, counts = collections.Counter(), np.zeros(len(pieces.log_p))
