@@ -25,6 +25,7 @@ from daybook.insights import anomalies as A
 from daybook.insights import history as H
 from daybook.insights.metrics import configured_metrics
 from daybook.insights.summaries import Section, all_metrics, daily_digest, kpi_cards, section_summaries
+from daybook.operators.balances import StockBalances
 from daybook.plans import orders, sales, stock
 from daybook.reports import REPORTS, build_section, key_columns, section_order, selected_reports, spec_of
 from daybook.session import new_run_dir
@@ -63,8 +64,9 @@ def run_reports(spark: SparkSession, t: Tables, as_of: dt.date, out_dir: str,
     row count comes back from the written files' footers.
     """
     chosen = selected_reports(manifest, profile)
+    start = None if t.balances is None else stock.first_ledger_day(as_of - dt.timedelta(days=1))
     try:
-        share_current_ledger(spark, t, f"{out_dir.rstrip('/')}/_current_ledger")
+        share_current_ledger(spark, t, f"{out_dir.rstrip('/')}/_current_ledger", start)
     except Exception:  # reports that need the ledger then fail by themselves, the others still run
         pass
     rows, paths, failed = [], {}, 0
@@ -81,16 +83,18 @@ def run_reports(spark: SparkSession, t: Tables, as_of: dt.date, out_dir: str,
     return ReportRun(spark.createDataFrame(rows, STATUS_COLUMNS), paths, failed)
 
 
-def share_current_ledger(spark: SparkSession, t: Tables, path: str) -> None:
+def share_current_ledger(spark: SparkSession, t: Tables, path: str, start: dt.date | None = None) -> None:
     """Write the current ledger once and let every report of the run read it.
 
     Six of the eight reports start from the current ledger, whose version merge is a
     full shuffle of the ledger extract. Writing it once to the run's folder replaces
     six such shuffles with one, and also cuts the lineage: a lost executor costs a
-    re-read of this table, not a recomputation from the extract.
+    re-read of this table, not a recomputation from the extract. With `start`, only lines
+    from that day on are written.
     """
-    t.ledger.write.mode("overwrite").parquet(path)
-    t.use_ledger(spark.read.parquet(path))
+    ledger = t.ledger if start is None else t.ledger_since(start).filter(F.col("day") >= F.lit(start))
+    ledger.write.mode("overwrite").parquet(path)
+    t.use_ledger(spark.read.parquet(path), start)
 
 
 def load_sections(spark: SparkSession, run: ReportRun, manifest: Sequence[ReportSpec] = MANIFEST) -> list[Section]:
@@ -240,6 +244,10 @@ class BriefingPaths:
     def history(self) -> str:
         return f"{self.root.rstrip('/')}/history"
 
+    @property
+    def balances(self) -> str:
+        return f"{self.root.rstrip('/')}/balances"
+
     @property
     def run_log(self) -> str:
         return f"{self.root.rstrip('/')}/run_log"
@@ -255,12 +263,20 @@ def daily_briefing(spark: SparkSession, t: Tables, as_of: dt.date, paths: Briefi
 
     The reported day is as_of - 1. Anomalies and changes compare today's metrics with
     the history stored *before* this run; today's metrics are written last, replacing
-    an earlier run of the same day for this profile only. Returns the briefing as rows
+    an earlier run of the same day for this profile only. The stored stock balances are first
+    corrected for what was posted since the last run, so the stock reports read the ledger's
+    last weeks only; without them they'd add up all of it. Returns the briefing as rows
     of kind 'status', 'card', 'metric', 'anomaly', 'summary' and 'digest'; the run's
     outcome is appended to the run log.
     """
     run_id = f"{time.strftime('%Y%m%dT%H%M%S', time.gmtime())}-{uuid.uuid4().hex[:8]}"
     day = as_of - dt.timedelta(days=1)
+    balances = StockBalances(spark, paths.balances)
+    try:
+        balances.update(t.movements)
+        t.use_balances(balances)
+    except Exception:  # the stock reports then use the ledger alone
+        pass
     run = run_reports(spark, t, as_of, paths.run_dir(run_id) + "/sections", manifest, profile)
     sections = load_sections(spark, run, manifest)
     status_rows = run.statuses.select(

@@ -26,8 +26,12 @@ def zero_if_null(c: str | Column) -> Column:
 
 
 def safe_ratio(num: str | Column, den: str | Column, scale: int = 1) -> Column:
-    """num * scale / den, or 0 when the denominator is 0 or NULL."""
-    n, d = col(num), col(den)
+    """num * scale / den, or 0 when the denominator is 0 or NULL.
+
+    Both sides are amounts or counts, with two decimals at most. As DECIMAL(18,2) their ratio
+    keeps 16 decimals, so a caller that rounds it rounds once.
+    """
+    n, d = (col(c).cast(DecimalType(18, 2)) for c in (num, den))
     return F.when(F.coalesce(d, F.lit(0)) == 0, F.lit(0)).otherwise(n * F.lit(scale) / d)
 
 

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType, StringType
 
 from daybook.config import NON_ADDITIVE_TOKENS, TOTAL_ROW_CONTAINS, TOTAL_ROW_EQUALS, KpiSpec, SummarySpec
+from daybook.functions.columns import safe_ratio
 
 METRIC_COLUMNS = ("section", "label", "value")
 TOTAL_SUFFIX = " (Toplam)"
@@ -169,7 +170,7 @@ def configured_metrics(df: DataFrame, section: str, spec: SummarySpec, order: Se
         rn, rd = resolved.get(spec.ratio_num), resolved.get(spec.ratio_den)
         if rn and rd:
             num, den = F.col(f"_t_{rn}"), F.col(f"_t_{rd}")
-            ratio = F.when(den != 0, num * F.lit(100) / den)
+            ratio = F.when(num.isNotNull() & (den != 0), safe_ratio(num, den, 100))
             items.append(F.struct(F.lit(ratio_metric_label(spec)).alias("label"), ratio.alias("value")))
     if not items:
         return df.sparkSession.createDataFrame([], _metric_schema(by, df))

@@ -23,6 +23,7 @@ from daybook.functions.columns import conform
 from daybook.insights import anomalies, history, metrics, summaries
 from daybook.operators import ledger as L
 from daybook.operators import merge, pricing
+from daybook.operators.balances import StockBalances
 from daybook.operators.catalog import product_category as _product_category
 from daybook.plans import assortment, baskets, orders, products, sales, stock
 from daybook.plans import receipts as receipt_plans
@@ -166,6 +167,18 @@ def stock_on_hand(spark: SparkSession, root: str, as_of: dt.date = DEFAULT_AS_OF
     return L.stock_on_hand(_t(spark, root).ledger, as_of)
 
 
+def stored_stock_balances(spark: SparkSession, root: str, batch_days: int = 180) -> DataFrame:
+    """Month-end balances of every product and location, kept up to date batch by batch.
+
+    Stops after the first batch and goes on from there, as a job with a time budget would.
+    """
+    balances = StockBalances(spark, new_run_dir(spark, "stock_balances"))
+    movements = _t(spark, root).movements
+    balances.update(movements, batch_days, max_batches=1)
+    balances.update(movements, batch_days)
+    return balances.month_ends(DEFAULT_START, DEFAULT_END.replace(day=1))
+
+
 def closing_stock_by_day(spark: SparkSession, root: str) -> DataFrame:
     """End-of-day stock of each product and location on every day it moved."""
     return L.closing_stock_by_day(_t(spark, root).ledger)

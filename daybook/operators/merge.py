@@ -1,99 +1,41 @@
-"""A current-state ledger table kept up to date by upserts of ledger versions.
-
-The table holds, for every line_id ever seen, its newest version and whether that
-version is valid (a business day no later than its posting date). Invalid newest
-versions stay as tombstones, so an older version that arrives later cannot bring a
-removed line back: the merge is "greatest updated_at wins" whatever the arrival order,
-and applying the same versions twice changes nothing. Readers see the valid rows only,
-which equal the current ledger of all versions applied so far.
-
-An upsert adds its versions as a new part and never touches the parts before it. Readers
-merge the parts. Once the later parts hold as many rows as the first, all are merged into
-one, so the table is rewritten only as often as it doubles, or after `MAX_PARTS` upserts.
+"""A current-state ledger table kept up to date as ledger versions arrive.
+
+Every batch appends its newest version of each line as plain Parquet, and readers take the
+newest version over all batches. So the merge is "greatest updated_at wins" whatever the
+arrival order, and applying the same versions twice changes nothing. A newest version that is
+invalid (without a business day, or with one after its posting date) stays stored, so an older
+version that arrives later can't bring a removed line back.
 """
 
 from __future__ import annotations
 
 import datetime as dt
-import uuid
+from collections.abc import Iterator
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from daybook.operators.ledger import LEDGER_COLUMNS, is_valid_version
+from daybook.operators.ledger import LEDGER_COLUMNS, current_ledger, newest_versions
 from daybook.schemas import ddl_of
 from daybook.session import path_exists
 
-# Parts that readers merge at most.
-MAX_PARTS = 50
-
-
-def newest_per_line(versions: DataFrame) -> DataFrame:
-    """The newest version of each line_id; copies share (line_id, updated_at), so any wins."""
-    w = Window.partitionBy("line_id").orderBy(F.col("updated_at").desc())
-    return versions.withColumn("_rn", F.row_number().over(w)).filter(F.col("_rn") == 1).drop("_rn")
-
 
 class CurrentStateTable:
-    """Newest version per ledger line, stored under `path`; one writer at a time.
-
-    The newest row of the `commits` table lists the parts in use. It is added only when a
-    part is complete, so a job that stops at any point leaves the table as it was before
-    the upsert. Parts no longer in use stay on disk, as readers may still be at work on
-    them; `parts` tells which ones are needed.
-    """
-
-    COMMIT_COLUMNS = "version bigint, parts array<struct<name: string, rows: bigint>>"
+    """The newest version of every ledger line, stored under `path`."""
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = path.rstrip("/")
 
-    def _last_commit(self) -> tuple[int, list[tuple[str, int]]]:
-        commits = f"{self.path}/commits"
-        if not path_exists(self.spark, commits):
-            return 0, []
-        last = self.spark.read.schema(self.COMMIT_COLUMNS).parquet(commits).orderBy(F.desc("version")).first()
-        return (last["version"], [(p["name"], p["rows"]) for p in last["parts"]]) if last else (0, [])
-
-    def _commit(self, version: int, parts: list[tuple[str, int]]) -> None:
-        self.spark.createDataFrame([(version, parts)], self.COMMIT_COLUMNS).coalesce(1).write.mode("append").parquet(
-            f"{self.path}/commits")
-
-    def _write_part(self, rows: DataFrame) -> tuple[str, int]:
-        name = uuid.uuid4().hex
-        rows.write.parquet(f"{self.path}/parts/{name}")
-        return name, self._read_parts([name]).count()
-
-    def _read_parts(self, names: list[str]) -> DataFrame:
-        return self.spark.read.schema(f"{ddl_of('movements')}, valid boolean").parquet(
-            *[f"{self.path}/parts/{name}" for name in names])
-
-    def parts(self) -> list[str]:
-        """Names of the parts in use, oldest first."""
-        return [name for name, _ in self._last_commit()[1]]
-
     def upsert(self, versions: DataFrame) -> None:
-        """Merge ledger versions (LEDGER_COLUMNS) into the table; idempotent."""
-        version, parts = self._last_commit()
-        valid = F.coalesce(is_valid_version(), F.lit(False))
-        added = self._write_part(newest_per_line(versions.select(*LEDGER_COLUMNS, valid.alias("valid"))))
-        if not added[1]:
-            return
-        parts.append(added)
-        if len(parts) > MAX_PARTS or (len(parts) > 1 and sum(rows for _, rows in parts[1:]) >= parts[0][1]):
-            parts = [self._write_part(newest_per_line(self._read_parts([name for name, _ in parts])))]
-        self._commit(version + 1, parts)
+        """Merge ledger versions into the table; repeating this changes nothing."""
+        newest_versions(versions.select(*LEDGER_COLUMNS)).write.mode("append").parquet(self.path)
 
     def read(self) -> DataFrame:
         """Valid current rows: one per line whose newest version is valid."""
-        names = self.parts()
-        if not names:
+        if not path_exists(self.spark, self.path):
             return self.spark.createDataFrame([], ddl_of("movements")).select(*LEDGER_COLUMNS)
-        stored = self._read_parts(names)
-        # Each part holds a line once, so a single one needs no merge.
-        newest = stored if len(names) == 1 else newest_per_line(stored)
-        return newest.filter(F.col("valid")).select(*LEDGER_COLUMNS)
+        return current_ledger(self.spark.read.schema(ddl_of("movements")).parquet(self.path))
 
 
 class MergeProgress:
@@ -116,30 +58,38 @@ class MergeProgress:
         ).coalesce(1).write.mode("append").parquet(self.path)
 
 
+def posting_batches(movements: DataFrame, applied_to: dt.datetime | None, batch_days: int | None,
+                    max_batches: int | None = None) -> Iterator[tuple[DataFrame, dt.datetime]]:
+    """Ledger versions in batches of increasing updated_at, and up to when each batch reaches.
+
+    Batches are windows of `batch_days` of posting time. The first starts at `applied_to`,
+    including that moment, since more may have been posted in it, or else at the earliest
+    posting. No batch claims to reach beyond the newest posting. Without `batch_days`, one batch
+    holds everything. `max_batches` stops early, as a scheduler's time budget would.
+    """
+    lo, hi = movements.agg(F.min("updated_at"), F.max("updated_at")).first()
+    if lo is None:
+        return
+    bound, done = applied_to or lo, 0
+    while bound <= hi and (max_batches is None or done < max_batches):
+        lower, bound = bound, bound + dt.timedelta(days=batch_days) if batch_days else hi + dt.timedelta(microseconds=1)
+        yield movements.filter((F.col("updated_at") >= _ntz(lower)) & (F.col("updated_at") < _ntz(bound))), min(bound, hi)
+        done += 1
+
+
 def incremental_merge(spark: SparkSession, movements: DataFrame, target_dir: str, batch_days: int = 90,
                       max_batches: int | None = None) -> CurrentStateTable:
-    """Apply ledger versions to the current-state table in batches of increasing updated_at.
-
-    Batches are windows of `batch_days` of posting time starting at the earliest
-    updated_at. After each batch it is recorded up to which moment versions were applied,
-    never later than the newest one. A later call starts at that moment, including it, so
-    it finds what was posted since. A stop between batches loses nothing, and a stop inside
-    a batch repeats that batch, which the idempotent upsert absorbs. `max_batches` stops
-    early, as a scheduler's time budget would.
+    """Apply ledger versions to the current-state table batch by batch; see `posting_batches`.
+
+    Progress is recorded after each batch. A stop between batches loses nothing, and a stop
+    inside a batch repeats that batch, which changes nothing that was already applied.
     """
     table = CurrentStateTable(spark, f"{target_dir.rstrip('/')}/table")
     progress = MergeProgress(spark, f"{target_dir.rstrip('/')}/progress")
-    lo, hi = movements.agg(F.min("updated_at"), F.max("updated_at")).first()
-    if lo is None:
-        return table
-    step = dt.timedelta(days=batch_days)
-    bound, batch = progress.applied_to() or lo, 0
-    while bound <= hi and (max_batches is None or batch < max_batches):
-        lower, bound = bound, bound + step
-        batch += 1
-        window = movements.filter((F.col("updated_at") >= _ntz(lower)) & (F.col("updated_at") < _ntz(bound)))
-        table.upsert(window)
-        progress.record(batch, min(bound, hi))
+    batches = posting_batches(movements, progress.applied_to(), batch_days, max_batches)
+    for number, (versions, reaches) in enumerate(batches, start=1):
+        table.upsert(versions)
+        progress.record(number, reaches)
     return table
 
 

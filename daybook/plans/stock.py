@@ -6,6 +6,9 @@ every r >= m - 1. So instead of recomputing balances per day, the ledger is redu
 per-(product, day) changes, the changes are summed per group and change day, and a
 running sum over days turns them into the state of each reporting day. Everything
 before `start` is folded into `start`. The daily report is the range of one day.
+
+With stored month-end balances at hand, the ledger is read from the month of `start` on
+(30 days back for sales), and the balances stand for all stock changes before.
 """
 
 from __future__ import annotations
@@ -46,11 +49,21 @@ def _running(keys: list[str], order: str = "rday") -> Window:
     return Window.partitionBy(*keys).orderBy(order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
 
 
+def first_ledger_day(start: dt.date) -> dt.date:
+    """From which day on reports of `start` need the ledger if they have stored balances."""
+    return min(start.replace(day=1), start - dt.timedelta(days=SALES_WINDOW_DAYS))
+
+
 def _balance_changes(t: Tables, locations: Column, start: dt.date, end: dt.date) -> DataFrame:
     """Stock changes (sku, location, rday, qty) that reach reporting days start..end."""
-    sm = stock_movements(t.ledger.filter(F.col("day") <= F.lit(end + dt.timedelta(days=1))))
-    sm = sm.filter(locations)
-    return sm.withColumn("rday", _report_day(F.date_sub("day", 1), start))
+    month = start.replace(day=1)
+    ledger = t.ledger if t.balances is None else t.ledger_since(month).filter(F.col("day") >= F.lit(month))
+    sm = stock_movements(ledger.filter(F.col("day") <= F.lit(end + dt.timedelta(days=1))))
+    sm = sm.withColumn("rday", _report_day(F.date_sub("day", 1), start)).select("sku", "location", "rday", "qty")
+    if t.balances is not None:
+        sm = sm.unionByName(t.balances.before(month).select(
+            "sku", "location", F.lit(start).alias("rday"), F.col("quantity").alias("qty")))
+    return sm.filter(locations)
 
 
 def sales_and_returns_flagged(ledger: DataFrame) -> DataFrame:
@@ -142,17 +155,23 @@ def _cover_flows(t: Tables, start: dt.date, end: dt.date) -> DataFrame:
     zero = F.lit(0).cast("decimal(18,2)")
     d = F.col("direction")
     enter_day = _report_day(F.date_sub("day", 1), start)
+    month = start.replace(day=1)
+    # Stock changes of earlier days are in the stored balances, if there are any.
+    counts = F.lit(True) if t.balances is None else F.col("day") >= F.lit(month)
+    ledger = t.ledger if t.balances is None else t.ledger_since(first_ledger_day(start))
+
+    def by_role(location: Column, qty: Column) -> list[Column]:
+        return [F.when(location.isin(*locs), qty).otherwise(zero).alias(f"q_{role}") for role, locs in _ROLE_OF]
 
     def stock_event(location: Column, qty: Column) -> Column:
-        roles = [F.when(location.isin(*locs), qty).otherwise(zero).alias(f"q_{role}") for role, locs in _ROLE_OF]
-        keep = location.isNotNull() & location.isin(*all_locs)
-        return F.when(keep, F.struct(enter_day.alias("rday"), *roles, zero.alias("s")))
+        keep = location.isNotNull() & location.isin(*all_locs) & counts
+        return F.when(keep, F.struct(enter_day.alias("rday"), *by_role(location, qty), zero.alias("s")))
 
     def sales_event(rday: Column, amount: Column, keep: Column) -> Column:
         roles = [zero.alias(f"q_{role}") for role, _ in _ROLE_OF]
         return F.when(keep, F.struct(rday.alias("rday"), *roles, amount.alias("s")))
 
-    lines = sales_and_returns_flagged(t.ledger.filter(F.col("day") <= F.lit(end + dt.timedelta(days=1))))
+    lines = sales_and_returns_flagged(ledger.filter(F.col("day") <= F.lit(end + dt.timedelta(days=1))))
     is_store_sale = F.col("_sale_or_return") & F.col("out_location").isin(*STORES)
     signed = (F.col("sign") * F.col("amount")).cast("decimal(18,2)")
     leave_day = F.date_add("day", SALES_WINDOW_DAYS)
@@ -162,11 +181,16 @@ def _cover_flows(t: Tables, start: dt.date, end: dt.date) -> DataFrame:
         sales_event(enter_day, signed, is_store_sale),
         sales_event(_report_day(leave_day, start), -signed, is_store_sale & (leave_day <= F.lit(end))),
     )
-    return (
+    flows = (
         lines.select("sku", F.explode(events).alias("e"))
         .filter(F.col("e").isNotNull())
         .select("sku", "e.*")
     )
+    if t.balances is None:
+        return flows
+    held = t.balances.before(month).filter(F.col("location").isin(*all_locs))
+    return flows.unionByName(held.select(
+        "sku", F.lit(start).alias("rday"), *by_role(F.col("location"), F.col("quantity")), zero.alias("s")))
 
 
 def days_of_cover_range(t: Tables, start: dt.date, end: dt.date) -> DataFrame:

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 from functools import cached_property
+from typing import TYPE_CHECKING
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,6 +13,9 @@ from pyspark.sql.types import StructType
 from daybook.schemas import EXTRA_TABLES, SOURCE_TABLES, ddl_of
 from daybook.sources.receipts import parse_receipts
 
+if TYPE_CHECKING:
+    from daybook.operators.balances import StockBalances
+
 
 class SchemaMismatch(ValueError):
     """A source table is missing a declared column or stores it with another type."""
@@ -53,6 +57,8 @@ class Tables:
         self.root = root
         self._cache: dict[str, DataFrame] = {}
         self._ledger: DataFrame | None = None
+        self._ledger_from: dt.date | None = None
+        self.balances: StockBalances | None = None
 
     def __getattr__(self, name: str) -> DataFrame:
         if name in SOURCE_TABLES + EXTRA_TABLES:
@@ -64,11 +70,11 @@ class Tables:
     @property
     def ledger(self) -> DataFrame:
         """Current ledger: the newest valid version of every ledger line."""
-        if self._ledger is None:
-            from daybook.operators.ledger import current_ledger
+        if self._ledger is not None and self._ledger_from is None:
+            return self._ledger
+        from daybook.operators.ledger import current_ledger
 
-            self._ledger = current_ledger(self.movements)
-        return self._ledger
+        return current_ledger(self.movements)
 
     def ledger_since(self, start: dt.date) -> DataFrame:
         """A current ledger that is complete for business days from `start` on.
@@ -77,15 +83,19 @@ class Tables:
         matter to those days. Leaving them out before the version merge lets the filter
         reach the scan; a day's report then reads and shuffles recent postings only.
         """
-        if self._ledger is not None:
+        if self._ledger is not None and (self._ledger_from is None or start >= self._ledger_from):
             return self._ledger
         from daybook.operators.ledger import current_ledger
 
         return current_ledger(self.movements.filter(F.col("updated_at") >= F.lit(start).cast("timestamp_ntz")))
 
-    def use_ledger(self, ledger: DataFrame) -> None:
-        """Use an already materialised current ledger (for example a merged table)."""
-        self._ledger = ledger
+    def use_ledger(self, ledger: DataFrame, start: dt.date | None = None) -> None:
+        """Use an already written current ledger, complete for all days or from `start` on."""
+        self._ledger, self._ledger_from = ledger, start
+
+    def use_balances(self, balances: StockBalances) -> None:
+        """Let stock reports start from stored month-end balances, which must be up to date."""
+        self.balances = balances
 
     @cached_property
     def receipts(self) -> DataFrame:

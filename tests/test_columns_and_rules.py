@@ -31,6 +31,15 @@ def test_safe_ratio_is_zero_on_zero_or_missing_denominator(spark):
     assert [float(x) for x in got] == [250.0, 0.0, 0.0]
 
 
+def test_percentages_are_rounded_once(spark):
+    pairs = [("1159.54", "16435.72"), ("1.00", "3.00"), ("-2.00", "3.00"), ("0.01", "99999999999.99")]
+    got = one_column(spark, [(Dec(n), Dec(d)) for n, d in pairs], "n decimal(28,2), d decimal(28,2)",
+                     money(safe_ratio("n", "d", 100)))
+    half_up = lambda x: x.quantize(Dec("0.01"), decimal.ROUND_HALF_UP)
+    assert got == [half_up(Dec(n) * 100 / Dec(d)) for n, d in pairs]
+    assert got[0] == Dec("7.05")  # 7.0549997, which six decimals would take for 7.055
+
+
 def test_cascade_discount(spark):
     rows = [(Dec("100.00"), Dec("10"), Dec("10"), None, None, None),
             (Dec("0.05"), Dec("10"), None, None, None, None),

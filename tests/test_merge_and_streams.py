@@ -52,37 +52,15 @@ def test_upserts_in_any_order_equal_current_ledger(spark, tmp_path):
     assert {r["line_id"] for r in table.read().collect()} == {1, 2, 5}
 
 
-def test_small_upsert_leaves_earlier_parts_alone(spark, tmp_path):
-    table = CurrentStateTable(spark, str(tmp_path / "t"))
-    table.upsert(ledger_rows(spark, VERSIONS))
-    first = table.parts()
-    table.upsert(ledger_rows(spark, [version(5, 2, 90, "7.00")]))
-    assert table.parts()[:-1] == first and len(table.parts()) == 2
-    table.upsert(ledger_rows(spark, []))
-    assert len(table.parts()) == 2
-    expected = current_ledger(ledger_rows(spark, [*VERSIONS, version(5, 2, 90, "7.00")]))
-    assert as_set(table.read()) == as_set(expected)
-    table.upsert(ledger_rows(spark, [version(n, 0, 0, "1.00") for n in range(10, 15)]))
-    assert len(table.parts()) == 1
-    assert table.read().count() == expected.count() + 5
-
-
-def test_stopped_upsert_loses_nothing(spark, tmp_path, monkeypatch):
+def test_repeated_upserts_change_nothing(spark, tmp_path):
     table = CurrentStateTable(spark, str(tmp_path / "t"))
     assert table.read().count() == 0
     table.upsert(ledger_rows(spark, VERSIONS[:4]))
-    before = as_set(table.read())
-
-    def stop(*_):
-        raise RuntimeError("stopped")
-
-    with monkeypatch.context() as m:
-        m.setattr(table, "_commit", stop)
-        with pytest.raises(RuntimeError):
-            table.upsert(ledger_rows(spark, VERSIONS[4:]))
-    assert as_set(table.read()) == before
+    table.upsert(ledger_rows(spark, []))
     table.upsert(ledger_rows(spark, VERSIONS[4:]))
-    assert as_set(table.read()) == as_set(current_ledger(ledger_rows(spark, VERSIONS)))
+    before = as_set(table.read())
+    table.upsert(ledger_rows(spark, VERSIONS[2:]))
+    assert as_set(table.read()) == before == as_set(current_ledger(ledger_rows(spark, VERSIONS)))
 
 
 def test_incremental_merge_stops_and_resumes(spark, tmp_path):
