@@ -25,7 +25,7 @@ from daybook.operators import ledger as L
 from daybook.operators import merge, pricing
 from daybook.operators.balances import StockBalances
 from daybook.operators.catalog import product_category as _product_category
-from daybook.plans import assortment, baskets, orders, products, sales, stock
+from daybook.plans import assortment, baskets, margin, orders, products, sales, stock
 from daybook.plans import receipts as receipt_plans
 from daybook.session import new_run_dir
 from daybook.sources import ingest
@@ -134,6 +134,11 @@ def store_category_sales_vs_target(spark: SparkSession, root: str, start: dt.dat
     return baskets.store_category_sales_vs_target(_t(spark, root), start, end)
 
 
+def monthly_gross_margin(spark: SparkSession, root: str) -> DataFrame:
+    """Revenue, cost at the purchase price of the day of sale, and margin by month, store and category."""
+    return margin.monthly_gross_margin(_t(spark, root))
+
+
 def products_bought_together(spark: SparkSession, root: str) -> DataFrame:
     """For every product, the five most often bought on the same receipt."""
     return baskets.products_bought_together(_t(spark, root))
