@@ -76,8 +76,12 @@ def ingest_movements(spark: SparkSession, movements: DataFrame, out_dir: str) ->
 
 
 def ingest_pos_receipts(spark: SparkSession, raw: DataFrame, out_dir: str) -> DataFrame:
-    """Write typed receipts and their quarantine under `out_dir`; return the typed receipts."""
-    res = _write(*split_receipts(raw), out_dir)
+    """Write typed receipts and their quarantine under `out_dir`; return the typed receipts.
+
+    Receipts are written in order of their day, so that a report on one day skips the others.
+    """
+    valid, rejected = split_receipts(raw)
+    res = _write(valid.repartitionByRange("day", "store").sortWithinPartitions("day"), rejected, out_dir)
     return spark.read.parquet(res.curated)
 
 
@@ -87,7 +91,9 @@ def ingest_receipt_lines(spark: SparkSession, lines: DataFrame, raw_receipts: Da
     Lines without a receipt, or whose receipt has no readable day, go to the quarantine as
     sent, with the reason. Lines sent twice are written once.
     """
-    attached = attach_receipts(lines, raw_receipts)
+    joined = f"{out_dir}/joined"  # both outputs come from it, so the join runs once
+    attach_receipts(lines, raw_receipts).write.parquet(joined)
+    attached = spark.read.parquet(joined)
     accepted = attached.filter(F.col("day").isNotNull()).select(
         "receipt_id", "line_no", "day", "store", "sku", "status", "quantity", "amount", "vat")
     reason = F.when(F.col("has_receipt"), F.lit(BAD_DAY)).otherwise(F.lit("no_receipt"))

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Sequence
 from functools import cached_property
 from typing import TYPE_CHECKING
 
@@ -10,19 +11,29 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from daybook.schemas import EXTRA_TABLES, SOURCE_TABLES, ddl_of
+from daybook.schemas import EXTRA_TABLES, SOURCE_TABLES, schema_of
 from daybook.sources.receipts import parse_receipts
 
 if TYPE_CHECKING:
     from daybook.operators.balances import StockBalances
+    from daybook.sources.connections import ConfiguredSources
 
 
 class SchemaMismatch(ValueError):
     """A source table is missing a declared column or stores it with another type."""
 
 
-def _declared(spark: SparkSession, table: str) -> StructType:
-    return spark.createDataFrame([], ddl_of(table)).schema
+def check_schema(table: str, stored: StructType, declared: StructType, untyped: Sequence[str] = ()) -> None:
+    """Fail if a declared column is missing or stored with another type; `untyped` ones need only exist."""
+    types = {f.name: f.dataType for f in stored.fields}
+    for f in declared.fields:
+        if f.name not in types:
+            raise SchemaMismatch(f"{table}: column {f.name} is missing")
+        if f.name not in untyped and types[f.name] != f.dataType:
+            raise SchemaMismatch(
+                f"{table}: column {f.name} is {types[f.name].simpleString()}, "
+                f"declared {f.dataType.simpleString()}"
+            )
 
 
 def read_table(spark: SparkSession, root: str, table: str) -> DataFrame:
@@ -31,30 +42,24 @@ def read_table(spark: SparkSession, root: str, table: str) -> DataFrame:
     Only the Parquet footers are read here; the check fails before any task runs.
     Columns come back in declared order, so later `select`s prune the scan.
     """
-    declared = _declared(spark, table)
+    declared = schema_of(table)
     df = spark.read.parquet(f"{root.rstrip('/')}/{table}.parquet")
-    stored = {f.name: f.dataType for f in df.schema.fields}
-    for f in declared.fields:
-        if f.name not in stored:
-            raise SchemaMismatch(f"{table}: column {f.name} is missing")
-        if stored[f.name] != f.dataType:
-            raise SchemaMismatch(
-                f"{table}: column {f.name} is {stored[f.name].simpleString()}, "
-                f"declared {f.dataType.simpleString()}"
-            )
-    return df.select(*[F.col(f.name) for f in declared.fields])
+    check_schema(table, df.schema, declared)
+    return df.select(*declared.names)
 
 
 class Tables:
     """The twelve source tables of one extract, loaded on first use.
 
     `ledger` and `receipts` are the cleaned views most reports start from; they are
-    plans, not materialised data, unless `use_ledger` has put a written table in place.
+    plans, not materialised data, unless `use_ledger` or `use_receipts` has put a written
+    table in place. Tables are Parquet files under `root`, or read as `sources` configures.
     """
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str = "", sources: ConfiguredSources | None = None):
         self.spark = spark
         self.root = root
+        self.sources = sources
         self._cache: dict[str, DataFrame] = {}
         self._ledger: DataFrame | None = None
         self._ledger_from: dt.date | None = None
@@ -63,7 +68,7 @@ class Tables:
     def __getattr__(self, name: str) -> DataFrame:
         if name in SOURCE_TABLES + EXTRA_TABLES:
             if name not in self._cache:
-                self._cache[name] = read_table(self.spark, self.root, name)
+                self._cache[name] = self.sources.read(name) if self.sources else read_table(self.spark, self.root, name)
             return self._cache[name]
         raise AttributeError(name)
 
@@ -97,6 +102,10 @@ class Tables:
         """Let stock reports start from stored month-end balances, which must be up to date."""
         self.balances = balances
 
+    def use_receipts(self, receipts: DataFrame) -> None:
+        """Use till receipts that ingestion has already typed, so that a report on some days reads those only."""
+        self.receipts = receipts
+
     @cached_property
     def receipts(self) -> DataFrame:
         """Till receipts with parsed day and normalised codes; repeats not yet removed."""
