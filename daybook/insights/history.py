@@ -1,11 +1,12 @@
 """The daily metric history: a table of (profile, day, section, label, value).
 
-Storage is append-only and partitioned by profile and day. Every write of a day is a
-*run* with its own id, recorded in a small runs table; a reader sees, for each
-(profile, day), only the metrics of that day's newest run. Rerunning a day therefore
-replaces exactly that day, also when the new run has no metrics at all, and never
-touches another profile's or another day's files. Superseded runs stay on disk until
-a maintenance job rewrites the table.
+Every write of some days is a *run* with a folder of its own, partitioned by profile and
+day, and a row for each day in a small runs table. A reader sees, for each (profile, day),
+only the metrics of that day's newest run. Rerunning a day therefore replaces exactly that
+day, also when the new run has no metrics at all, and never touches other files.
+
+`compact_history` is the maintenance for it: it merges the many small files and removes the
+folders of runs that no reader needs any more.
 """
 
 from __future__ import annotations
@@ -19,17 +20,51 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from daybook.config import ANOMALY_DAYS_BACK, HISTORY_DAYS_BACK
-from daybook.session import path_exists
+from daybook.session import made_folder, path_exists, remove_made_folder
 
 HISTORY_COLUMNS = "profile string, day date, section string, label string, value double"
-RUNS_COLUMNS = "profile string, day date, run_id string, written_at bigint"
+# `merged` tells runs that compaction wrote; they keep the time of the runs they stand for.
+RUNS_COLUMNS = "profile string, day date, run_id string, written_at bigint, merged boolean"
+_ROW_COLUMNS = "section string, label string, value double, run_id string, profile string, day date"
 # Upper bound on the tasks writing one history batch.
 WRITE_TASKS = 200
+# From this many days on, a write gives each day to one task.
+MANY_DAYS = 32
+
+
+def _folder(path: str, merged: bool, run_id: str = "") -> str:
+    kind = "merged" if merged else "metrics"
+    return f"{path.rstrip('/')}/{kind}" + (f"/run_id={run_id}" if run_id else "")
+
+
+def _runs(spark: SparkSession, path: str) -> DataFrame:
+    runs = f"{path.rstrip('/')}/runs"
+    if not path_exists(spark, runs):
+        return spark.createDataFrame([], RUNS_COLUMNS)
+    return spark.read.schema(RUNS_COLUMNS).parquet(runs)
+
+
+def _record(spark: SparkSession, path: str, runs: DataFrame) -> None:
+    """Let readers see runs: one file that appears at once."""
+    runs.coalesce(1).write.mode("append").parquet(f"{path.rstrip('/')}/runs")
+
+
+def _newest(runs: DataFrame) -> DataFrame:
+    """The run that counts for each (profile, day): the last written, or what compaction made of it."""
+    return runs.groupBy("profile", "day").agg(
+        F.max(F.struct("written_at", "merged", "run_id")).alias("run")).select("profile", "day", "run.*")
 
 
-def _paths(path: str) -> tuple[str, str]:
-    root = path.rstrip("/")
-    return f"{root}/metrics", f"{root}/runs"
+def _stored(spark: SparkSession, path: str, newest: DataFrame) -> DataFrame:
+    """The metrics of the given runs' days, from both kinds of folders."""
+    out = spark.createDataFrame([], _ROW_COLUMNS)
+    for merged in (False, True):
+        folder = _folder(path, merged)
+        if path_exists(spark, folder):
+            wanted = newest.where(F.col("merged") == merged).select("profile", "day", "run_id")
+            rows = spark.read.schema(_ROW_COLUMNS).parquet(folder)
+            out = out.unionByName(rows.join(F.broadcast(wanted), ["profile", "day", "run_id"], "left_semi"))
+    return out
 
 
 def write_history(spark: SparkSession, path: str, metrics: DataFrame, profile: str,
@@ -41,26 +76,21 @@ def write_history(spark: SparkSession, path: str, metrics: DataFrame, profile: s
     (found with one small distinct query). Values are rounded to 2 places. Returns the
     run id.
     """
-    metrics_path, runs_path = _paths(path)
     run_id = uuid.uuid4().hex
     written_at = time.time_ns()
     if days is None:
         days = [r["day"] for r in metrics.select("day").distinct().collect()]
     days = sorted(set(days))
-    (
-        metrics.select(
-            F.lit(profile).alias("profile"), F.col("day").cast("date").alias("day"),
-            "section", "label", F.round(F.col("value").cast("double"), 2).alias("value"),
-            F.lit(run_id).alias("run_id"),
-        )
-        # One task per group of days, so each day partition gets one file and the files
-        # are written in parallel; an explicit count also keeps adaptive execution from
-        # folding a small history into a single writing task.
-        .repartition(max(1, min(len(days), WRITE_TASKS)), "profile", "day")
-        .write.mode("append").partitionBy("profile", "day").parquet(metrics_path)
-    )
-    runs = spark.createDataFrame([(profile, d, run_id, written_at) for d in days], RUNS_COLUMNS)
-    runs.coalesce(1).write.mode("append").parquet(runs_path)
+    rows = metrics.select(
+        F.lit(profile).alias("profile"), F.col("day").cast("date").alias("day"),
+        "section", "label", F.round(F.col("value").cast("double"), 2).alias("value"))
+    # A few days may hold very many metrics, so a day is split by size. Many days are shared
+    # out among the tasks instead: each then gets one file, and small ones are written side by side.
+    rows = (rows.hint("rebalance", "profile", "day") if len(days) < MANY_DAYS
+            else rows.repartition(min(len(days), WRITE_TASKS), "profile", "day"))
+    folder = made_folder(_folder(path, False, run_id))
+    rows.write.partitionBy("profile", "day").parquet(folder)
+    _record(spark, path, spark.createDataFrame([(profile, d, run_id, written_at, False) for d in days], RUNS_COLUMNS))
     return run_id
 
 
@@ -70,20 +100,42 @@ def read_history(spark: SparkSession, path: str, profile: str | None = None) ->
     The runs table holds one small row per written day, so the newest-run choice is a
     broadcast-sized aggregate; the metrics scan is pruned to the profile's partitions.
     """
-    metrics_path, runs_path = _paths(path)
-    if not path_exists(spark, runs_path):
-        return spark.createDataFrame([], HISTORY_COLUMNS)
-    runs = spark.read.parquet(runs_path)
-    metrics = spark.read.parquet(metrics_path)
+    runs = _runs(spark, path)
     if profile is not None:
         runs = runs.filter(F.col("profile") == profile)
-        metrics = metrics.filter(F.col("profile") == profile)
-    newest = runs.groupBy("profile", "day").agg(
-        F.max_by("run_id", F.struct("written_at", "run_id")).alias("run_id")
-    )
-    return metrics.join(newest, ["profile", "day", "run_id"], "left_semi").select(
-        "profile", F.col("day").cast("date").alias("day"), "section", "label", "value"
-    )
+    return _stored(spark, path, _newest(runs)).select("profile", "day", "section", "label", "value")
+
+
+def compact_history(spark: SparkSession, path: str) -> list[str]:
+    """Merge small files and remove replaced runs; returns the folders left that no reader needs.
+
+    The days that count are copied from all runs that hold few of them or have been replaced in
+    part, into files by profile and in order of day. The copy counts as soon as the runs table names
+    it, and only then are folders removed, so a stop at any point changes no row. A later write
+    of a day still replaces it. Nobody may write or read the history while folders are removed.
+
+    Only folders that this process made are removed. Those of earlier ones are returned, for a
+    storage rule or an operator to remove.
+    """
+    runs = _runs(spark, path)
+    newest = _newest(runs)
+    whole = runs.where("merged").join(newest.select("profile", "day", "run_id", F.lit(True).alias("counts")),
+                                      ["profile", "day", "run_id"], "left").groupBy("run_id").agg(
+        F.every(F.coalesce("counts", F.lit(False))).alias("whole")).where("whole").select("run_id")
+    todo = newest.join(F.broadcast(whole), "run_id", "left_anti")
+    if not todo.isEmpty():
+        run_id = uuid.uuid4().hex
+        folder = made_folder(_folder(path, True, run_id))
+        _stored(spark, path, todo).select("profile", "day", "section", "label", "value").repartitionByRange(
+            "profile", "day", "section", "label").sortWithinPartitions("profile", "day").write.partitionBy("profile").parquet(folder)
+        _record(spark, path, todo.select("profile", "day", F.lit(run_id).alias("run_id"), "written_at", F.lit(True).alias("merged")))
+    needed = {r.run_id for r in _newest(_runs(spark, path)).select("run_id").distinct().collect()}
+    left = []
+    for r in _runs(spark, path).select("run_id", "merged").distinct().collect():
+        folder = _folder(path, r.merged, r.run_id)
+        if r.run_id not in needed and path_exists(spark, folder) and not remove_made_folder(spark, folder):
+            left.append(folder)
+    return left
 
 
 def days_before(history: DataFrame, as_of: dt.date, days_back: int = HISTORY_DAYS_BACK) -> DataFrame:

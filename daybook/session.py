@@ -70,6 +70,25 @@ def _hadoop_path(spark: SparkSession, path: str):
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
 
 
+_made: set[str] = set()
+
+
+def made_folder(path: str) -> str:
+    """Note that this process is about to make a new folder, so that it may remove it later."""
+    _made.add(path)
+    return path
+
+
+def remove_made_folder(spark: SparkSession, path: str) -> bool:
+    """Remove a folder if this process made it; any other stays, and the answer is False."""
+    if path not in _made:
+        return False
+    fs, p = _hadoop_path(spark, path)
+    fs.delete(p, True)
+    _made.discard(path)
+    return True
+
+
 def path_exists(spark: SparkSession, path: str) -> bool:
     """Whether a file or folder exists, on any file system the session can reach."""
     fs, p = _hadoop_path(spark, path)

@@ -137,6 +137,38 @@ def test_history_rewrite_replaces_only_that_day(spark, tmp_path):
     assert got == expected
 
 
+def test_compaction_keeps_every_row_and_removes_replaced_runs(spark, tmp_path, monkeypatch):
+    path = str(tmp_path / "history")
+    rows = [(day(i), "s", "a", float(i)) for i in range(4)]
+    write = lambda changed, profile, days=None: H.write_history(spark, path, _history(spark, changed), profile, days)
+    read = lambda: sorted(tuple(r) for r in H.read_history(spark, path).collect())
+    folders = lambda: {p.name for kind in ("metrics", "merged") for p in (tmp_path / "history" / kind).glob("run_id=*")}
+    write(rows, "007")
+    write(rows, "p2")
+    write([(day(1), "s", "a", 99.0)], "007", [day(1), day(2)])
+    before = read()
+    assert len(before) == 7 and before[0][0] == "007"
+
+    def stop(*_):
+        raise RuntimeError("stopped")
+
+    for step in ("_record", "remove_made_folder"):  # after the copy, and after it counts
+        with monkeypatch.context() as m:
+            m.setattr(H, step, stop)
+            with pytest.raises(RuntimeError):
+                H.compact_history(spark, path)
+        assert read() == before
+    assert H.compact_history(spark, path) == [] and read() == before
+    kept = folders()
+    assert len(list((tmp_path / "history" / "metrics").glob("run_id=*"))) == 0
+    assert H.compact_history(spark, path) == [] and folders() == kept  # nothing left to do
+    write([(day(3), "s", "a", 5.0)], "p2", [day(3)])  # a later write still replaces its day
+    after = read()
+    assert ("p2", day(3), "s", "a", 5.0) in after and len(after) == 7
+    monkeypatch.setattr("daybook.session._made", set())  # as a later process would
+    assert len(H.compact_history(spark, path)) == 2 and read() == after
+
+
 def _brute_baseline(rows, days_back=7):
     out = {}
     for d, s, lab, v in rows:
