@@ -93,7 +93,7 @@ def total_row_flag(df: DataFrame) -> Column:
     cols = text_columns(df)
     if not cols:
         return F.lit(False)
-    cells = F.array(*[F.upper(F.trim(F.col(c))) for c in cols])
+    cells = F.array(*[F.upper(F.trim(F.col(f"`{c}`"))) for c in cols])
     pred = detected_total()
     return F.coalesce(F.exists(cells, lambda x: F.coalesce(pred(x), F.lit(False))), F.lit(False))
 

@@ -8,6 +8,7 @@ them in a fresh folder under the session's shared checkpoint folder.
 from __future__ import annotations
 
 import datetime as dt
+import logging
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
@@ -25,7 +26,7 @@ from daybook.operators import ledger as L
 from daybook.operators import merge, pricing
 from daybook.operators.balances import StockBalances
 from daybook.operators.catalog import product_category as _product_category
-from daybook.plans import assortment, baskets, margin, orders, products, sales, stock
+from daybook.plans import assortment, baskets, demand, margin, orders, products, sales, stock
 from daybook.plans import receipts as receipt_plans
 from daybook.session import new_run_dir
 from daybook.sources import ingest
@@ -34,6 +35,9 @@ from daybook.sources.tables import Tables
 from daybook.streaming import streams
 
 
+log = logging.getLogger(__name__)
+
+
 def _t(spark: SparkSession, root: str) -> Tables:
     return Tables(spark, root)
 
@@ -139,6 +143,15 @@ def monthly_gross_margin(spark: SparkSession, root: str) -> DataFrame:
     return margin.monthly_gross_margin(_t(spark, root))
 
 
+def demand_forecast(spark: SparkSession, root: str, last_day: dt.date = DEFAULT_AS_OF - dt.timedelta(days=8)) -> DataFrame:
+    """Quantity every store will sell of each product in the week after `last_day`; logs past weeks' errors."""
+    made = demand.forecast_demand(_t(spark, root), last_day)
+    for r in made.errors.orderBy("origin").collect():  # one row a week
+        log.info("Week after %s: squared error %.1f, naive forecast %.1f, over %d series", r.origin, r.squared_error,
+                 r.naive_squared_error, r.series)
+    return made.forecasts
+
+
 def products_bought_together(spark: SparkSession, root: str) -> DataFrame:
     """For every product, the five most often bought on the same receipt."""
     return baskets.products_bought_together(_t(spark, root))
