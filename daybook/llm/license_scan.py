@@ -34,28 +34,54 @@ TEMPLATES = {
     "This work is licensed under the GNU General Public License, version 3.": "gpl-3",
     "This work is licensed under the GNU General Public License.": "gpl",
     "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General Public License": "gpl",
+    "This work is licensed under the GNU Lesser General Public License, version 3.": "lgpl-3",
+    "This work is licensed under the GNU Lesser General Public License.": "lgpl",
+    "This library is free software: you can redistribute it and/or modify it under the terms of the GNU Lesser General Public License": "lgpl",
+    "This work is licensed under the GNU Affero General Public License, version 3.": "agpl-3",
+    "This work is licensed under the GNU Affero General Public License.": "agpl",
+    "This program is free software: you can redistribute it and/or modify it under the terms of the GNU Affero General Public License": "agpl",
     "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files": "mit",
     "Released under the MIT License.": "mit",
-    "Licensed under CC BY-NC 4.0.": "cc-by-nc",
     "Licensed under the Apache License, Version 2.0.": "apache-2",
     "Licensed under the Apache License, Version 2.0; you may not use this file except in compliance with the License.": "apache-2",
     "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met": "bsd",
+    "Released under the BSD License.": "bsd",
     "This work is licensed under a Creative Commons Attribution 4.0 International License.": "cc-by",
     "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License.": "cc-by-sa",
     "This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 International License.": "cc-by-nc",
+    "This work is licensed under a Creative Commons Attribution-NoDerivatives 4.0 International License.": "cc-by-nd",
+    "This work is licensed under a Creative Commons Attribution-NonCommercial-ShareAlike 4.0 International License.": "cc-by-nc-sa",
+    "This work is licensed under a Creative Commons Attribution-NonCommercial-NoDerivatives 4.0 International License.": "cc-by-nc-nd",
+    "Licensed under CC BY 4.0.": "cc-by",
+    "Licensed under CC BY-SA 4.0.": "cc-by-sa",
+    "Licensed under CC BY-NC 4.0.": "cc-by-nc",
+    "Licensed under CC BY-ND 4.0.": "cc-by-nd",
+    "Licensed under CC BY-NC-SA 4.0.": "cc-by-nc-sa",
+    "Licensed under CC BY-NC-ND 4.0.": "cc-by-nc-nd",
     "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.": "mpl-2",
 }
-# Words that tell a license from others. A block needs those that stand in the template.
+# Words that tell a license from others. A block needs those that stand in the template, and
+# may have none of another license of the same family.
 TELLING_WORDS = {
     "gpl": "gnu",
     "gpl-3": "gnu 3",
+    "lgpl": "gnu lesser",
+    "lgpl-3": "gnu lesser 3",
+    "agpl": "gnu affero",
+    "agpl-3": "gnu affero 3",
     "mit": "mit",
+    "bsd": "bsd",
     "apache-2": "apache 2",
     "mpl-2": "mozilla 2",
-    "cc-by": "attribution",
-    "cc-by-sa": "sharealike",
-    "cc-by-nc": "noncommercial nc",
+    "cc-by": "attribution by",
+    "cc-by-sa": "attribution by sharealike sa",
+    "cc-by-nc": "attribution by noncommercial nc",
+    "cc-by-nd": "attribution by noderivatives nd",
+    "cc-by-nc-sa": "attribution by noncommercial nc sharealike sa",
+    "cc-by-nc-nd": "attribution by noncommercial nc noderivatives nd",
 }
+# Words of which a notice has exactly those of its own license.
+FAMILIES = ("lesser affero", "sharealike sa noncommercial nc noderivatives nd")
 CONTAINMENT = 0.9
 # Words in a block that may span lines, for each word of the template: leaves room for comment marks.
 BLOCK_LENGTH = 1.25
@@ -120,12 +146,15 @@ class _Scanner:
             for word in ordered[:len(ordered) - least + 1]:
                 index.setdefault(word, []).append(len(self.templates))
             own = set(ordered)
-            needed = own & set(_word_hashes(telling.get(label, "")).tolist())
+            telling_words = set(telling.get(label, "").split())
+            needed = own & set(_word_hashes(" ".join(telling_words)).tolist())
+            barred = {word for family in FAMILIES if telling_words for word in family.split()} - telling_words
             # A notice of a longer template holds this one whole, and counts for the longer one only.
             # Its further words, and how far from a block they may stand.
             longer = [(other - own, int(np.ceil(BLOCK_LENGTH * (len(other) - least))))
                       for other, name in contents if name != label and own < other]
-            self.templates.append((ordered, least, label, block_words(text), needed, longer))
+            self.templates.append((ordered, least, label, block_words(text), needed, longer,
+                                   set(_word_hashes(" ".join(sorted(barred))).tolist())))
         self.index = index
         self.rare = np.array(sorted(index), np.uint64)
         self.table = _table(self.rare) if index else None
@@ -187,10 +216,10 @@ class _Scanner:
 
     def _match(self, t: int, w: wb.Words, d: int, first: int, last: int, found: dict[str, float]) -> None:
         """Compare a template with the words from `first` to before `last`, which stand in text `d`."""
-        ordered, _, label, _, needed, longer = self.templates[t]
+        ordered, _, label, _, needed, longer, barred = self.templates[t]
         block = set(w.hash[first:last].tolist())
         common = self._common(t, block)
-        if not common or not needed <= block:
+        if not common or not needed <= block or barred & block:
             return
         for rest, near in longer:
             if rest <= set(w.hash[max(w.bounds[d], first - near):min(w.bounds[d + 1], last + near)].tolist()):
@@ -206,8 +235,8 @@ def scan_licenses(df: DataFrame, text: str = "text", templates: dict[str, str] =
     Words are runs of ASCII letters and digits and of any characters beyond ASCII, with A-Z
     lower-cased. A null or empty text has no words, places or notices. Every line, and every
     run of `block_words` words, that holds at least the share `containment` of a template's
-    different words is found, if it has the template's `telling` words and isn't a notice of a
-    longer template that has all words of this one.
+    different words is found, if it has the template's `telling` words, has none that tell a related
+    license, and isn't a notice of a longer template that has all words of this one.
     """
     words = np.unique(np.concatenate([np.zeros(0, np.uint64), *map(_word_hashes, templates)]))
     frequency = document_frequencies(df, words, text) if len(words) else words

@@ -2,7 +2,8 @@
 
 Strict patterns find e-mail addresses, IP addresses, card and phone numbers; looser ones
 propose further candidates of the same kinds. A format check, a gazetteer, the words before
-a span and the characters around it each vote for or against it, or abstain. Expectation
+a span, the characters around it and the numbers among which it stands each vote for or
+against it, or abstain. Expectation
 maximisation estimates from all votes of the corpus how reliable each labeler is, and the
 resulting probabilities train the final classifier of spans. Spans of the strict patterns
 always stay; the classifier decides on the others.
@@ -14,7 +15,7 @@ import re
 from bisect import bisect_left
 from collections.abc import Iterator
 from dataclasses import dataclass
-from itertools import accumulate
+from itertools import accumulate, product
 
 import numpy as np
 import pyarrow as pa
@@ -25,8 +26,13 @@ from pyspark.sql.types import ArrayType, BooleanType, IntegerType, LongType, Str
 from daybook.llm.frames import add_from_text
 
 KINDS = ("email", "ip", "card", "phone")
-LABELERS = ("format", "gazetteer", "context", "surroundings")
+LABELERS = ("format", "gazetteer", "context", "surroundings", "crowd")
 ACCEPTED = 0.9
+# Chances of a vote against, none and for, which a labeler is believed to have before any vote is
+# seen, and how many votes this belief is worth. False spans mirror true ones.
+PRIOR_CHANCES, PRIOR_VOTES = (0.1, 0.3, 0.6), 20
+# More digits than these right around a number make it part of a table, not a card or phone.
+CROWD_DIGITS, CROWD_REACH = 48, 120
 
 # Every number-like span lies within such a run, so one scan of the text finds them all.
 _NUMERIC_RUN = re.compile(r"[0-9+][0-9 ().+-]*")
@@ -37,6 +43,7 @@ _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 _LOCAL = frozenset("abcdefghijklmnopqrstuvwxyzABCDEFGHIJKLMNOPQRSTUVWXYZ0123456789._%+-")
 # Candidates beyond the strict patterns.
 _SPELLED_EMAIL = re.compile(r"[A-Za-z0-9._%+-]{1,64} ?[(\[]at[)\]] ?[A-Za-z0-9-]{1,63}(?: ?(?:\.|[(\[]dot[)\]]) ?[A-Za-z0-9-]{1,63}){1,8}")
+_TABLE_START, _TABLE_END = re.compile(r"[0-9\s.,;|+()-]*"), re.compile(r"[0-9\s.,;|+()-]*\Z")
 _DIGIT_GROUP = re.compile(r"[0-9]+")
 _NATIONAL_PHONE = re.compile(r"(?<![0-9+(.-])(?:\([0-9]{3}\) ?|[0-9]{3}[ .-])[0-9]{3}[ .-][0-9]{4}(?![0-9])")
 
@@ -122,6 +129,12 @@ def _cards_among_digits(text: str) -> Iterator[tuple[int, int]]:
                         yield start, b
 
 
+def _crowded(text: str, start: int, end: int) -> bool:
+    """Whether a number stands in a long row or table of numbers."""
+    before, after = text[max(0, start - CROWD_REACH):start], text[end:end + CROWD_REACH]
+    return len(_digits(_TABLE_END.search(before)[0])) + len(_digits(_TABLE_START.match(after)[0])) > CROWD_DIGITS
+
+
 def _votes(text: str, kind: str, start: int, end: int, strict: bool) -> tuple[int, ...]:
     """A vote of each labeler: 1 for personal data, -1 against it, 0 for none."""
     span, before = text[start:end], text[max(0, start - 40):start]
@@ -136,7 +149,8 @@ def _votes(text: str, kind: str, start: int, end: int, strict: bool) -> tuple[in
         known = len(set(digits)) > 2 and digits.lstrip("1")[:1] not in ("", "0")
     cue = 1 if _CUES[kind].search(before) else -1 if _OTHER.search(before) else 0
     inside = (start > 0 and text[start - 1].isalnum()) or (end < len(text) and text[end].isalnum())
-    return int(strict), 1 if known else -1, cue, -1 if inside else 1
+    crowd = 0 if kind == "email" else -1 if _crowded(text, start, end) else 1
+    return int(strict), 1 if known else -1, cue, -1 if inside else 1, crowd
 
 
 def candidates(text: str) -> list[dict]:
@@ -167,7 +181,7 @@ def add_candidates(df: DataFrame, text: str = "text", into: str = "candidates",
 
 
 def vote_counts(found: DataFrame) -> list[tuple[str, tuple[int, ...], int]]:
-    """How often each combination of votes occurs in the corpus; at most 81 for each kind."""
+    """How often each combination of votes occurs in the corpus; at most 243 for each kind."""
     spans = found.select(F.explode("candidates").alias("c")).groupBy("c.kind", "c.votes").count()
     return [(r["kind"], tuple(r["votes"]), r["count"]) for r in spans.orderBy("kind", "votes").collect()]
 
@@ -176,15 +190,17 @@ def label_votes(votes: np.ndarray, counts: np.ndarray, steps: int = 50) -> np.nd
     """Probability that spans with given votes are personal data, by expectation maximisation.
 
     Each labeler has its own chances of voting for, against or not at all, for true and for
-    false spans. The estimate starts from the majority, and smoothing keeps it defined for
-    few or uniform votes.
+    false spans. The estimate starts from the majority. Votes that the corpus hardly holds keep
+    the meaning that labelers are believed to give them, so a vote against counts even if no
+    span had one so far.
     """
+    belief = PRIOR_VOTES * np.array(PRIOR_CHANCES)
     p = np.clip(0.5 + 0.15 * votes.sum(1), 0.05, 0.95)
     cast = np.stack([votes == v for v in (-1, 0, 1)], axis=2).astype(float)
     for _ in range(steps):
         sides = []
-        for weight in (p * counts, (1 - p) * counts):
-            chance = np.einsum("i,ijv->jv", weight, cast) + 0.5
+        for weight, believed in ((p * counts, belief), ((1 - p) * counts, belief[::-1])):
+            chance = np.einsum("i,ijv->jv", weight, cast) + believed
             chance /= chance.sum(1, keepdims=True)
             prior = (weight.sum() + 1) / (counts.sum() + 2)
             sides.append(np.log(prior) + np.einsum("ijv,jv->i", cast, np.log(chance)))
@@ -209,12 +225,18 @@ class SpanClassifier:
 
 
 def train(counts: list[tuple[str, tuple[int, ...], int]], steps: int = 500) -> SpanClassifier:
-    """Fit the span classifier to the labelers' combined opinion on all candidates."""
+    """Fit the span classifier to the labelers' combined opinion on all candidates.
+
+    Combinations of votes that don't occur take part with a small weight, so that the classifier
+    knows what to make of them in another text.
+    """
+    possible = list(product((-1, 0, 1), repeat=len(LABELERS)))
     weights = {}
     for kind in sorted({k for k, _, _ in counts}):
-        rows = [(v, n) for k, v, n in counts if k == kind]
-        votes, n = np.array([v for v, _ in rows]), np.array([n for _, n in rows], float)
+        seen = {v: n for k, v, n in counts if k == kind}
+        votes, n = np.array(possible), np.array([seen.get(v, 0) for v in possible], float)
         target = label_votes(votes, n)
+        n += max(n.sum(), 1) / len(n)
         x = np.column_stack([votes, np.ones(len(votes))])
         w = np.zeros(x.shape[1])
         for _ in range(steps):

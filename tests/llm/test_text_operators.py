@@ -2,6 +2,7 @@
 
 import hashlib
 import os
+import random
 import re
 
 import numpy as np
@@ -231,3 +232,48 @@ def test_one_word_tells_licenses_apart(spark):
              "compliance with the License.": []}
     df = spark.createDataFrame([(t,) for t in texts], "text string")
     assert {r.text: [n.label for n in r.notices] for r in license_scan.scan_licenses(df).collect()} == texts
+
+
+def test_plain_numbers_are_no_personal_data(spark):
+    rng = random.Random(1)
+    number = lambda: str(rng.randrange(1000, 10000))  # made-up tables, long rows and short ones
+    tables = [" ".join(number() for _ in range(400)), "\n".join(" ".join(number() for _ in range(10)) for _ in range(60))]
+    text = "paid by card 4111 1111 1111 1111 12 27 and then left"  # a made-up card number
+    df = spark.createDataFrame([(t,) for t in [*tables, text]], "text string")
+    assert len(personal_data.candidates(tables[0])) > 10
+    found = {r.text: [r.text[s.start:s.end] for s in r.spans] for r in personal_data.find_personal_data(df).collect()}
+    assert found[tables[0]] == [] and found[tables[1]] == []
+    assert any(s.startswith("4111 1111 1111 1111") for s in found[text])
+
+
+def test_strict_patterns_match_their_regular_expressions():
+    patterns = {"email": r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+", "ip": r"[0-9]+(?:\.[0-9]+){3}",
+                "card": r"[0-9](?:[\x20-]?[0-9])+", "phone": r"\+[0-9][\x20().0-9-]+[0-9]"}
+    digits = lambda m: re.sub("[^0-9]", "", m)
+    luhn = lambda d: sum(int(c) if i % 2 == 0 else sum(divmod(2 * int(c), 10)) for i, c in enumerate(reversed(d))) % 10 == 0
+    holds = {"email": lambda m: True, "ip": lambda m: all(int(p) <= 255 for p in m.split(".")),
+             "card": lambda m: 13 <= len(digits(m)) <= 19 and luhn(digits(m)), "phone": lambda m: 9 <= len(digits(m)) <= 15}
+    rng = random.Random(8)
+    parts = [*"0123456789" * 2, *" .-+()@a_", "12.3.255.4", "4111111111111111", "4111 1111 1111 1111", "+1 212 555 0100", "x@y.zz"]
+    for _ in range(20_000):
+        text = "".join(rng.choice(parts) for _ in range(rng.randint(1, 16)))
+        expected = [(k, *m.span()) for k, p in patterns.items() for m in re.finditer(p, text) if holds[k](m[0])]
+        assert personal_data.base_spans(text) == expected, text
+
+
+def test_related_licenses_are_told_apart(spark):
+    cc = "This work is licensed under a Creative Commons Attribution%s 4.0 International License."
+    gnu = "This work is licensed under the GNU %s Public License, version 3."
+    texts = {gnu % "General": "gpl-3", gnu % "Lesser General": "lgpl-3", gnu % "Affero General": "agpl-3",
+             (gnu % "Lesser General").replace(", version 3", ""): "lgpl", (gnu % "Affero General").replace(", version 3", ""): "agpl",
+             "This library is free software; you can redistribute it and/or modify it under the terms of the GNU Lesser General "
+             "Public License as published by the Free Software Foundation": "lgpl",
+             "This program is free software: you can redistribute it and/or modify it under the terms of the GNU Affero General "
+             "Public License as published by the Free Software Foundation": "agpl", "Released under the BSD License.": "bsd"}
+    for words, short in (("", ""), ("-ShareAlike", "-sa"), ("-NonCommercial", "-nc"), ("-NoDerivatives", "-nd"),
+                         ("-NonCommercial-ShareAlike", "-nc-sa"), ("-NonCommercial-NoDerivatives", "-nc-nd")):
+        texts[cc % words] = texts[f"Licensed under CC BY{short.upper()} 4.0."] = f"cc-by{short}"
+    df = spark.createDataFrame([(t,) for t in texts] + [("As said. " + t + " More follows.",) for t in texts], "text string")
+    for r in license_scan.scan_licenses(df).collect():
+        text = r.text.removeprefix("As said. ").removesuffix(" More follows.")
+        assert [n.label for n in r.notices] == [texts[text]], r.text
