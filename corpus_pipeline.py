@@ -6,6 +6,8 @@ cluster's shared folder and read again, so a lost executor never repeats earlier
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,11 +17,16 @@ from daybook.llm.frames import stage
 
 def _whole(docs: DataFrame) -> DataFrame:
     """The text, and the other columns as a struct, so that no added column can clash with theirs."""
-    return docs.select(F.struct(*[c for c in docs.columns if c != "text"]).alias("doc"), "text")
+    return docs.select(F.struct(*_quoted(c for c in docs.columns if c != "text")).alias("doc"), "text")
+
+
+def _quoted(names: Iterable[str]) -> list[str]:
+    """Column names as Spark reads them when they hold dots."""
+    return [f"`{name}`" for name in names]
 
 
 def _kept(docs: DataFrame, judged: DataFrame, condition: Column) -> DataFrame:
-    return judged.where(condition).select("doc.*", "text").select(docs.columns)
+    return judged.where(condition).select("doc.*", "text").select(_quoted(docs.columns))
 
 
 def good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -38,12 +45,13 @@ def not_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 def one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one document of each group of near duplicates: five-word n-grams, similarity 0.8.
 
-    The one with the smallest id stays. Rows without an id can't be told apart and all stay.
+    Rows are told apart by a number of their own, so different texts that share an id, or have
+    none, all stay. Empty texts are alike with nothing.
     """
-    groups = ngram_join.near_duplicate_groups(docs, size=5, percent=80)
-    first = groups.where("doc_id = component_id").select("doc_id").distinct()
-    return docs.join(first, "doc_id", "left_semi").dropDuplicates(["doc_id"]).select(docs.columns).union(
-        docs.where("doc_id IS NULL"))
+    rows = stage(docs.withColumn("__row", F.monotonically_increasing_id()), "numbered")
+    groups = ngram_join.near_duplicate_groups(rows.select(F.col("__row").alias("doc_id"), "text"), size=5, percent=80)
+    first = groups.where("doc_id = component_id").select(F.col("doc_id").alias("__row"))
+    return rows.join(first, "__row", "left_semi").select(_quoted(docs.columns))
 
 
 def redacted(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -52,7 +60,7 @@ def redacted(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     out = found.select("doc.*", personal_data.redact(F.col("text"), F.col("spans")).alias("text"))
     if "n_chars" in docs.columns:
         out = out.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
-    return out.select(docs.columns)
+    return out.select(_quoted(docs.columns))
 
 
 def packed(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
