@@ -14,8 +14,10 @@ import datetime as dt
 import time
 import uuid
 from collections.abc import Sequence
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, DecimalType, DoubleType, FloatType
@@ -26,11 +28,14 @@ from daybook.insights import history as H
 from daybook.insights.metrics import configured_metrics
 from daybook.insights.summaries import Section, all_metrics, daily_digest, kpi_cards, section_summaries
 from daybook.operators.balances import StockBalances
+from daybook.operators.ledger import stock_movements
 from daybook.plans import orders, sales, stock
 from daybook.reports import REPORTS, build_section, key_columns, section_order, selected_reports, spec_of
 from daybook.session import new_run_dir
 from daybook.sources.tables import Tables
 
+# Reports that run side by side.
+REPORTS_AT_ONCE = 4
 STATUS_COLUMNS = "position int, report string, success boolean, row_count bigint, error string"
 RUN_LOG_COLUMNS = (
     "run_id string, finished_at timestamp, profile string, as_of date, reports int, "
@@ -64,23 +69,71 @@ def run_reports(spark: SparkSession, t: Tables, as_of: dt.date, out_dir: str,
     row count comes back from the written files' footers.
     """
     chosen = selected_reports(manifest, profile)
+    outcomes = _build_sections(spark, t, as_of, out_dir, chosen)
+    rows = [(pos, spec.name, *outcomes[spec.name].status) for pos, spec in enumerate(chosen, start=1)]
+    paths = {spec.name: outcomes[spec.name].path for spec in chosen if outcomes[spec.name].error is None}
+    return ReportRun(spark.createDataFrame(rows, STATUS_COLUMNS), paths, len(chosen) - len(paths))
+
+
+@dataclass(frozen=True)
+class _Outcome:
+    """Where a report's section was written and how many rows it has, or why it failed."""
+
+    path: str
+    rows: int = 0
+    error: str | None = None
+
+    @property
+    def status(self) -> tuple[bool, int, str | None]:
+        return self.error is None, self.rows, self.error
+
+
+def _build_sections(spark: SparkSession, t: Tables, as_of: dt.date, out_dir: str, specs: Sequence[ReportSpec]
+                    ) -> dict[str, _Outcome]:
+    """Write each report under `out_dir/<name>`, several at a time.
+
+    A single report rarely keeps a cluster busy to its end, so the next ones fill the gaps.
+    """
+    out_dir = out_dir.rstrip("/")
     start = None if t.balances is None else stock.first_ledger_day(as_of - dt.timedelta(days=1))
     try:
-        share_current_ledger(spark, t, f"{out_dir.rstrip('/')}/_current_ledger", start)
+        share_current_ledger(spark, t, f"{out_dir}/_current_ledger", start)
     except Exception:  # reports that need the ledger then fail by themselves, the others still run
         pass
-    rows, paths, failed = [], {}, 0
-    for pos, spec in enumerate(chosen, start=1):
-        path = f"{out_dir.rstrip('/')}/{spec.name}"
+
+    def build(spec: ReportSpec) -> _Outcome:
+        path = f"{out_dir}/{spec.name}"
+        spark.sparkContext.setLocalProperty("spark.scheduler.pool", spec.name)
         try:
-            build_section(t, spec.name, as_of).write.mode("overwrite").parquet(path)
-            n = spark.read.parquet(path).count()
-            rows.append((pos, spec.name, True, n, None))
-            paths[spec.name] = path
+            section = build_section(t, spec.name, as_of) if spec.sql is None else sql_report(spark, t, spec.sql, as_of)
+            section.write.mode("overwrite").parquet(path)
+            return _Outcome(path, spark.read.parquet(path).count())
         except Exception as e:  # a broken report must not stop the briefing
-            failed += 1
-            rows.append((pos, spec.name, False, 0, f"{type(e).__name__}: {e}"))
-    return ReportRun(spark.createDataFrame(rows, STATUS_COLUMNS), paths, failed)
+            return _Outcome(path, error=f"{type(e).__name__}: {e}")
+
+    with ThreadPoolExecutor(REPORTS_AT_ONCE) as pool:
+        running = {spec.name: pool.submit(inheritable_thread_target(spark)(build), spec) for spec in specs}
+        return {name: task.result() for name, task in running.items()}
+
+
+def run_all_profiles(spark: SparkSession, t: Tables, as_of: dt.date, out_dir: str, manifest: Sequence[ReportSpec],
+                     profiles: Sequence[Profile]) -> DataFrame:
+    """Run the reports of all profiles, each one once; one status row for each profile and report.
+
+    A profile without any enabled report gets a single failed row at position 0.
+    """
+    chosen: dict[str, list[ReportSpec]] = {}
+    empty = []
+    for profile in profiles:
+        try:
+            chosen[profile.id] = selected_reports(manifest, profile)
+        except ValueError as e:
+            empty.append((profile.id, 0, None, False, 0, str(e)))
+    wanted = {spec.name for specs in chosen.values() for spec in specs}
+    outcomes = _build_sections(spark, t, as_of, out_dir, [spec for spec in manifest if spec.name in wanted])
+    rows = [(profile, pos, spec.name, *outcomes[spec.name].status)
+            for profile, specs in chosen.items() for pos, spec in enumerate(specs, start=1)]
+    return spark.createDataFrame(rows + empty, f"profile string, {STATUS_COLUMNS}")
 
 
 def share_current_ledger(spark: SparkSession, t: Tables, path: str, start: dt.date | None = None) -> None:
@@ -171,12 +224,13 @@ def metric_history_range(t: Tables, start: dt.date, end: dt.date,
         "days_of_cover": lambda: stock.days_of_cover_range(t, start, end),
         "order_fulfilment": lambda: orders.order_fulfilment_range(t, start, end),
     }
+    specs = {name: spec_of(name, manifest) for name in ranges}
+    specs = {name: spec for name, spec in specs.items() if not spec.summary.is_empty()}
+    write = inheritable_thread_target(t.spark)(lambda name: ranges[name]().write.parquet(f"{staging}/{name}"))
+    with ThreadPoolExecutor(REPORTS_AT_ONCE) as pool:
+        list(pool.map(write, specs))
     out = None
-    for name, build in ranges.items():
-        spec = spec_of(name, manifest)
-        if spec.summary.is_empty():
-            continue
-        build().write.mode("overwrite").parquet(f"{staging}/{name}")
+    for name, spec in specs.items():
         section = t.spark.read.parquet(f"{staging}/{name}")
         m = configured_metrics(section, name, spec.summary, section_order(name), by=("day",))
         out = m if out is None else out.unionByName(m)
@@ -338,9 +392,34 @@ def register_views(t: Tables) -> None:
     t.ledger.createOrReplaceTempView("ledger")
 
 
+# Functions that saved reports can call: parameters and type, and what they return. Names are
+# found for exact codes only. `stock_held` is the balance through a day, 0 without one; call it
+# with one date for all rows, as each different date is another sum over the ledger.
+REPORT_FUNCTIONS = {
+    "product_name(code STRING) RETURNS STRING": "(SELECT max(name) FROM products WHERE sku = code)",
+    "location_name(number INT) RETURNS STRING": "(SELECT max(name) FROM locations WHERE location = number)",
+    "remaining_quantity(ordered DECIMAL(18,2), delivered DECIMAL(18,2), closed BOOLEAN) RETURNS DECIMAL(18,2)":
+        "CASE WHEN closed THEN 0 ELSE greatest(ordered - coalesce(delivered, 0), 0) END",
+    "stock_held(code STRING, place INT, through DATE) RETURNS DECIMAL(18,2)":
+        "coalesce((SELECT CAST(sum(qty) AS DECIMAL(18,2)) FROM stock_movements "
+        "WHERE sku = code AND location = place AND day <= through), 0)",
+}
+
+
+def register_functions(t: Tables) -> None:
+    """Offer `REPORT_FUNCTIONS` to SQL; Spark turns their lookups into joins."""
+    stock_movements(t.ledger).createOrReplaceTempView("stock_movements")
+    for signature, body in REPORT_FUNCTIONS.items():
+        t.spark.sql(f"CREATE OR REPLACE TEMPORARY FUNCTION {signature} RETURN {body}")
+
+
 def sql_report(spark: SparkSession, t: Tables, text: str, as_of: dt.date) -> DataFrame:
-    """Run a saved Spark SQL report over the source views with `:as_of` bound to the run date."""
+    """Run a saved Spark SQL report over the source views with `:as_of` bound to the run date.
+
+    Reports can call the functions in `REPORT_FUNCTIONS`.
+    """
     register_views(t)
+    register_functions(t)
     return spark.sql(text, args={"as_of": as_of})
 
 

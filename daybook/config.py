@@ -115,7 +115,10 @@ class SummarySpec:
 
 @dataclass(frozen=True)
 class ReportSpec:
-    """A manifest entry: a report, its title, order and insight settings."""
+    """A manifest entry: a report, its title, order and insight settings.
+
+    `sql` is the text of a saved report; without it, `name` is one of the built-in reports.
+    """
 
     name: str
     title: str
@@ -123,6 +126,7 @@ class ReportSpec:
     enabled: bool = True
     kpis: tuple[KpiSpec, ...] = ()
     summary: SummarySpec = field(default_factory=SummarySpec)
+    sql: str | None = None
 
 
 # The eight reports with their titles and shipped summary specs.

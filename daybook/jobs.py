@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import datetime as dt
 import logging
+from dataclasses import replace
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,7 +18,7 @@ from pyspark.sql import functions as F
 from daybook import briefing, reports
 from daybook.config import (
     ANOMALY_DAYS_BACK, DEFAULT_AS_OF, DEFAULT_END, DEFAULT_PROFILE, DEFAULT_START, MANIFEST,
-    SALES_WINDOW_DAYS, KpiSpec,
+    SALES_WINDOW_DAYS, KpiSpec, Profile, ReportSpec,
 )
 from daybook.functions import display
 from daybook.functions.columns import conform
@@ -320,8 +321,11 @@ def display_format(spark: SparkSession, root: str, as_of: dt.date = DEFAULT_AS_O
 
 
 def _section(spark: SparkSession, root: str, name: str, as_of: dt.date = DEFAULT_AS_OF) -> summaries.Section:
+    """A report's section, written once, as its insights read it several times."""
     spec = reports.spec_of(name, MANIFEST)
-    return summaries.Section(spec, 1, reports.build_section(_t(spark, root), name, as_of),
+    path = new_run_dir(spark, "section")
+    reports.build_section(_t(spark, root), name, as_of).write.parquet(path)
+    return summaries.Section(spec, 1, spark.read.parquet(path),
                              tuple(reports.section_order(name)), reports.key_columns(name))
 
 
@@ -456,6 +460,27 @@ def sql_report(spark: SparkSession, root: str, as_of: dt.date = DEFAULT_AS_OF,
     return briefing.sql_report(spark, _t(spark, root), text, as_of)
 
 
+def saved_report_functions(spark: SparkSession, root: str, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
+    """Open store orders with names and warehouse stock: a saved report that calls the lookup functions."""
+    return sql_report(spark, root, as_of, "open_store_orders")
+
+
+# The morning's briefings: a report switched off, and a saved one that reads a table nobody has.
+MORNING_MANIFEST = (*[replace(spec, enabled=spec.name != "top_products_by_quantity") for spec in MANIFEST],
+                    ReportSpec("broken", "Bozuk Rapor", 9, sql="SELECT * FROM a_table_that_does_not_exist"))
+MORNING_PROFILES = (
+    Profile("genel", "Genel"), Profile("depo", "Depo", ("order_fulfilment", "inventory_valuation")),
+    Profile("satis", "Satış", ("broken", "sales_vs_target", "top_products_by_quantity")),
+    Profile("eski", "Eski", ("top_products_by_quantity",)),
+)
+
+
+def run_all_profiles(spark: SparkSession, root: str, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
+    """Run the reports of all briefing profiles side by side, each one once, with a status row for each."""
+    return briefing.run_all_profiles(spark, _t(spark, root), as_of, new_run_dir(spark, "all_profiles"),
+                                     MORNING_MANIFEST, MORNING_PROFILES)
+
+
 def store_revenue_anomalies(spark: SparkSession, root: str, day: dt.date = DEFAULT_END) -> DataFrame:
     """Stores whose till revenue on `day` deviates 20 % or more from their trailing seven-day mean.
 

@@ -11,6 +11,7 @@ from pyspark.sql import SparkSession
 # coalescing and skew-join splitting), UTC session time, a disabled web UI and a
 # disk-backed streaming state store.
 RECOMMENDED_CONF = {
+    "spark.scheduler.mode": "FAIR",  # reports that run side by side share the cores evenly
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",

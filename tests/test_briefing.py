@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from daybook import briefing as B
+from daybook import jobs
 from daybook.config import MANIFEST, Profile, ReportSpec
 from daybook.insights import history as H
 from daybook.sources.tables import Tables
@@ -75,3 +76,14 @@ def test_daily_briefing_stores_reported_day_once(spark, sf0001, tmp_path):
     assert per_day.count() > 0 and per_day.filter(F.col("count") > 1).count() == 0
     assert hist.select("day").distinct().count() == 8
     assert B.read_run_log(spark, paths.run_log).count() == 2
+
+
+def test_profiles_share_reports_and_survive_failures(spark, sf0001):
+    rows = [tuple(r) for r in jobs.run_all_profiles(spark, sf0001).orderBy("profile", "position").collect()]
+    enabled = [s.name for s in MANIFEST if s.name != "top_products_by_quantity"] + ["broken"]
+    assert [r[1:4] for r in rows if r[0] == "genel"] == [(i, n, n != "broken") for i, n in enumerate(enabled, start=1)]
+    assert [r[1:4] for r in rows if r[0] == "depo"] == [(1, "inventory_valuation", True), (2, "order_fulfilment", True)]
+    assert [r[1:4] for r in rows if r[0] == "satis"] == [(1, "sales_vs_target", True), (2, "broken", False)]
+    assert [r[1:5] for r in rows if r[0] == "eski"] == [(0, None, False, 0)]
+    assert all((r[5] is None) == r[3] and (r[4] == 0 or r[3]) for r in rows)
+    assert {r[4] for r in rows if r[2] == "sales_vs_target"} == {5}
