@@ -78,3 +78,15 @@ def test_best_fit_takes_the_tightest_bin():
 def test_only_the_first_piece_is_shorter(total):
     pieces = packing.cut(total, 8)
     assert sum(n for _, n in pieces) == total and all(n == 8 for _, n in pieces[1:]) and pieces[0][1] <= 8
+
+
+def test_ids_are_those_of_the_tokenizers_library(spark):
+    tokenizers = pytest.importorskip("tokenizers")
+    reference = tokenizers.Tokenizer.from_file(packing.default_vocabulary_path())
+    reference.encode_special_tokens = True  # control strings inside a text are ordinary text
+    texts = [None, "", "Hello  world, it's 1999!\n\n ok", "a<|endoftext|>b", "Ünï 漢字 \U0001F600", "word " * 3000]
+    df = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")
+    ids = {}
+    for r in packing.token_pieces(df, packing.read_vocabulary(packing.default_vocabulary_path())).orderBy("doc_id", "piece").collect():
+        ids.setdefault(r.doc_id, []).extend(np.frombuffer(r.ids, "<u4").tolist())
+    assert ids == {i: reference.encode(t or "", add_special_tokens=False).ids + [0] for i, t in enumerate(texts)}
