@@ -7,7 +7,9 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
-from daybook.operators.balances import StockBalances
+from daybook.briefing import run_reports
+from daybook.config import Profile
+from daybook.operators.balances import StockBalances, write_opening_stock
 from daybook.operators.ledger import current_ledger, stock_on_hand
 from daybook.plans import stock
 from daybook.schemas import ddl_of
@@ -95,3 +97,22 @@ def test_stock_reports_start_from_stored_balances(spark, tmp_path, sf0001):
         assert report(stored, as_of).collect() == report(whole, as_of).collect()
     plan = stock.inventory_valuation(stored, as_of)._jdf.queryExecution().toString()
     assert "updated_at,GreaterThanOrEqual" in plan.replace(" ", "") or "GreaterThanOrEqual(updated_at" in plan
+
+
+def test_opening_stock_is_the_balance_of_the_day_before(spark, tmp_path, movements):
+    for month in (FIRST, dt.date(2025, 4, 1)):
+        opening = write_opening_stock(movements, month, str(tmp_path / str(month)))
+        expected = stock_on_hand(current_ledger(movements), month - dt.timedelta(days=1))
+        assert as_set(opening.before(month).select("sku", "location", F.col("quantity").cast("decimal(18,2)"))) == as_set(expected)
+    with pytest.raises(ValueError):
+        opening.before(FIRST)
+
+
+def test_reports_without_stored_balances_share_recent_lines_only(spark, tmp_path, sf0001):
+    as_of = dt.date(2026, 6, 12)
+    names = ("inventory_valuation", "days_of_cover")
+    run = run_reports(spark, Tables(spark, sf0001), as_of, str(tmp_path / "s"), profile=Profile("p", "P", names))
+    for name in names:
+        assert as_set(spark.read.parquet(run.paths[name])) == as_set(getattr(stock, name)(Tables(spark, sf0001), as_of))
+    shared = spark.read.parquet(str(tmp_path / "s" / "_current_ledger"))
+    assert shared.agg(F.min("day")).first()[0] >= stock.first_ledger_day(as_of - dt.timedelta(days=1))
