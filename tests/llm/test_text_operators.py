@@ -53,6 +53,25 @@ def test_backtracking_matches_merging():
             assert encoder.encode_piece(piece) == encoder.merge(piece), piece
 
 
+def test_frequent_pieces_stay_known_while_rare_ones_go(monkeypatch):
+    monkeypatch.setattr(byte_pairs, "MEMO_ENTRIES", 10)
+    encoder = byte_pairs.BytePairEncoder({bytes([b]): b for b in range(256)})
+    asked = []
+    merge_piece = encoder.encode_piece
+    monkeypatch.setattr(encoder, "encode_piece", lambda piece: asked.append(piece) or merge_piece(piece))
+    for i in range(100):
+        assert np.frombuffer(encoder.encode(f"the {i}"), "<u4").tolist() == list(f"the {i}".encode())
+    assert asked.count(b"the") == 1 and len(asked) == 101
+
+
+def test_ids_without_a_token_are_an_error():
+    tokens = pa.array([b"a", None, b"bc"], pa.binary())
+    decode = lambda *rows: byte_pairs._decoded(pa.array([r if r is None else np.array(r, "<u4").tobytes() for r in rows], pa.binary()), tokens)
+    assert decode([2, 0], None, [], [0]).to_pylist() == [b"bca", b"", b"", b"a"]
+    with pytest.raises(KeyError):
+        decode([0], [1])
+
+
 def test_counts_match_brute_force(odd):
     for r in decision_list.add_counts(odd.withColumn("copy", F.col("text"))).collect():
         text = r["copy"] or ""
