@@ -124,7 +124,9 @@ def compact_history(spark: SparkSession, path: str) -> list[str]:
         F.every(F.coalesce("counts", F.lit(False))).alias("whole")).where("whole").select("run_id")
     todo = newest.join(F.broadcast(whole), "run_id", "left_anti")
     if not todo.isEmpty():
-        run_id = uuid.uuid4().hex
+        # A copy has the time of the runs it stands for, as has an earlier copy of them. The greater id
+        # then counts, so ids rise with time and lie above those without one.
+        run_id = f"m{time.time_ns():020d}{uuid.uuid4().hex}"
         folder = made_folder(_folder(path, True, run_id))
         _stored(spark, path, todo).select("profile", "day", "section", "label", "value").repartitionByRange(
             "profile", "day", "section", "label").sortWithinPartitions("profile", "day").write.partitionBy("profile").parquet(folder)

@@ -2,6 +2,7 @@
 
 import datetime as dt
 import decimal
+from types import SimpleNamespace
 
 import pytest
 from pyspark.sql import functions as F
@@ -137,6 +138,18 @@ def test_history_rewrite_replaces_only_that_day(spark, tmp_path):
     assert got == expected
 
 
+def test_the_latest_copy_of_a_day_counts_whatever_its_id(spark, tmp_path, monkeypatch):
+    falling = iter("fedcba9876543210")
+    monkeypatch.setattr(H, "uuid", SimpleNamespace(uuid4=lambda: SimpleNamespace(hex=next(falling))))
+    path = str(tmp_path / "history")
+    H.write_history(spark, path, _history(spark, [(day(i), "s", "a", float(i)) for i in range(3)]), "p")
+    H.compact_history(spark, path)
+    H.write_history(spark, path, _history(spark, [(day(1), "s", "a", 9.0)]), "p")
+    H.compact_history(spark, path)
+    assert len(list((tmp_path / "history").glob("*/run_id=*"))) == 1
+    assert sorted(r.value for r in H.read_history(spark, path).collect()) == [0.0, 2.0, 9.0]
+
+
 def test_compaction_keeps_every_row_and_removes_replaced_runs(spark, tmp_path, monkeypatch):
     path = str(tmp_path / "history")
     rows = [(day(i), "s", "a", float(i)) for i in range(4)]
