Read each batch's ledger lines once when stock balances are corrected

Symptom: stored_stock_balances read every batch's lines four times after writing them: for new and for replaced versions, first to list the changed months and then to sum them. It also read month sums that later batches had replaced.
Evidence: Over 2.25 million ledger rows the query read 27.8 million rows. 7.5 million of them were the batches' own lines, and 0.5 million were replaced month sums in the last read alone.
Fix: The changed months are noted while the lines are written, and one scan gives both what new versions add and what replaced ones take back. Month sums are picked by literal run and month, so Spark skips the folders of replaced sums.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1260 -> 1277 s, shuffle 3.76 -> 3.75 GB, spill 0.00 -> 0.00 GB, read 3.54 -> 2.39 GB, longest task 14 -> 13 s, peak JVM execution memory of a task 336 -> 302 MB; at 6 GB of input CPU 4338 -> 4460 s, shuffle 22.41 -> 22.53 GB, spill 1.17 -> 0.31 GB, read 21.83 -> 14.91 GB, longest task 40 -> 43 s, peak JVM execution memory of a task 872 -> 919 MB; with hot keys, at 1 GB of input CPU 1193 -> 1073 s, shuffle 3.48 -> 3.48 GB, spill 0.00 -> 0.00 GB, read 3.46 -> 2.33 GB, longest task 13 -> 11 s, peak JVM execution memory of a task 302 -> 302 MB.

@@ -17,7 +17,7 @@ import time
 import uuid
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
 from daybook.operators.ledger import is_valid_version, newest_versions, stock_movements
@@ -41,6 +41,16 @@ def _sums(changes: DataFrame, *keys: str) -> DataFrame:
         F.sum("quantity").cast("decimal(28,2)").alias("quantity"), F.sum("lines").alias("lines")).where("lines <> 0")
 
 
+def _changes(lines: DataFrame) -> DataFrame:
+    """What lines add to each month's stock movements, less what the versions they replace had added."""
+    versions = lines.select(F.inline(F.array(
+        F.struct(*LINE_COLUMNS, F.lit(1).cast("bigint").alias("lines")),
+        F.col("before").withField("lines", F.lit(-1).cast("bigint")))))
+    quantity = F.when(F.col("lines") > 0, F.col("qty")).otherwise(-F.col("qty"))
+    return stock_movements(versions.where(is_valid_version()), "lines").select(
+        "sku", "location", month_of(F.col("day")).alias("month"), quantity.alias("quantity"), "lines")
+
+
 @dataclass(frozen=True)
 class OpeningStock:
     """The balance with which a month began, for reports of a run that has no stored balances."""
@@ -104,20 +114,17 @@ class StockBalances:
         fresh = newest_versions(versions.select(*LINE_COLUMNS)).join(before, "line_id", "left").where(
             F.col("before").isNull() | (F.col("updated_at") > F.col("before.updated_at")))
         # Stored with the version that each line replaces, so that the change is read from this batch alone.
-        fresh.withColumn("run_id", F.lit(run_id)).write.mode("append").partitionBy("run_id").parquet(f"{self.path}/lines")
-        lines = self._read("lines", f"{_LINE_DDL}, before struct<{_LINE_DDL}>, "
-                                    "run_id string").where(F.col("run_id") == run_id)
-
-        changes = None
-        for state, sign in ((lines.select(*LINE_COLUMNS), 1), (lines.select("before.*"), -1)):
-            moved = stock_movements(state.where(is_valid_version())).select(
-                "sku", "location", month_of(F.col("day")).alias("month"), (F.col("qty") * sign).alias("quantity"),
-                F.lit(sign).cast("bigint").alias("lines"))
-            changes = moved if changes is None else changes.unionByName(moved)
-        months = [r.month for r in changes.select("month").distinct().collect()]  # as many as the calendar has
-        stored = self.monthly_movements().where(F.col("month").isin(months)) if months else self.monthly_movements()
+        # The months that change are noted during the write: as many as the calendar has.
+        touched = Observation()
+        fresh.observe(
+            touched, F.collect_set(F.when(is_valid_version(), month_of(F.col("day")))).alias("added"),
+            F.collect_set(F.when(is_valid_version("before"), month_of(F.col("before.day")))).alias("taken_back"),
+        ).withColumn("run_id", F.lit(run_id)).write.mode("append").partitionBy("run_id").parquet(f"{self.path}/lines")
+        months = sorted({*touched.get["added"], *touched.get["taken_back"]})
         if months:
-            _sums(changes.unionByName(stored), "month").withColumn("run_id", F.lit(run_id)).repartition("month", "sku").write.mode(
+            lines = self._read("lines", f"{_LINE_DDL}, before struct<{_LINE_DDL}>, run_id string").where(F.col("run_id") == run_id)
+            stored = self.monthly_movements().where(F.col("month").isin(months))
+            _sums(_changes(lines).unionByName(stored), "month").withColumn("run_id", F.lit(run_id)).repartition("month", "sku").write.mode(
                 "append").partitionBy("run_id", "month").parquet(f"{self.path}/months")
         self.spark.createDataFrame([(run_id, m, reaches, time.time_ns()) for m in months or [None]], RUN_COLUMNS).coalesce(
             1).write.mode("append").parquet(f"{self.path}/runs")
@@ -125,7 +132,9 @@ class StockBalances:
     def monthly_movements(self) -> DataFrame:
         """(sku, location, month, quantity, lines): sum and number of the month's current stock movements."""
         newest = self._runs().where("month IS NOT NULL").groupBy("month").agg(F.max_by("run_id", "written_at").alias("run_id"))
-        return self._read("months", MONTH_COLUMNS).join(F.broadcast(newest), ["run_id", "month"], "left_semi").select(
+        # As literals, since only these keep the folders of replaced sums from being read; one a calendar month.
+        current = [f"{r.run_id} {r.month}" for r in newest.collect()]
+        return self._read("months", MONTH_COLUMNS).where(F.concat_ws(" ", "run_id", "month").isin(current)).select(
             "sku", "location", "month", "quantity", "lines")
 
     def month_ends(self, start: dt.date, end: dt.date) -> DataFrame:

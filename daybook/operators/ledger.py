@@ -32,8 +32,10 @@ def rejection_reason() -> Column:
     )
 
 
-def is_valid_version() -> Column:
-    return F.col("day").isNotNull() & (F.col("day") <= F.to_date("updated_at"))
+def is_valid_version(version: str = "") -> Column:
+    """Whether a row's version counts, or the one that its struct column `version` holds."""
+    day, posted = (F.col(f"{version}.{c}" if version else c) for c in ("day", "updated_at"))
+    return day.isNotNull() & (day <= F.to_date(posted))
 
 
 def newest_versions(movements: DataFrame) -> DataFrame:
@@ -92,8 +94,8 @@ def sales_and_returns(ledger: DataFrame) -> DataFrame:
     return with_class(ledger).filter(F.col("movement_class").isin(SALE, RETURN))
 
 
-def stock_movements(ledger: DataFrame) -> DataFrame:
-    """Signed stock effect of each ledger line per location: (sku, location, day, quantity).
+def stock_movements(ledger: DataFrame, *keep: str) -> DataFrame:
+    """Signed stock effect of each ledger line per location: (sku, day, *keep, location, qty).
 
     Inbound (direction 0 or 2) adds the quantity at `in_location`; outbound (direction 1
     or 2) removes it at `out_location`. A transfer gives one row of each. Location 0 and
@@ -111,7 +113,7 @@ def stock_movements(ledger: DataFrame) -> DataFrame:
         ),
     )
     return (
-        ledger.select("sku", "day", F.inline(sides))
+        ledger.select("sku", "day", *keep, F.inline(sides))
         .filter(F.col("location").isNotNull() & (F.col("location") != 0))
     )
 

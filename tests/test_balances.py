@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from daybook.briefing import run_reports
 from daybook.config import Profile
-from daybook.operators.balances import StockBalances, write_opening_stock
+from daybook.operators.balances import _LINE_DDL, StockBalances, _changes, write_opening_stock
 from daybook.operators.ledger import current_ledger, stock_on_hand
 from daybook.plans import stock
 from daybook.schemas import ddl_of
@@ -87,6 +87,39 @@ def test_a_batch_stopped_halfway_counts_once(spark, tmp_path, movements, monkeyp
     assert as_set(balances.month_ends(FIRST, LAST)) == month_ends_by_hand(movements)
 
 
+def test_a_batch_reads_its_lines_once(spark, tmp_path):
+    """Made-up lines: a new one, a corrected one, a withdrawn one, a transfer and one without a place."""
+    posted, d = dt.datetime(2025, 3, 9, 9), decimal.Decimal
+
+    def version(line, day, quantity, direction=1, place=None, to=101):
+        return (line, posted, day, "S1", direction, quantity and d(quantity), place, to)
+
+    may, march = dt.date(2025, 5, 1), dt.date(2025, 3, 4)  # posted in March, so a day in May is no valid one
+    february = dt.date(2025, 2, 27)
+    rows = [(*version(1, march, 5), None), (*version(2, march, 7), version(2, february, 6)),
+            (*version(3, None, 1), version(3, march, 1)), (*version(4, march, 2, 2, 5), version(4, may, 9)),
+            (*version(5, march, 3, 1, 5, 0), None), (*version(6, march, None), None)]
+    path = str(tmp_path / "lines")
+    spark.createDataFrame(rows, f"{_LINE_DDL}, before struct<{_LINE_DDL}>").write.parquet(path)
+    changes = _changes(spark.read.parquet(path))
+    first, before = dt.date(2025, 3, 1), dt.date(2025, 2, 1)
+    assert sorted(map(tuple, changes.where("quantity IS NOT NULL").collect())) == sorted([
+        ("S1", 101, first, d(-5), 1), ("S1", 101, first, d(-7), 1), ("S1", 101, before, d(6), -1),
+        ("S1", 101, first, d(1), -1), ("S1", 5, first, d(2), 1), ("S1", 101, first, d(-2), 1)])
+    assert changes.where("quantity IS NULL").count() == 1
+    assert changes._jdf.queryExecution().executedPlan().toString().count("FileScan") == 1
+
+
+def test_replaced_month_sums_are_not_read(spark, tmp_path, movements):
+    balances = StockBalances(spark, str(tmp_path / "b"))
+    balances.update(movements, 60)
+    folders = balances._read("months", "run_id string, month date").distinct().collect()
+    months = balances.monthly_movements()
+    months._jdf.collectToPython()
+    scan = months._jdf.queryExecution().executedPlan().collectLeaves().head()
+    assert scan.metrics().apply("numPartitions").value() == len({r.month for r in folders}) < len(folders)
+
+
 def test_stock_reports_start_from_stored_balances(spark, tmp_path, sf0001):
     whole, stored = Tables(spark, sf0001), Tables(spark, sf0001)
     balances = StockBalances(spark, str(tmp_path / "b"))
