Let posting batches read only the files of their window

Symptom: incremental_ledger_merge read the whole ledger again for each batch, so a backlog of many batches cost as many full scans.
Evidence: All 7 batches read 2.25 million rows each, the last of them for 31 thousand postings. Spark does not skip Parquet row groups by a timestamp without time zone, so the filter on updated_at spared no reading.
Fix: The scan that finds the earliest and newest posting now does so for each file, and a batch names the files that hold postings of its window. A ledger in one file, or one that is not sorted by posting time, is read as before.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 814 -> 831 s, shuffle 2.87 -> 2.87 GB, spill 0.00 -> 0.00 GB, read 4.96 -> 2.02 GB, longest task 7 -> 10 s, peak JVM execution memory of a task 503 -> 503 MB; at 6 GB of input CPU 3116 -> 2843 s, shuffle 17.24 -> 17.24 GB, spill 0.00 -> 0.00 GB, read 29.95 -> 12.31 GB, longest task 14 -> 13 s, peak JVM execution memory of a task 772 -> 772 MB; with hot keys, at 1 GB of input CPU 858 -> 863 s, shuffle 2.85 -> 2.85 GB, spill 0.00 -> 0.00 GB, read 4.90 -> 2.00 GB, longest task 8 -> 8 s, peak JVM execution memory of a task 503 -> 503 MB.

@@ -12,7 +12,8 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Iterator
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.errors import AnalysisException
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from daybook.operators.ledger import LEDGER_COLUMNS, current_ledger, newest_versions
@@ -58,6 +59,14 @@ class MergeProgress:
         ).coalesce(1).write.mode("append").parquet(self.path)
 
 
+def _file_of(rows: DataFrame) -> Column:
+    """The file that a row was read from, or one value for all if the rows don't come from files."""
+    try:
+        return rows.metadataColumn("_metadata").getField("file_path")
+    except AnalysisException:
+        return F.lit("")
+
+
 def posting_batches(movements: DataFrame, applied_to: dt.datetime | None, batch_days: int | None,
                     max_batches: int | None = None) -> Iterator[tuple[DataFrame, dt.datetime]]:
     """Ledger versions in batches of increasing updated_at, and up to when each batch reaches.
@@ -66,14 +75,23 @@ def posting_batches(movements: DataFrame, applied_to: dt.datetime | None, batch_
     including that moment, since more may have been posted in it, or else at the earliest
     posting. No batch claims to reach beyond the newest posting. Without `batch_days`, one batch
     holds everything. `max_batches` stops early, as a scheduler's time budget would.
+
+    Parquet scans don't skip row groups by a timestamp without time zone. So a batch names the
+    files that hold postings of its window, and the others aren't read. Give `movements` as its
+    table holds it: once copies are removed, a row no longer belongs to one file.
     """
-    lo, hi = movements.agg(F.min("updated_at"), F.max("updated_at")).first()
-    if lo is None:
+    file = _file_of(movements)
+    posted = movements.groupBy(file.alias("file")).agg(
+        F.min("updated_at").alias("first"), F.max("updated_at").alias("last")).where("last IS NOT NULL").collect()
+    if not posted:
         return
+    lo, hi = min(p.first for p in posted), max(p.last for p in posted)
     bound, done = applied_to or lo, 0
     while bound <= hi and (max_batches is None or done < max_batches):
         lower, bound = bound, bound + dt.timedelta(days=batch_days) if batch_days else hi + dt.timedelta(microseconds=1)
-        yield movements.filter((F.col("updated_at") >= _ntz(lower)) & (F.col("updated_at") < _ntz(bound))), min(bound, hi)
+        versions = movements.filter((F.col("updated_at") >= _ntz(lower)) & (F.col("updated_at") < _ntz(bound)))
+        files = [p.file for p in posted if p.last >= lower and p.first < bound]
+        yield versions.filter(file.isin(files)) if len(files) < len(posted) else versions, min(bound, hi)
         done += 1
 
 

@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from daybook.operators.ledger import current_ledger
-from daybook.operators.merge import CurrentStateTable, incremental_merge
+from daybook.operators.merge import CurrentStateTable, incremental_merge, posting_batches
 from daybook.schemas import ddl_of
 from daybook.sources.ingest import split_receipts
 from daybook.streaming import streams as S
@@ -86,6 +86,22 @@ def test_incremental_merge_finds_later_postings(spark, tmp_path):
     assert {r["line_id"] for r in done.read().collect()} == {1, 2, 5, 6, 7}
 
 
+def test_batches_read_only_files_of_their_window(spark, tmp_path):
+    by_posting = sorted(VERSIONS, key=lambda r: r[-1])
+    for rows in (by_posting[:5], by_posting[5:8], by_posting[8:]):  # posted in hours 0 to 3, 30 to 60, and 70
+        ledger_rows(spark, rows).coalesce(1).write.mode("append").parquet(str(tmp_path / "movements"))
+    stored = spark.read.parquet(str(tmp_path / "movements"))
+    files, found = [], []
+    for versions, _ in posting_batches(stored, None, 1):
+        found += versions.collect()
+        scan = versions._jdf.queryExecution().executedPlan().collectLeaves().head()
+        files.append(scan.metrics().apply("numFiles").value())
+    assert files == [1, 1, 2]
+    assert sorted(map(str, found)) == sorted(map(str, stored.collect()))
+    done = incremental_merge(spark, stored, str(tmp_path / "m"), batch_days=1)
+    assert as_set(done.read()) == as_set(current_ledger(ledger_rows(spark, VERSIONS)))
+
+
 def receipt(rid, day_text, status="0", doc_type="EA", gross="10.00", vat="1.00", store=101, no="7"):
     return (rid, store, day_text, status, doc_type, no, None if gross is None else decimal.Decimal(gross),
             decimal.Decimal(vat), T0)
