Deal out receipt lines once to find products bought together

Symptom: products_bought_together shuffled about eight times as much as it read: it joined lines and receipts twice, once only to count the baskets, and moved each pair of products in both directions.
Evidence: Over 1.67 million receipt lines it wrote 257 MB of shuffle data for 0.03 GB of input. Removing repeated lines compared and moved all columns (49 MB, twice), and the pairs took 69 MB.
Fix: Only the three needed columns of a line are dealt out, once, by receipt. The baskets are written once and feed all counts. A pair is counted once for both its products, and the join by partner can still be split if one product is everyone's partner.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1106 -> 748 s, shuffle 2.77 -> 1.21 GB, spill 0.00 -> 0.00 GB, read 0.40 -> 0.32 GB, longest task 16 -> 16 s, peak JVM execution memory of a task 956 -> 604 MB; at 6 GB of input CPU 5018 -> 2963 s, shuffle 18.17 -> 8.11 GB, spill 3.91 -> 1.50 GB, read 2.42 -> 1.96 GB, longest task 50 -> 38 s, peak JVM execution memory of a task 1926 -> 1174 MB; with hot keys, at 1 GB of input CPU 1012 -> 641 s, shuffle 2.53 -> 1.07 GB, spill 0.00 -> 0.00 GB, read 0.40 -> 0.30 GB, longest task 14 -> 12 s, peak JVM execution memory of a task 889 -> 554 MB.

@@ -12,13 +12,14 @@ from daybook.functions.columns import conform, money, safe_ratio
 from daybook.operators.calendar import day_entity_spine
 from daybook.operators.catalog import product_category
 from daybook.plans.sales import ledger_revenue_by_product
+from daybook.session import new_run_dir
 from daybook.sources.receipts import attach_receipts
 from daybook.sources.tables import Tables
 
 
-def _lines(t: Tables) -> DataFrame:
-    """Lines of valid receipts that have a readable day."""
-    lines = attach_receipts(t.receipt_lines, t.pos_receipts)
+def _lines(t: Tables, lines: DataFrame | None = None) -> DataFrame:
+    """Lines of valid receipts that have a readable day: of all receipt lines, or of `lines`."""
+    lines = attach_receipts(t.receipt_lines if lines is None else lines, t.pos_receipts)
     return lines.filter(F.col("day").isNotNull() & (F.col("receipt_status") == "0"))
 
 
@@ -78,18 +79,28 @@ def products_bought_together(t: Tables, k: int = 5) -> DataFrame:
     """For each product, the k others that share most receipts with it.
 
     Pairs are formed within single receipts, whose length the till bounds, and are counted
-    before the shuffle. Ties go to the smaller code.
+    before the shuffle, each once for both its products. Ties go to the smaller code.
     """
-    items = _sold(_lines(t)).filter(F.col("sku").isNotNull()).select("receipt_id", "sku").distinct()
-    baskets = items.groupBy("receipt_id").agg(F.collect_list("sku").alias("skus"))
+    # Dealt out by receipt once: to remove repeats, to find the receipt and to gather its products.
+    lines = t.receipt_lines.select("receipt_id", "sku", "status").repartition("receipt_id")
+    items = _sold(_lines(t, lines)).filter(F.col("sku").isNotNull())
+    # The baskets feed three counts, so they are written once to a fresh folder under the shared root.
+    path = new_run_dir(t.spark, "baskets")
+    items.groupBy("receipt_id").agg(F.collect_set("sku").alias("skus")).select("skus").write.parquet(path)
+    baskets = t.spark.read.parquet(path)
     total = baskets.count()
-    pairs = (baskets.select("skus", F.explode("skus").alias("sku")).select("sku", F.explode("skus").alias("partner"))
-             .groupBy("sku", "partner").agg(F.count(F.lit(1)).alias("together")))
-    own = pairs.filter("sku = partner")  # a product shares all its baskets with itself
+    # Counted as pairs of a product with itself: the join by partner then deals out both its sides anew, so that
+    # Spark can split the rows of a product that is everyone's partner.
+    own = (baskets.select(F.explode("skus").alias("sku")).withColumn("partner", F.col("sku"))
+           .groupBy("sku", "partner").agg(F.count(F.lit(1)).alias("baskets")))
+    shared = (baskets.select("skus", F.explode("skus").alias("sku")).select("sku", F.explode("skus").alias("partner"))
+              .filter("sku < partner").groupBy("sku", "partner").agg(F.count(F.lit(1)).alias("together")))
+    pairs = shared.select("together", F.inline(F.array(
+        F.struct("sku", "partner"), F.struct(F.col("partner").alias("sku"), F.col("sku").alias("partner")))))
     first = Window.partitionBy("sku").orderBy(F.col("together").desc(), "partner")
-    top = pairs.filter("sku <> partner").withColumn("rank", F.row_number().over(first)).filter(F.col("rank") <= k)
-    out = (top.join(own.select("sku", F.col("together").alias("baskets")), "sku")
-           .join(own.select("partner", F.col("together").alias("partner_baskets")), "partner"))
+    top = pairs.withColumn("rank", F.row_number().over(first)).filter(F.col("rank") <= k)
+    out = (top.join(own.select("sku", "baskets"), "sku")
+           .join(own.select("partner", F.col("baskets").alias("partner_baskets")), "partner"))
     lift = F.col("together").cast("double") * total / (F.col("baskets").cast("double") * F.col("partner_baskets"))
     return conform(out.withColumn("lift", lift),
                    "sku string, rank int, partner string, together bigint, baskets bigint, lift double")

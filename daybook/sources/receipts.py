@@ -54,11 +54,12 @@ def attach_receipts(lines: DataFrame, raw_receipts: DataFrame) -> DataFrame:
     """Distinct receipt lines with their receipt's `day`, `store`, `receipt_status` and `doc_type`.
 
     `has_receipt` tells a line without any receipt from one whose receipt has no readable
-    day. A line's own status is trimmed; its product code stays as stored.
+    day. A line's own status is trimmed; its product code stays as stored. `lines` may leave out
+    columns that the caller doesn't need, but for `receipt_id` and `status`.
     """
     receipts = parse_receipts(raw_receipts).groupBy("receipt_id").agg(
         F.max(F.struct("day", "store", F.col("status").alias("receipt_status"), "doc_type")).alias("receipt"))
     return lines.distinct().join(receipts, "receipt_id", "left").select(
-        "receipt_id", "line_no", "receipt.day", "receipt.store", "sku", F.trim("status").alias("status"),
-        "quantity", "amount", "vat", "receipt.receipt_status", "receipt.doc_type",
-        F.col("receipt").isNotNull().alias("has_receipt"), F.col("status").alias("status_text"))
+        *(c for c in lines.columns if c != "status"), F.trim("status").alias("status"), "receipt.day", "receipt.store",
+        "receipt.receipt_status", "receipt.doc_type", F.col("receipt").isNotNull().alias("has_receipt"),
+        F.col("status").alias("status_text"))
